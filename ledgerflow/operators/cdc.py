@@ -114,3 +114,25 @@ def current_from_history(hist: DataFrame) -> DataFrame:
 def as_of(hist: DataFrame, at: Column) -> DataFrame:
     """Versions covering instant ``at``: valid_from <= at < valid_to (open-ended)."""
     return hist.filter((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
+
+
+def min_over_later(df: DataFrame, keys: list[str], seq: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the least ``value`` among rows of the same key with a strictly greater
+    ``seq`` (NULL when there is none).
+
+    Like :func:`history`, rows are ordered inside (key, UTC day) partitions and later days
+    contribute through a per-day summary, so a hot key never lands in a single task.
+    """
+    dtype = df.schema[seq].dataType
+    micros = F.unix_micros(F.col(seq)) if isinstance(dtype, T.TimestampType) else F.col(seq).cast("long")
+    d = df.withColumn("_day", _day_bucket(seq, dtype)).withColumn("_m", micros).repartition(*keys, "_day")
+    later_in_day = (Window.partitionBy(*keys, "_day").orderBy(F.col("_m").desc())
+                    .rangeBetween(Window.unboundedPreceding, -1))
+    d = d.withColumn("_in_day", F.min(value).over(later_in_day))
+    per_day = d.groupBy(*keys, "_day").agg(F.min(value).alias("_day_min"))
+    later_days = (Window.partitionBy(*keys).orderBy(F.col("_day").desc())
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    per_day = per_day.withColumn("_later_days", F.min("_day_min").over(later_days)).drop("_day_min")
+    d = d.join(per_day, on=[*keys, "_day"], how="left")
+    return d.withColumn(out, F.least(F.col("_in_day"), F.col("_later_days"))).drop(
+        "_day", "_m", "_in_day", "_later_days")

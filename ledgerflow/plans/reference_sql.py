@@ -54,7 +54,8 @@ CUSTOMER_VERSIONS_CTE = f"""customer_one AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_id, op_ts ORDER BY source_ts DESC NULLS LAST,
       {OP_RANK} DESC, first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST,
-      phone DESC NULLS LAST, address DESC NULLS LAST, date_of_birth DESC NULLS LAST) AS rn
+      phone DESC NULLS LAST, address DESC NULLS LAST, date_of_birth DESC NULLS LAST,
+        created_date DESC NULLS LAST, updated_date DESC NULLS LAST) AS rn
     FROM customer_clean WHERE customer_id IS NOT NULL AND op_ts IS NOT NULL) WHERE rn = 1),
 customer_versions AS (
   SELECT * EXCLUDE (next_ts), op_ts AS valid_from, next_ts AS valid_to, next_ts IS NULL AS is_active
@@ -76,7 +77,8 @@ ACCOUNT_CURRENT_CTE = f"""account_current AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY op_ts DESC,
           source_ts DESC NULLS LAST, {OP_RANK} DESC, customer_id DESC NULLS LAST,
           account_type DESC NULLS LAST, account_number DESC NULLS LAST, balance DESC NULLS LAST,
-          status DESC NULLS LAST) AS rn
+          status DESC NULLS LAST, opened_date DESC NULLS LAST, closed_date DESC NULLS LAST,
+          _rescued_data DESC NULLS LAST) AS rn
         FROM account_clean WHERE account_id IS NOT NULL AND op_ts IS NOT NULL)
   WHERE rn = 1 AND op_type <> 'D')"""
 
@@ -151,3 +153,258 @@ SELECT s.*, t.total_transactions, t.total_transaction_amount, t.avg_transaction_
             WHEN t.total_transactions / nullif({AS_OF_DATE} - {utc_date('t.last_transaction_date')}, 0) > 0.5 THEN 'MEDIUM'
             ELSE 'LOW' END AS transaction_frequency
 FROM customer_summary s LEFT JOIN stats t ON s.customer_id = t.customer_id""")
+
+
+# analytic reports
+ACCOUNT_MONTHLY_FLOWS_SQL = over_silver(f"""
+SELECT account_id, CAST(date_trunc('month', {utc_date('transaction_date')}) AS DATE) AS month, count(*) AS txn_count,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(25,2)) AS inflow,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(25,2)) AS outflow,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(25,2)) AS net
+FROM transaction_silver WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY ALL""")
+
+CUSTOMER_MONTHLY_ACTIVITY_SQL = over_silver(f"""
+SELECT customer_id, CAST(date_trunc('month', {utc_date('transaction_date')}) AS DATE) AS month, count(*) AS transactions,
+       count(DISTINCT account_id) AS accounts_used, CAST(sum(amount) AS DECIMAL(25,2)) AS total_amount,
+       count(DISTINCT transaction_type) AS transaction_types
+FROM transaction_enriched WHERE transaction_date IS NOT NULL GROUP BY ALL""")
+
+MERCHANT_SUMMARY_SQL = over_silver("""
+SELECT upper(merchant) AS merchant, count(*) AS transaction_count,
+       CAST(sum(amount) AS DECIMAL(25,2)) AS total_amount, count(DISTINCT account_id) AS distinct_accounts,
+       min(transaction_date) AS first_seen, max(transaction_date) AS last_seen
+FROM transaction_silver WHERE merchant IS NOT NULL GROUP BY upper(merchant)""")
+
+TIER_DISTRIBUTION_SQL = over_silver("""
+SELECT t.customer_tier, count(s.customer_id) AS customers,
+       CAST(sum(s.total_balance) AS DECIMAL(25,2)) AS total_balance,
+       CAST(coalesce(sum(s.total_accounts), 0) AS BIGINT) AS accounts
+FROM (VALUES ('PREMIUM'), ('GOLD'), ('SILVER'), ('STANDARD')) AS t(customer_tier)
+LEFT JOIN customer_summary s ON s.customer_tier = t.customer_tier GROUP BY t.customer_tier""")
+
+TOP_CUSTOMERS_BY_BALANCE_SQL = over_silver("""
+SELECT CAST(row_number() OVER (ORDER BY total_balance DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, first_name, last_name, total_balance, customer_tier
+FROM customer_summary WHERE total_balance IS NOT NULL
+ORDER BY total_balance DESC, customer_id LIMIT 100""")
+
+DORMANT_ACCOUNTS_SQL = over_silver("""
+SELECT a.account_id, a.customer_id, a.balance, l.last_transaction_date
+FROM account_current a
+LEFT JOIN (SELECT account_id, max(transaction_date) AS last_transaction_date FROM transaction_silver
+           GROUP BY account_id) l ON a.account_id = l.account_id
+WHERE a.status = 'ACTIVE' AND NOT EXISTS (
+  SELECT 1 FROM transaction_silver t WHERE t.account_id = a.account_id
+    AND t.transaction_date >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 90 DAY)""")
+
+SHARED_EMAIL_CUSTOMERS_SQL = over_silver("""
+SELECT email, count(*) AS customer_count, list_sort(list(customer_id)) AS customer_ids
+FROM active_customers WHERE email IS NOT NULL GROUP BY email HAVING count(*) >= 2""")
+
+DAILY_SUMMARY_ROLLUP_SQL = over_silver(f"""
+SELECT CAST(3 - (grouping(d) + grouping(account_type) + grouping(transaction_type)) AS INTEGER) AS level,
+       d AS transaction_date, account_type, transaction_type, count(transaction_id) AS transaction_count,
+       CAST(sum(amount) AS DECIMAL(25,2)) AS total_amount, min(amount) AS min_amount, max(amount) AS max_amount
+FROM (SELECT *, {utc_date('transaction_date')} AS d FROM transaction_enriched)
+GROUP BY ROLLUP (d, account_type, transaction_type)""")
+
+CLOSED_ACCOUNT_ACTIVITY_SQL = over_silver(f"""
+SELECT t.transaction_id, t.account_id, t.transaction_date, t.amount, t.transaction_type, a.closed_date
+FROM transaction_silver t JOIN account_current a ON t.account_id = a.account_id
+WHERE a.status = 'CLOSED' AND a.closed_date IS NOT NULL AND {utc_date('t.transaction_date')} > a.closed_date""")
+
+AMOUNT_OUTLIERS_SQL = over_silver("""
+, rows_ AS (SELECT transaction_id, account_id, amount FROM transaction_silver
+            WHERE account_id IS NOT NULL AND amount IS NOT NULL),
+stats AS (SELECT account_id, avg(CAST(amount AS DOUBLE)) AS m, stddev_pop(CAST(amount AS DOUBLE)) AS sd
+          FROM rows_ GROUP BY account_id HAVING count(*) >= 20)
+SELECT r.transaction_id, r.account_id, r.amount, s.m AS account_mean, s.sd AS account_stddev,
+       (CAST(r.amount AS DOUBLE) - s.m) / s.sd AS z
+FROM rows_ r JOIN stats s ON r.account_id = s.account_id
+WHERE s.sd > 0 AND abs(CAST(r.amount AS DOUBLE) - s.m) > 4 * s.sd""")
+
+LARGE_TRANSACTIONS_SQL = over_silver("""
+SELECT transaction_id, account_id, customer_id, first_name, last_name, transaction_type, amount, transaction_date
+FROM transaction_enriched WHERE abs(amount) >= 10000.00""")
+
+
+# history and audit reports
+ACCOUNT_VERSIONS_CTE = f"""account_one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, op_ts ORDER BY source_ts DESC NULLS LAST,
+      {OP_RANK} DESC, customer_id DESC NULLS LAST, account_type DESC NULLS LAST,
+      account_number DESC NULLS LAST, balance DESC NULLS LAST, status DESC NULLS LAST,
+        opened_date DESC NULLS LAST, closed_date DESC NULLS LAST, _rescued_data DESC NULLS LAST) AS rn
+    FROM account_clean WHERE account_id IS NOT NULL AND op_ts IS NOT NULL) WHERE rn = 1),
+account_history AS (
+  SELECT account_id, customer_id, account_type, account_number, balance, status, opened_date, closed_date,
+         op_ts AS valid_from, next_ts AS valid_to, next_ts IS NULL AS is_active
+  FROM (SELECT *, lead(op_ts) OVER (PARTITION BY account_id ORDER BY op_ts) AS next_ts FROM account_one)
+  WHERE op_type <> 'D'),
+month_ends AS (
+  SELECT CAST(e AS DATE) AS e_date, CAST(e AS DATE) - 1 AS month_end,
+         CAST(strftime(CAST(e AS DATE), '%Y-%m-%d 00:00:00+00') AS TIMESTAMPTZ) AS e_ts
+  FROM range(DATE '2024-02-01', DATE '2026-01-02', INTERVAL 1 MONTH) AS r(e)),
+account_month_end AS (
+  SELECT h.account_id, m.month_end, h.account_type, h.balance, h.status
+  FROM account_history h JOIN month_ends m
+    ON h.valid_from < m.e_ts AND (h.valid_to IS NULL OR h.valid_to >= m.e_ts))"""
+
+
+def over_history(select: str) -> str:
+    return "WITH " + ",\n".join(SILVER_CTES + [ACCOUNT_VERSIONS_CTE]) + "\n" + select
+
+
+CUSTOMER_CURRENT_SCD1_SQL = over_silver(f"""
+SELECT customer_id, first_name, last_name, email, phone, address, date_of_birth, created_date, updated_date,
+       op_ts, source_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY op_ts DESC, source_ts DESC NULLS LAST,
+        {OP_RANK} DESC, first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST,
+        phone DESC NULLS LAST, address DESC NULLS LAST, date_of_birth DESC NULLS LAST,
+        created_date DESC NULLS LAST, updated_date DESC NULLS LAST) AS rn
+      FROM customer_clean WHERE customer_id IS NOT NULL AND op_ts IS NOT NULL)
+WHERE rn = 1 AND op_type <> 'D'""")
+
+CUSTOMER_AS_OF_SQL = over_silver("""
+SELECT customer_id, first_name, last_name, email, phone, address, date_of_birth, valid_from
+FROM customer_history WHERE valid_from <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  AND (valid_to IS NULL OR TIMESTAMPTZ '2025-01-01 00:00:00+00' < valid_to)""")
+
+ACCOUNT_BALANCE_AS_OF_SQL = over_silver(f"""
+SELECT account_id, customer_id, account_type, status, balance, op_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY op_ts DESC, source_ts DESC NULLS LAST,
+        {OP_RANK} DESC, customer_id DESC NULLS LAST, account_type DESC NULLS LAST,
+        account_number DESC NULLS LAST, balance DESC NULLS LAST, status DESC NULLS LAST,
+        opened_date DESC NULLS LAST, closed_date DESC NULLS LAST, _rescued_data DESC NULLS LAST) AS rn
+      FROM account_clean WHERE account_id IS NOT NULL AND op_ts <= TIMESTAMPTZ '2025-01-01 00:00:00+00')
+WHERE rn = 1 AND op_type <> 'D'""")
+
+ACCOUNT_HISTORY_SQL = over_history("SELECT * FROM account_history")
+
+ACCOUNT_MONTH_END_BALANCE_SQL = over_history(
+    "SELECT account_id, month_end, balance, status FROM account_month_end")
+
+MONTH_END_BALANCE_BY_TYPE_SQL = over_history("""
+SELECT month_end, account_type, count(*) AS accounts, CAST(sum(balance) AS DECIMAL(25,2)) AS total_balance,
+       count(*) FILTER (WHERE status = 'ACTIVE') AS active_accounts,
+       CAST(sum(balance) FILTER (WHERE status = 'ACTIVE') AS DECIMAL(25,2)) AS active_balance
+FROM account_month_end GROUP BY month_end, account_type""")
+
+ACCOUNT_STATUS_TRANSITIONS_SQL = over_history("""
+SELECT a.status AS from_status, b.status AS to_status, count(*) AS transitions,
+       count(DISTINCT a.account_id) AS accounts
+FROM account_history a JOIN account_history b ON a.account_id = b.account_id AND b.valid_from = a.valid_to
+WHERE a.status IS DISTINCT FROM b.status GROUP BY ALL""")
+
+ORPHAN_REPORT_SQL = over_silver("""
+SELECT 'account_without_customer' AS kind, account_id AS entity_id, customer_id AS ref_id
+FROM account_current a WHERE customer_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM active_customers c WHERE c.customer_id = a.customer_id)
+UNION ALL
+SELECT DISTINCT 'transaction_without_account', transaction_id, account_id
+FROM transaction_silver t WHERE transaction_id IS NOT NULL AND (account_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM account_current a WHERE a.account_id = t.account_id))""")
+
+
+def _duplicates(feed: str, key: str) -> str:
+    return f"""SELECT '{feed}' AS feed, CAST(sum(n) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows,
+       count(DISTINCT {key}) FILTER (WHERE n > 1) AS keys_with_repeats
+FROM (SELECT {key}, count(*) AS n FROM {feed} GROUP BY ALL COLUMNS) g"""
+
+
+DUPLICATE_EVENT_REPORT_SQL = "\nUNION ALL\n".join([
+    _duplicates("customer_feed", "customer_id").replace("GROUP BY ALL COLUMNS",
+        "GROUP BY customer_id, first_name, last_name, email, phone, address, date_of_birth, created_date, "
+        "updated_date, op_type, op_ts, source_ts, _rescued_data"),
+    _duplicates("account_feed", "account_id").replace("GROUP BY ALL COLUMNS",
+        "GROUP BY account_id, customer_id, account_type, account_number, balance, status, opened_date, "
+        "closed_date, op_type, op_ts, source_ts, _rescued_data"),
+    _duplicates("transaction_feed", "transaction_id").replace("GROUP BY ALL COLUMNS",
+        "GROUP BY transaction_id, account_id, transaction_type, amount, transaction_date, description, "
+        "merchant, status, op_type, op_ts, source_ts, _rescued_data"),
+])
+
+
+def _late(feed: str, key: str) -> str:
+    return f"""SELECT '{feed}' AS feed, count(*) AS rows,
+       count(*) FILTER (WHERE late) AS late_rows, count(DISTINCT {key}) FILTER (WHERE late) AS late_keys,
+       max(CAST(floor((epoch_us(source_ts) - epoch_us(op_ts)) / 1000000.0) AS BIGINT)) AS max_delay_seconds
+FROM (SELECT f.*, {key} IS NOT NULL AND EXISTS (
+        SELECT 1 FROM {feed} g WHERE g.{key} = f.{key} AND g.op_ts > f.op_ts AND g.source_ts < f.source_ts) AS late
+      FROM {feed} f)"""
+
+
+LATE_ARRIVAL_REPORT_SQL = "\nUNION ALL\n".join([
+    _late("customer_feed", "customer_id"), _late("account_feed", "account_id"),
+    _late("transaction_feed", "transaction_id")])
+
+LOST_DELETE_REPORT_SQL = over_silver("""
+SELECT DISTINCT 'customers' AS feed, customer_id AS key_id, op_ts,
+       customer_id IN (SELECT customer_id FROM active_customers) AS still_live
+FROM customer_norm WHERE op_type = 'D' AND customer_id IS NOT NULL
+  AND NOT coalesce(email IS NOT NULL AND email LIKE '%@%', false)
+UNION ALL
+SELECT DISTINCT 'accounts', account_id, op_ts, account_id IN (SELECT account_id FROM account_current)
+FROM account_norm WHERE op_type = 'D' AND account_id IS NOT NULL AND NOT coalesce(balance >= 0, false)""")
+
+OVERDRAFT_ATTEMPTS_SQL = over_silver("""
+SELECT f.account_id, count(*) AS attempts, min(f.balance) AS lowest_balance, max(f.op_ts) AS last_attempt_ts,
+       any_value(a.balance) AS current_balance
+FROM account_feed f LEFT JOIN account_current a ON f.account_id = a.account_id
+WHERE f.account_id IS NOT NULL AND f.op_type IN ('I', 'U', 'D') AND f.balance < 0
+GROUP BY f.account_id""")
+
+EXPECTATION_REPORT_SQL = over_silver("""
+, dob AS (SELECT * FROM customer_versions)
+SELECT 'customer_clean' AS dataset, 'valid_customer_id' AS rule, 'warn' AS action, count(*) AS checked_rows,
+       count(*) FILTER (WHERE customer_id IS NULL) AS violations FROM customer_norm
+UNION ALL SELECT 'customer_clean', 'valid_email', 'drop', count(*),
+       count(*) FILTER (WHERE NOT coalesce(email IS NOT NULL AND email LIKE '%@%', false)) FROM customer_norm
+UNION ALL SELECT 'customer_clean', 'valid_timestamp', 'fail', count(*),
+       count(*) FILTER (WHERE op_ts IS NULL) FROM customer_norm
+UNION ALL SELECT 'account_clean', 'valid_account_id', 'warn', count(*),
+       count(*) FILTER (WHERE account_id IS NULL) FROM account_norm
+UNION ALL SELECT 'account_clean', 'valid_customer_reference', 'warn', count(*),
+       count(*) FILTER (WHERE customer_id IS NULL) FROM account_norm
+UNION ALL SELECT 'account_clean', 'valid_balance', 'drop', count(*),
+       count(*) FILTER (WHERE NOT coalesce(balance >= 0, false)) FROM account_norm
+UNION ALL SELECT 'transaction_clean', 'valid_transaction_id', 'warn', count(*),
+       count(*) FILTER (WHERE transaction_id IS NULL) FROM transaction_norm
+UNION ALL SELECT 'transaction_clean', 'valid_account_reference', 'warn', count(*),
+       count(*) FILTER (WHERE account_id IS NULL) FROM transaction_norm
+UNION ALL SELECT 'transaction_clean', 'valid_amount', 'drop', count(*),
+       count(*) FILTER (WHERE NOT coalesce(amount IS NOT NULL AND amount <> 0, false)) FROM transaction_norm
+UNION ALL SELECT 'transaction_clean', 'valid_transaction_type', 'warn', count(*),
+       count(*) FILTER (WHERE NOT coalesce(transaction_type IN ('DEPOSIT', 'WITHDRAWAL', 'TRANSFER'), false))
+       FROM transaction_norm
+UNION ALL SELECT 'customer_history', 'valid_dob', 'drop', count(*),
+       count(*) FILTER (WHERE NOT coalesce(date_of_birth <= DATE '2026-01-01', false)) FROM dob
+UNION ALL SELECT 'customer_history', 'adult_customers', 'fail', count(*),
+       count(*) FILTER (WHERE NOT coalesce(date_of_birth <= DATE '2026-01-01' - 6570, false))
+       FROM dob WHERE coalesce(date_of_birth <= DATE '2026-01-01', false)""")
+
+
+def _conflicts(clean: str, key: str, feed: str) -> str:
+    return f"""SELECT '{feed}' AS feed, {key} AS key_id, op_ts, count(*) AS versions,
+       max(source_ts) AS winner_source_ts,
+       arg_max(op_type, (source_ts, {OP_RANK})) AS winner_op_type
+FROM (SELECT DISTINCT * FROM {clean} WHERE {key} IS NOT NULL AND op_ts IS NOT NULL)
+GROUP BY {key}, op_ts HAVING count(*) > 1"""
+
+
+CDC_SEQUENCE_CONFLICTS_SQL = over_silver(
+    _conflicts("customer_clean", "customer_id", "customers") + "\nUNION ALL\n"
+    + _conflicts("account_clean", "account_id", "accounts"))
+
+EVENTS_CHANGE_HISTORY_SQL = """
+WITH ev AS (
+  SELECT *, CASE event_type WHEN 'signup' THEN 'I' WHEN 'error' THEN 'D' ELSE 'U' END AS op
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, ts ORDER BY event_id DESC,
+          CASE op WHEN 'D' THEN 3 WHEN 'U' THEN 2 ELSE 1 END DESC, event_type DESC, value DESC NULLS LAST,
+          props DESC NULLS LAST) AS rn FROM ev) WHERE rn = 1),
+seq AS (SELECT *, lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS next_ts FROM one)
+SELECT user_id, ts AS valid_from, next_ts AS valid_to, next_ts IS NULL AS is_active, event_id, event_type,
+       value, props
+FROM seq WHERE op <> 'D'"""
