@@ -32,8 +32,15 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*FEED_SCHEMAS[name].fieldNames())
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path a file stream can watch for table ``name``: its folder, or a glob matching the
+    single Parquet file (file streams list a folder or pattern, never a bare file)."""
+    single = os.path.join(data_dir, f"{name}.parquet")
+    return single[:-1] + "[t]" if os.path.isfile(single) else os.path.join(data_dir, name)
+
+
 def stream_feed(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a change feed folder (or file) incrementally with its declared schema."""
+    """Read a change feed folder (or glob) incrementally with its declared schema."""
     reader = spark.readStream.schema(FEED_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
