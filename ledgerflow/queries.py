@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.functions.timeutil import DEFAULT_AT, as_instant
 from ledgerflow.pipeline import BankingJob
@@ -203,3 +204,165 @@ def cdc_sequence_conflicts(spark: SparkSession, data_dir: str, as_of=None) -> Da
 
 def events_change_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return audit.events_change_history(read_table(spark, data_dir, "events"))
+
+
+# landed files
+from ledgerflow.plans import landing_audit, refresh  # noqa: E402
+from ledgerflow.sources import landing  # noqa: E402
+from ledgerflow.sources.feeds import stream_path  # noqa: E402
+from ledgerflow.storage import append_to, compact, run_dir, write_partitioned_by_month, write_table  # noqa: E402
+from ledgerflow.streaming import ingest, jobs as streams  # noqa: E402
+
+
+def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landing_lines")
+
+
+def _raw_ingest(spark: SparkSession, data_dir: str, feed: str, as_of) -> DataFrame:
+    root = run_dir(spark, f"{feed}-raw")
+    lay = ingest.run_ingest(spark, stream_path(data_dir, "landing_lines"), feed, root, as_instant(as_of))
+    return ingest.read_raw(spark, lay)
+
+
+def customer_raw_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return _raw_ingest(spark, data_dir, "customers", as_of)
+
+
+def account_raw_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return _raw_ingest(spark, data_dir, "accounts", as_of)
+
+
+def transaction_raw_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return _raw_ingest(spark, data_dir, "transactions", as_of)
+
+
+def customer_validate_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    raw = landing.raw_rows(_landing(spark, data_dir), "customers", as_instant(as_of))
+    view = landing_audit.customer_validate_view(raw)
+    view.createOrReplaceTempView("customer_validate_view")
+    return view
+
+
+def feed_schema_inference(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    inferred = landing_audit.feed_schema_inference(_landing(spark, data_dir))
+    path = run_dir(spark, "inferred-schema")
+    write_table(inferred, path)
+    return spark.read.parquet(path)
+
+
+def feed_schema_evolution(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    evolution = landing_audit.feed_schema_evolution(_landing(spark, data_dir))
+    path = run_dir(spark, "schema-evolution")
+    write_table(evolution, f"{path}/fields")
+    stored = spark.read.parquet(f"{path}/fields")
+    for feed in landing_audit.FEED_NAMES:
+        extra = [r["field"] for r in stored.filter((F.col("feed") == feed) & ~F.col("is_declared"))
+                 .select("field").collect()]
+        ingest.store_schema(spark, feed, f"{path}/schema/{feed}", extra)
+    return stored
+
+
+def rescued_fields(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return landing_audit.rescued_fields(_landing(spark, data_dir))
+
+
+def file_load_audit(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return landing_audit.file_load_audit(_landing(spark, data_dir))
+
+
+# stored tables and flows
+def customer_summary_append(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    target = run_dir(spark, "customer-summary-append")
+    append_to(BankingJob(spark, data_dir, as_of).active_customers, target)
+    return spark.read.parquet(target)
+
+
+def transaction_summary_append(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    from ledgerflow.functions.timeutil import utc_date
+    target = run_dir(spark, "transaction-summary-append")
+    enriched = BankingJob(spark, data_dir, as_of).transaction_enriched
+    append_to(enriched.withColumn("transaction_date", utc_date("transaction_date")), target)
+    return spark.read.parquet(target)
+
+
+def compact_transactions(spark: SparkSession, data_dir: str, as_of=None,
+                         max_rows_per_file: int = 1_000_000) -> DataFrame:
+    root = run_dir(spark, "compact-transactions")
+    write_table(BankingJob(spark, data_dir, as_of).transaction_silver, f"{root}/stored")
+    return compact(spark, f"{root}/stored", f"{root}/compacted", max_rows_per_file)
+
+
+def transaction_partitioned_write(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    path = run_dir(spark, "transactions-by-month")
+    txn = BankingJob(spark, data_dir, as_of).transaction_silver
+    write_partitioned_by_month(txn, path)
+    return spark.read.parquet(path).select(*txn.columns)
+
+
+def banking_cdc_flow(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return refresh.cdc_flow(spark, data_dir, run_dir(spark, "cdc-flow"), as_of)
+
+
+def banking_batch_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return refresh.batch_refresh(spark, data_dir, run_dir(spark, "batch-refresh"), as_of)
+
+
+def banking_full_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    out = run_dir(spark, "full-refresh")
+    refresh.batch_refresh(spark, data_dir, out, as_of)
+    return refresh.full_refresh(spark, data_dir, out, as_of)
+
+
+def _feed_streams(data_dir: str) -> dict[str, str]:
+    return {n: stream_path(data_dir, n) for n in ("customer_feed", "account_feed", "transaction_feed")}
+
+
+def banking_incremental_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return refresh.incremental_refresh(spark, _feed_streams(data_dir), run_dir(spark, "incremental"), as_of)
+
+
+# streams
+def customer_history_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lay = streams.run_customer_history(spark, stream_path(data_dir, "customer_feed"),
+                                       run_dir(spark, "customer-history-stream"), as_instant(as_of))
+    return streams.read_table_rows(spark, lay.table)
+
+
+def account_current_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lay = streams.run_account_current(spark, stream_path(data_dir, "account_feed"),
+                                      run_dir(spark, "account-current-stream"), as_instant(as_of))
+    return streams.read_table_rows(spark, lay.table)
+
+
+def transaction_silver_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lay = streams.run_transaction_silver(spark, stream_path(data_dir, "transaction_feed"),
+                                         run_dir(spark, "transaction-silver-stream"), as_instant(as_of))
+    return spark.read.parquet(lay.table).drop("batch_id")
+
+
+def daily_summary_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    out = run_dir(spark, "daily-summary-stream")
+    refresh.incremental_refresh(spark, _feed_streams(data_dir), out, as_of).collect()
+    return refresh.incremental_tables(spark, out)["daily_transaction_summary"]
+
+
+def expectation_metrics_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    root = run_dir(spark, "expectation-metrics-stream")
+    src = _feed_streams(data_dir)
+    lays = [streams.run_customer_history(spark, src["customer_feed"], f"{root}/customer", as_instant(as_of)),
+            streams.run_account_current(spark, src["account_feed"], f"{root}/account", as_instant(as_of)),
+            streams.run_transaction_silver(spark, src["transaction_feed"], f"{root}/transaction", as_instant(as_of))]
+    return streams.read_metrics(spark, *lays)
+
+
+def large_transaction_alerts_stream(spark: SparkSession, data_dir: str, as_of=None,
+                                    threshold: float = 10000.0) -> DataFrame:
+    lay = streams.run_large_transaction_alerts(spark, stream_path(data_dir, "transaction_feed"),
+                                               run_dir(spark, "large-transaction-alerts"), threshold)
+    return spark.read.parquet(lay.table).drop("batch_id")
+
+
+def hourly_transaction_windows(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lay = streams.run_hourly_windows(spark, stream_path(data_dir, "transaction_feed"),
+                                     run_dir(spark, "hourly-windows"), as_instant(as_of))
+    return spark.read.parquet(lay.table)

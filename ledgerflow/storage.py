@@ -85,9 +85,10 @@ def compact(spark: SparkSession, source: str, target: str, max_rows_per_file: in
     counts = d.groupBy(*parts, "_task").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*parts).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    cond = [d["_task"] == offsets["_task"]] + [d[c].eqNullSafe(offsets[c]) for c in parts]
-    joined = d.join(offsets, cond, "inner").select(
-        *[d[c] for c in cols], d["_task"], d["_mid"], offsets["_off"])
+    offsets = offsets.select(F.col("_task").alias("_o_task"), "_off",
+                             *[F.col(c).alias(f"_o_{c}") for c in parts])
+    cond = [F.col("_task") == F.col("_o_task")] + [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in parts]
+    joined = d.join(offsets, cond, "inner").select(*cols, "_task", "_mid", "_off")
     local = Window.partitionBy(*parts, "_task").orderBy("_mid")
     pos = F.col("_off") + F.row_number().over(local) - 1
     placed = joined.withColumn("_file", F.floor(pos / F.lit(max_rows_per_file)))
