@@ -366,3 +366,27 @@ def hourly_transaction_windows(spark: SparkSession, data_dir: str, as_of=None) -
     lay = streams.run_hourly_windows(spark, stream_path(data_dir, "transaction_feed"),
                                      run_dir(spark, "hourly-windows"), as_instant(as_of))
     return spark.read.parquet(lay.table)
+
+
+# graph and models
+def shared_contact_groups(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    from ledgerflow.operators.graph import connected_components
+    from ledgerflow.storage import shared_dir
+    shared_dir(spark)
+    hist = BankingJob(spark, data_dir, as_of).customer_history
+    return connected_components(hist.select("customer_id"), hist.select("customer_id", "email"),
+                                "customer_id", "email")
+
+
+def customer_segments(spark: SparkSession, data_dir: str, as_of=None, k: int = 4) -> DataFrame:
+    from ledgerflow.plans import models
+    job = BankingJob(spark, data_dir, as_of)
+    assigned, _model = models.customer_segments(job.customer_behavior, k=k, as_of=job.as_of)
+    return assigned.drop("scaled")
+
+
+def transaction_type_classifier(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    from ledgerflow.plans import models
+    train, _test, unknown = models.split_labelled(BankingJob(spark, data_dir, as_of).transaction_clean)
+    model, labels = models.train_type_classifier(train)
+    return models.predict_types(model, labels, unknown)
