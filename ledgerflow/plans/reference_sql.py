@@ -408,3 +408,70 @@ seq AS (SELECT *, lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS next_ts FR
 SELECT user_id, ts AS valid_from, next_ts AS valid_to, next_ts IS NULL AS is_active, event_id, event_type,
        value, props
 FROM seq WHERE op <> 'D'"""
+
+
+# stored, appended and streamed tables equal their batch datasets
+CUSTOMER_SUMMARY_APPEND_SQL = ACTIVE_CUSTOMERS_SQL
+COMPACT_TRANSACTIONS_SQL = TRANSACTION_SILVER_SQL
+TRANSACTION_PARTITIONED_WRITE_SQL = TRANSACTION_SILVER_SQL
+TRANSACTION_SILVER_STREAM_SQL = TRANSACTION_SILVER_SQL
+CUSTOMER_HISTORY_STREAM_SQL = CUSTOMER_HISTORY_SQL
+ACCOUNT_CURRENT_STREAM_SQL = ACCOUNT_CURRENT_SQL
+DAILY_SUMMARY_STREAM_SQL = DAILY_TRANSACTION_SUMMARY_SQL
+
+TRANSACTION_SUMMARY_APPEND_SQL = over_silver(f"""
+SELECT transaction_id, account_id, customer_id, first_name, last_name, transaction_type, amount,
+       {utc_date('transaction_date')} AS transaction_date, account_type
+FROM transaction_enriched""")
+
+EXPECTATION_METRICS_STREAM_SQL = (
+    "SELECT * FROM (" + EXPECTATION_REPORT_SQL + ") WHERE dataset <> 'customer_history'")
+
+LARGE_TRANSACTION_ALERTS_STREAM_SQL = over_silver("""
+SELECT transaction_id, account_id, amount, transaction_type, transaction_date, source_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY source_ts NULLS FIRST,
+        account_id NULLS FIRST, amount NULLS FIRST, transaction_type NULLS FIRST,
+        transaction_date NULLS FIRST) AS rn
+      FROM transaction_clean
+      WHERE op_type = 'I' AND transaction_id IS NOT NULL AND abs(amount) >= 10000.00)
+WHERE rn = 1""")
+
+HOURLY_TRANSACTION_WINDOWS_SQL = over_silver("""
+SELECT date_trunc('hour', transaction_date AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
+       (date_trunc('hour', transaction_date AT TIME ZONE 'UTC') + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
+       count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(25,2)) AS total_amount
+FROM transaction_silver WHERE transaction_date IS NOT NULL GROUP BY ALL""")
+
+BANKING_CDC_FLOW_SQL = over_silver("""
+SELECT 'customer_history' AS target, count(*) AS row_count FROM customer_history
+UNION ALL SELECT 'account_current', count(*) FROM account_current
+UNION ALL SELECT 'transaction_silver', count(*) FROM transaction_silver""")
+
+_REFRESH_COUNTS = """
+SELECT 'customer_clean' AS table_name, count(*) AS row_count FROM customer_clean
+UNION ALL SELECT 'account_clean', count(*) FROM account_clean
+UNION ALL SELECT 'transaction_clean', count(*) FROM transaction_clean
+UNION ALL SELECT 'customer_history', count(*) FROM customer_history
+{active}
+UNION ALL SELECT 'account_current', count(*) FROM account_current
+UNION ALL SELECT 'transaction_silver', count(*) FROM transaction_silver
+UNION ALL SELECT 'customer_summary', count(*) FROM customer_summary
+UNION ALL SELECT 'daily_transaction_summary', count(*) FROM daily
+UNION ALL SELECT 'customer_behavior', count(*) FROM customer_summary"""
+
+_DAILY_CTE = f""", daily AS (
+  SELECT DISTINCT {utc_date('transaction_date')}, account_type, transaction_type FROM transaction_enriched)"""
+
+BANKING_BATCH_REFRESH_SQL = over_silver(_DAILY_CTE + _REFRESH_COUNTS.format(
+    active="UNION ALL SELECT 'active_customers', count(*) FROM active_customers"))
+BANKING_INCREMENTAL_REFRESH_SQL = BANKING_BATCH_REFRESH_SQL
+BANKING_FULL_REFRESH_SQL = over_silver(_DAILY_CTE + _REFRESH_COUNTS.format(active=""))
+
+SHARED_CONTACT_GROUPS_SQL = "WITH RECURSIVE " + ",\n".join(SILVER_CTES) + """,
+links AS (SELECT DISTINCT customer_id, email FROM customer_history WHERE email IS NOT NULL),
+adjacent AS (SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst FROM links a JOIN links b ON a.email = b.email),
+reach(src, dst) AS (
+  SELECT DISTINCT customer_id, customer_id FROM customer_history
+  UNION
+  SELECT r.src, j.dst FROM reach r JOIN adjacent j ON r.dst = j.src)
+SELECT src AS customer_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size FROM reach GROUP BY src"""

@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.timeutil import DEFAULT_AT, as_instant
 from ledgerflow.pipeline import BankingJob
-from ledgerflow.plans import audit, reports, silver
-from ledgerflow.sources.feeds import read_table
+from ledgerflow.functions.timeutil import utc_date
+from ledgerflow.operators.graph import connected_components
+from ledgerflow.plans import audit, landing_audit, models, refresh, reports, silver
+from ledgerflow.sources import landing
+from ledgerflow.sources.feeds import read_table, stream_path
+from ledgerflow.storage import append_to, compact, run_dir, shared_dir, write_partitioned_by_month, write_table
+from ledgerflow.streaming import ingest
+from ledgerflow.streaming import jobs as streams
 
 
 # bronze, silver and gold datasets
@@ -207,11 +213,6 @@ def events_change_history(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 
 # landed files
-from ledgerflow.plans import landing_audit, refresh  # noqa: E402
-from ledgerflow.sources import landing  # noqa: E402
-from ledgerflow.sources.feeds import stream_path  # noqa: E402
-from ledgerflow.storage import append_to, compact, run_dir, write_partitioned_by_month, write_table  # noqa: E402
-from ledgerflow.streaming import ingest, jobs as streams  # noqa: E402
 
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +279,6 @@ def customer_summary_append(spark: SparkSession, data_dir: str, as_of=None) -> D
 
 
 def transaction_summary_append(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    from ledgerflow.functions.timeutil import utc_date
     target = run_dir(spark, "transaction-summary-append")
     enriched = BankingJob(spark, data_dir, as_of).transaction_enriched
     append_to(enriched.withColumn("transaction_date", utc_date("transaction_date")), target)
@@ -370,8 +370,6 @@ def hourly_transaction_windows(spark: SparkSession, data_dir: str, as_of=None) -
 
 # graph and models
 def shared_contact_groups(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    from ledgerflow.operators.graph import connected_components
-    from ledgerflow.storage import shared_dir
     shared_dir(spark)
     hist = BankingJob(spark, data_dir, as_of).customer_history
     return connected_components(hist.select("customer_id"), hist.select("customer_id", "email"),
@@ -379,14 +377,12 @@ def shared_contact_groups(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of=None, k: int = 4) -> DataFrame:
-    from ledgerflow.plans import models
     job = BankingJob(spark, data_dir, as_of)
     assigned, _model = models.customer_segments(job.customer_behavior, k=k, as_of=job.as_of)
     return assigned.drop("scaled")
 
 
 def transaction_type_classifier(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    from ledgerflow.plans import models
     train, _test, unknown = models.split_labelled(BankingJob(spark, data_dir, as_of).transaction_clean)
     model, labels = models.train_type_classifier(train)
     return models.predict_types(model, labels, unknown)
