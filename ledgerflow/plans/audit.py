@@ -204,3 +204,15 @@ def events_change_history(events: DataFrame) -> DataFrame:
     hist = cdc.history(ev.select("user_id", "ts", "event_id", "event_type", "value", "props", "op_type"),
                        ["user_id"], "ts", ["event_id"])
     return hist.select("user_id", "valid_from", "valid_to", "is_active", "event_id", "event_type", "value", "props")
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Project ``df`` onto a declared schema: matching columns are converted with
+    ``try_cast`` (NULL when a value does not convert), missing ones are NULL."""
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -96,8 +96,14 @@ def file_load_audit(lines: DataFrame) -> DataFrame:
     every candidate is then verified line by line with an equi-join on line_no, so no
     file's lines are ever collected into one group.
     """
-    parsed = parsed_all_feeds(lines).select("line_id", "_is_object", "_unknown", "_bad")
-    flagged = lines.join(parsed, "line_id", "left")
+    cols = ["feed", "file_name", "file_time", "line_no", "line"]
+    parsed = None
+    for feed in FEED_NAMES:
+        p = landing.parse_lines(lines.filter(F.col("feed") == feed).select(*cols), feed).select(
+            *cols, "_is_object", "_unknown", "_bad")
+        parsed = p if parsed is None else parsed.unionByName(p)
+    blank_lines = lines.filter(landing.is_blank(F.col("line"))).select(*cols)
+    flagged = parsed.unionByName(blank_lines, allowMissingColumns=True)
     blank = landing.is_blank(F.col("line"))
     rescued = F.col("_is_object") & ((F.size("_unknown") > 0) | (F.size("_bad") > 0))
     per_file = flagged.groupBy("file_name").agg(

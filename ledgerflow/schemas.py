@@ -110,3 +110,10 @@ SILVER_DECLARED = {
         ("merchant", True), ("status", False), ("cdc_timestamp", False),
     ],
 }
+
+
+def silver_struct(table: str) -> T.StructType:
+    """The declared silver schema of ``table`` as a StructType (types from the feeds)."""
+    types = {f.name: f.dataType for f in CUSTOMER_FEED.fields + ACCOUNT_FEED.fields + TRANSACTION_FEED.fields}
+    types.update({"is_active": T.BooleanType(), "cdc_timestamp": T.TimestampType()})
+    return T.StructType([T.StructField(c, types[c], nullable) for c, nullable in SILVER_DECLARED[table]])

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set to a new temporary folder if unset."""
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = sc.getCheckpointDir()
     if not base:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerflow-"))
         base = sc.getCheckpointDir()
     return base
 
