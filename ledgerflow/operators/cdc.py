@@ -88,10 +88,17 @@ def history(
     cols = df.columns
     dtype = df.schema[seq].dataType
     deleted = is_delete if is_delete is not None else (F.col(op) == "D")
-    one = resolve_ties(df, keys, seq, tiebreak, op)
-    one = one.withColumn("_day", _day_bucket(seq, dtype)).withColumn("_del", deleted)
-    # One shuffle on (keys, day): the window and the per-day summary both reuse it.
-    one = one.repartition(*keys, "_day")
+    payload = [c for c in cols if c not in keys and c != seq and c not in tiebreak]
+    # One shuffle on (keys, UTC day).  Ties on (keys, seq) fall inside one such partition,
+    # so the tie-break, the in-day lead and the per-day summary all reuse it, and the
+    # tie-break's sort order also serves the lead.
+    d = df.withColumn("_day", _day_bucket(seq, dtype)).withColumn("_r", op_rank(F.col(op)))
+    d = d.repartition(*keys, "_day")
+    winner_first = ([F.col(c).desc_nulls_last() for c in tiebreak] + [F.col("_r").desc()]
+                    + [F.col(c).desc_nulls_last() for c in payload])
+    same_instant = Window.partitionBy(*keys, "_day", seq).orderBy(*winner_first)
+    one = d.withColumn("_n", F.row_number().over(same_instant)).filter(F.col("_n") == 1)
+    one = one.withColumn("_del", deleted)
     in_day = Window.partitionBy(*keys, "_day").orderBy(seq)
     one = one.withColumn("_next", F.lead(seq).over(in_day))
     day_first = one.groupBy(*keys, "_day").agg(F.min(seq).alias("_first"))
