@@ -20,10 +20,23 @@ from ledgerflow.sources.feeds import read_feed
 class BankingJob:
     """All datasets of the job over the feeds in ``data_dir`` at run clock ``as_of``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None,
+                 staged: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_instant(as_of, DEFAULT_AS_OF)
+        self.staged = staged
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """With ``staged``, compute a shuffled silver table once and cut its lineage with a
+        reliable checkpoint in the shared checkpoint folder, so reports that read it from
+        several branches do not redo the change capture (and a lost executor recomputes
+        from the checkpoint, not from the feeds)."""
+        if not self.staged:
+            return df
+        from ledgerflow.storage import shared_dir
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # feeds
     @cached_property
@@ -54,7 +67,7 @@ class BankingJob:
     # silver
     @cached_property
     def customer_history(self) -> DataFrame:
-        return silver.customer_history(self.customer_clean, self.as_of)
+        return self._stage(silver.customer_history(self.customer_clean, self.as_of))
 
     @cached_property
     def customer_history_unchecked(self) -> DataFrame:
@@ -66,7 +79,7 @@ class BankingJob:
 
     @cached_property
     def account_current(self) -> DataFrame:
-        return silver.account_current(self.account_clean, self.as_of)
+        return self._stage(silver.account_current(self.account_clean, self.as_of))
 
     @cached_property
     def account_history(self) -> DataFrame:
