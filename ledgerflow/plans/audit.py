@@ -14,6 +14,7 @@ from ledgerflow import schemas
 from ledgerflow.functions.timeutil import instant_lit, utc_date
 from ledgerflow.operators import cdc
 from ledgerflow.plans import bronze
+from ledgerflow.plans.reports import account_monthly_flows
 
 FEED_KEYS = {"customer_feed": "customer_id", "account_feed": "account_id", "transaction_feed": "transaction_id"}
 
@@ -216,3 +217,24 @@ def conform(df: DataFrame, schema) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def balance_flow_reconciliation(account_history: DataFrame, transactions: DataFrame,
+                                first_month: str = "2024-01", last_month: str = "2025-12") -> DataFrame:
+    """Per account and month: the change of the recorded month-end balance against the net
+    transaction flow of the month, and their difference.
+
+    The opening balance is the previous month end's (NULL when the account did not exist
+    then, counted as 0).  Months are matched with equi-joins on (account_id, month).
+    """
+    ends = month_end_versions(account_history, first_month, last_month).select(
+        "account_id", F.trunc("month_end", "month").alias("month"), F.col("balance").alias("closing_balance"))
+    previous = ends.select("account_id", F.add_months("month", 1).alias("month"),
+                           F.col("closing_balance").alias("opening_balance"))
+    flows = account_monthly_flows(transactions).select("account_id", "month", F.col("net").alias("net_flow"))
+    joined = ends.join(previous, ["account_id", "month"], "left").join(flows, ["account_id", "month"], "left")
+    change = (F.col("closing_balance") - F.coalesce(F.col("opening_balance"), F.lit(0))).cast("decimal(25,2)")
+    net = F.coalesce(F.col("net_flow"), F.lit(0)).cast("decimal(25,2)")
+    return joined.select("account_id", "month", "opening_balance", "closing_balance",
+                         change.alias("balance_change"), net.alias("net_flow"),
+                         (change - net).cast("decimal(25,2)").alias("difference"))

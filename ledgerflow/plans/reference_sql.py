@@ -475,3 +475,17 @@ reach(src, dst) AS (
   UNION
   SELECT r.src, j.dst FROM reach r JOIN adjacent j ON r.dst = j.src)
 SELECT src AS customer_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size FROM reach GROUP BY src"""
+
+BALANCE_FLOW_RECONCILIATION_SQL = over_history(f"""
+, ends AS (SELECT account_id, CAST(date_trunc('month', month_end) AS DATE) AS month, balance AS closing_balance
+           FROM account_month_end),
+flows AS (SELECT account_id, CAST(date_trunc('month', {utc_date('transaction_date')}) AS DATE) AS month,
+                 sum(amount) AS net_flow
+          FROM transaction_silver WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY ALL)
+SELECT e.account_id, e.month, p.closing_balance AS opening_balance, e.closing_balance,
+       CAST(e.closing_balance - coalesce(p.closing_balance, 0) AS DECIMAL(25,2)) AS balance_change,
+       CAST(coalesce(f.net_flow, 0) AS DECIMAL(25,2)) AS net_flow,
+       CAST(e.closing_balance - coalesce(p.closing_balance, 0) - coalesce(f.net_flow, 0) AS DECIMAL(25,2)) AS difference
+FROM ends e
+LEFT JOIN ends p ON p.account_id = e.account_id AND p.month = CAST(e.month - INTERVAL 1 MONTH AS DATE)
+LEFT JOIN flows f ON f.account_id = e.account_id AND f.month = e.month""")

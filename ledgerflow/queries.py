@@ -386,3 +386,9 @@ def transaction_type_classifier(spark: SparkSession, data_dir: str, as_of=None)
     train, _test, unknown = models.split_labelled(BankingJob(spark, data_dir, as_of).transaction_clean)
     model, labels = models.train_type_classifier(train)
     return models.predict_types(model, labels, unknown)
+
+
+def balance_flow_reconciliation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Month-end balance changes against net transaction flows, per account and month."""
+    job = BankingJob(spark, data_dir, as_of)
+    return audit.balance_flow_reconciliation(job.account_history, job.transaction_silver)
