@@ -20,7 +20,7 @@ from ledgerflow.functions.timeutil import DEFAULT_AS_OF, as_instant
 from ledgerflow.operators.quality import enforce
 from ledgerflow.pipeline import BankingJob
 from ledgerflow.plans import gold, silver
-from ledgerflow.storage import register_table, write_table
+from ledgerflow.storage import register_table, shared_dir, write_table
 from ledgerflow.streaming import jobs as streams
 
 PUBLISHED = [
@@ -88,7 +88,12 @@ def batch_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.da
     skip = skip or set()
     as_of = as_instant(as_of, DEFAULT_AS_OF)
     job = BankingJob(spark, data_dir, as_of)
-    metrics = job.rule_counts
+    # Change capture runs once: its versions are checkpointed (unpublished) in the shared
+    # checkpoint folder, the birth-date rules are counted on them together with the bronze
+    # rules, and only then is anything written.
+    shared_dir(spark)
+    versions = silver.customer_versions(job.customer_clean).checkpoint(eager=True)
+    metrics = job.bronze_rule_counts.unionByName(silver.version_rule_counts(versions, as_of))
     rows = metrics.collect()
     enforce(rows)
     write_table(spark.createDataFrame(rows, metrics.schema).coalesce(1), _path(out_dir, "_expectations"))
@@ -98,10 +103,10 @@ def batch_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.da
             return spark.read.parquet(_path(out_dir, name))
         return _publish(spark, df, out_dir, name, register)
 
-    cc = publish("customer_clean", job.customer_clean)
+    publish("customer_clean", job.customer_clean)
     ac = publish("account_clean", job.account_clean)
     tc = publish("transaction_clean", job.transaction_clean)
-    hist = publish("customer_history", silver.customer_history(cc, as_of))
+    hist = publish("customer_history", silver.history_from_versions(versions, as_of))
     publish("active_customers", silver.active_customers(hist))
     live = silver.active_customers(hist)
     acc = publish("account_current", silver.account_current(ac, as_of))

@@ -60,6 +60,23 @@ def customer_versions(clean_customers: DataFrame) -> DataFrame:
     return cdc.history(keyed, ["customer_id"], "op_ts", ["source_ts"])
 
 
+def history_from_versions(versions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Customer history from SCD2 versions: valid_dob drops, adult_customers guards."""
+    kept = drop_violations(versions, history_rules(as_of))
+    hist = kept.withColumn("cdc_timestamp", instant_lit(as_of)).select(*HISTORY_COLUMNS)
+    adult = history_rules(as_of)[1]
+    guarded = F.when(~adult.passed(), F.raise_error(F.lit("expectation adult_customers failed"))).otherwise(
+        F.col("date_of_birth"))
+    return hist.withColumn("date_of_birth", guarded)
+
+
+def version_rule_counts(versions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """valid_dob checked on every version; adult_customers on versions surviving it."""
+    dob, adult = history_rules(as_of)
+    return violation_counts(versions, [dob], "customer_history").unionByName(
+        violation_counts(drop_violations(versions, [dob]), [adult], "customer_history"))
+
+
 def customer_history_unchecked(clean_customers: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Customer history after dropping valid_dob violators, without the adult check."""
     kept = drop_violations(customer_versions(clean_customers), history_rules(as_of))
@@ -78,10 +95,7 @@ def customer_history(clean_customers: DataFrame, as_of: dt.datetime = DEFAULT_AS
 
 def history_rule_counts(clean_customers: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """valid_dob checked on every version; adult_customers on versions surviving it."""
-    dob, adult = history_rules(as_of)
-    versions = customer_versions(clean_customers)
-    return violation_counts(versions, [dob], "customer_history").unionByName(
-        violation_counts(drop_violations(versions, [dob]), [adult], "customer_history"))
+    return version_rule_counts(customer_versions(clean_customers), as_of)
 
 
 def active_customers(history: DataFrame) -> DataFrame:

@@ -97,3 +97,12 @@ def test_failed_rule_publishes_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="adult_customers"):
         refresh.batch_refresh(spark, feeds, out, as_of=CLOCK)
     assert not os.path.exists(out) or not any(n for n in os.listdir(out) if not n.startswith("_"))
+
+
+def test_batch_refresh_tables_equal_their_queries(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.01")
+    out = str(tmp_path / "published")
+    refresh.batch_refresh(spark, folder, out)
+    job = BankingJob(spark, folder)
+    for name in refresh.PUBLISHED:
+        assert_same_rows(rows_of_spark(spark.read.parquet(f"{out}/{name}")), rows_of_spark(getattr(job, name)))
