@@ -114,9 +114,9 @@ def write_partitioned_by_month(df: DataFrame, path: str, mode: str = "overwrite"
     With dynamic partition overwrite a later write only replaces the partitions it holds;
     with ``mode='append'`` it adds files to existing partitions.
     """
-    # Range partitioning splits a busy month over several tasks yet keeps each task's rows
-    # in few partitions, so files stay large without one task per month.
-    w = df.repartitionByRange("year", "month", "transaction_date").write.mode(mode).partitionBy("year", "month")
+    # Rebalance by month: adaptive execution packs small months into few files and splits
+    # a busy month over several tasks, so no single task writes a third of the table.
+    w = df.hint("rebalance", "year", "month").write.mode(mode).partitionBy("year", "month")
     if mode == "overwrite":
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)

@@ -28,7 +28,7 @@ from ledgerflow.operators.quality import enforce, violation_counts
 from ledgerflow.plans import bronze, silver
 from ledgerflow.sources.feeds import stream_feed
 
-BUCKETS = 64
+BUCKETS = 16  # key buckets of the change log and target; each batch rewrites the buckets it touches
 PRESENT = "_present"
 
 
@@ -59,6 +59,9 @@ def _bucket(key: str, buckets: int):
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    if partition_by:
+        # Rebalance: few files per partition value; adaptive execution splits a hot bucket.
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -78,7 +81,7 @@ def _rewrite_buckets(spark: SparkSession, rows: DataFrame, touched: list[int], l
     markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
     full = rows.withColumn(PRESENT, F.lit(True)).unionByName(
         markers.withColumn(PRESENT, F.lit(False)), allowMissingColumns=True)
-    (full.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (full.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(layout.table))
 
 
