@@ -26,146 +26,180 @@ from ledgerflow.streaming import jobs as streams
 
 # bronze, silver and gold datasets
 def customer_clean(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Customer changes after the op filter, normalisation and the email drop rule; a NULL op_ts aborts."""
     return BankingJob(spark, data_dir, as_of).customer_clean
 
 
 def account_clean(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Account changes after the op filter, normalisation and the balance drop rule."""
     return BankingJob(spark, data_dir, as_of).account_clean
 
 
 def transaction_clean(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Transaction inserts and updates after normalisation and the amount drop rule."""
     return BankingJob(spark, data_dir, as_of).transaction_clean
 
 
 def customer_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Full customer history, one version per change interval, after the birth-date rules."""
     return BankingJob(spark, data_dir, as_of).customer_history
 
 
 def active_customers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The live version of every customer."""
     return BankingJob(spark, data_dir, as_of).active_customers
 
 
 def customer_current_scd1(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One current row per customer by latest change (no birth-date rules)."""
     return silver.customer_current(BankingJob(spark, data_dir, as_of).customer_clean)
 
 
 def account_current(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One current row per live account by latest change."""
     return BankingJob(spark, data_dir, as_of).account_current
 
 
 def account_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every account's version history with validity intervals."""
     return BankingJob(spark, data_dir, as_of).account_history
 
 
 def transaction_silver(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Inserted transactions with UTC year, month and day."""
     return BankingJob(spark, data_dir, as_of).transaction_silver
 
 
 def transaction_enriched(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Inserted transactions with their current account type and live owner."""
     return BankingJob(spark, data_dir, as_of).transaction_enriched
 
 
 def customer_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per live customer: active accounts, balance, account types and tier."""
     return BankingJob(spark, data_dir, as_of).customer_summary
 
 
 def daily_transaction_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Count, total, mean, min and max amount per day, account type and transaction type."""
     return BankingJob(spark, data_dir, as_of).daily_transaction_summary
 
 
 def customer_behavior(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The customer summary plus transaction statistics and a frequency band."""
     return BankingJob(spark, data_dir, as_of).customer_behavior
 
 
 # analytic reports
 def account_monthly_flows(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per account and month: transactions, money in, money out and net flow."""
     return reports.account_monthly_flows(BankingJob(spark, data_dir, as_of).transaction_silver)
 
 
 def customer_monthly_activity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per live customer and month: transactions, accounts used, amount and kinds of type."""
     job = BankingJob(spark, data_dir, as_of)
     return reports.customer_monthly_activity(job.transaction_silver, job.account_current, job.active_customers)
 
 
 def merchant_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per merchant (case-insensitive): count, total, accounts, first and last seen."""
     return reports.merchant_summary(BankingJob(spark, data_dir, as_of).transaction_silver)
 
 
 def tier_distribution(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Customers, balances and accounts in each of the four balance tiers."""
     return reports.tier_distribution(spark, BankingJob(spark, data_dir, as_of).customer_summary)
 
 
 def top_customers_by_balance(spark: SparkSession, data_dir: str, as_of=None, n: int = 100) -> DataFrame:
+    """The hundred live customers with the largest active balance."""
     return reports.top_customers_by_balance(BankingJob(spark, data_dir, as_of).customer_summary, n)
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str, as_of=None, days: int = 90) -> DataFrame:
+    """Active accounts without a transaction in the last ``days`` days before the clock."""
     job = BankingJob(spark, data_dir, as_of)
     return reports.dormant_accounts(job.account_current, job.transaction_silver, job.as_of, days)
 
 
 def shared_email_customers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Emails held by more than one live customer."""
     return reports.shared_email_customers(BankingJob(spark, data_dir, as_of).active_customers)
 
 
 def daily_summary_rollup(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Daily measures at four grouping levels down to the grand total."""
     job = BankingJob(spark, data_dir, as_of)
     return reports.daily_summary_rollup(job.transaction_silver, job.account_current, job.active_customers)
 
 
 def closed_account_activity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Transactions dated after their account was closed."""
     job = BankingJob(spark, data_dir, as_of)
     return reports.closed_account_activity(job.account_current, job.transaction_silver)
 
 
 def amount_outliers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Transactions far (over four standard deviations) from their account's mean amount."""
     return reports.amount_outliers(BankingJob(spark, data_dir, as_of).transaction_silver)
 
 
 def large_transactions(spark: SparkSession, data_dir: str, as_of=None, threshold: float = 10000.0) -> DataFrame:
+    """Large transactions of live customers with owner details, for review."""
     return reports.large_transactions(BankingJob(spark, data_dir, as_of).transaction_enriched, threshold)
 
 
 def approx_daily_active_customers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Estimated distinct live customers transacting per day."""
     job = BankingJob(spark, data_dir, as_of)
     return reports.approx_daily_active_customers(job.transaction_silver, job.account_current, job.active_customers)
 
 
 def amount_quantiles_by_type(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Estimated median, 90th and 99th percentile amount per transaction type."""
     return reports.amount_quantiles_by_type(BankingJob(spark, data_dir, as_of).transaction_silver)
 
 
 def approx_top_merchants(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The twenty merchants with the most transactions."""
     return reports.approx_top_merchants(BankingJob(spark, data_dir, as_of).transaction_silver)
 
 
 def cdc_delay_percentiles(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Capture delay percentiles per feed and day of change."""
     job = BankingJob(spark, data_dir, as_of)
     return reports.cdc_delay_percentiles(job.customer_feed, job.account_feed, job.transaction_feed)
 
 
 # history and audit reports
 def customer_as_of(spark: SparkSession, data_dir: str, as_of=None, at: dt.datetime | None = None) -> DataFrame:
+    """Customers as they stood at instant ``at``."""
     return audit.customer_as_of(BankingJob(spark, data_dir, as_of).customer_history, as_instant(at, DEFAULT_AT))
 
 
 def account_balance_as_of(spark: SparkSession, data_dir: str, as_of=None, at: dt.datetime | None = None) -> DataFrame:
+    """Account balances and statuses as they stood at instant ``at``."""
     return silver.account_balance_as_of(BankingJob(spark, data_dir, as_of).account_clean, as_instant(at, DEFAULT_AT))
 
 
 def account_month_end_balance(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each account's balance and status at every month end of the span."""
     return audit.account_month_end_balance(BankingJob(spark, data_dir, as_of).account_history)
 
 
 def month_end_balance_by_type(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Balances of live accounts by type at every month end."""
     return audit.month_end_balance_by_type(BankingJob(spark, data_dir, as_of).account_history)
 
 
 def account_status_transitions(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How often accounts move from one status to another."""
     return audit.account_status_transitions(BankingJob(spark, data_dir, as_of).account_history)
 
 
 def orphan_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Current accounts without a live owner and transactions without a current account."""
     job = BankingJob(spark, data_dir, as_of)
     return audit.orphan_report(job.account_current, job.active_customers, job.transaction_silver)
 
@@ -176,39 +210,47 @@ def _feeds(job: BankingJob) -> dict[str, DataFrame]:
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Exact replays per raw change feed."""
     return audit.duplicate_event_report(_feeds(BankingJob(spark, data_dir, as_of)))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Out-of-sequence arrivals and the longest capture delay per feed."""
     return audit.late_arrival_report(_feeds(BankingJob(spark, data_dir, as_of)))
 
 
 def lost_delete_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Deletes removed by cleaning rules, and whether their entity is still live."""
     job = BankingJob(spark, data_dir, as_of)
     return audit.lost_delete_report(job.customer_feed, job.account_feed, job.active_customers, job.account_current)
 
 
 def overdraft_attempts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Rejected negative-balance changes per account against the balance kept."""
     job = BankingJob(spark, data_dir, as_of)
     return audit.overdraft_attempts(job.account_feed, job.account_current)
 
 
 def expectation_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Rows checked and violations of all twelve data-quality rules."""
     return BankingJob(spark, data_dir, as_of).rule_counts
 
 
 def conform_silver_schema(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Silver tables checked against their declared schemas."""
     job = BankingJob(spark, data_dir, as_of)
     return audit.conform_silver_schema(spark, {
         "customer": job.customer_history, "account": job.account_current, "transaction": job.transaction_silver})
 
 
 def cdc_sequence_conflicts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Keys with conflicting changes at the same instant, and the winner."""
     job = BankingJob(spark, data_dir, as_of)
     return audit.cdc_sequence_conflicts(job.customer_clean, job.account_clean)
 
 
 def events_change_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Full-history change capture of the generic event stream."""
     return audit.events_change_history(read_table(spark, data_dir, "events"))
 
 
@@ -226,18 +268,22 @@ def _raw_ingest(spark: SparkSession, data_dir: str, feed: str, as_of) -> DataFra
 
 
 def customer_raw_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Incremental ingest of landed customer lines into the raw history table."""
     return _raw_ingest(spark, data_dir, "customers", as_of)
 
 
 def account_raw_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Incremental ingest of landed account lines into the raw history table."""
     return _raw_ingest(spark, data_dir, "accounts", as_of)
 
 
 def transaction_raw_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Incremental ingest of landed transaction lines into the raw history table."""
     return _raw_ingest(spark, data_dir, "transactions", as_of)
 
 
 def customer_validate_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Narrow unvalidated view of raw customer changes (registered as a temp view)."""
     raw = landing.raw_rows(_landing(spark, data_dir), "customers", as_instant(as_of))
     view = landing_audit.customer_validate_view(raw)
     view.createOrReplaceTempView("customer_validate_view")
@@ -245,6 +291,7 @@ def customer_validate_view(spark: SparkSession, data_dir: str, as_of=None) -> Da
 
 
 def feed_schema_inference(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Inferred column type of every landed field per feed, stored for later runs."""
     inferred = landing_audit.feed_schema_inference(_landing(spark, data_dir))
     path = run_dir(spark, "inferred-schema")
     write_table(inferred, path)
@@ -252,6 +299,7 @@ def feed_schema_inference(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 
 def feed_schema_evolution(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """When each landed field first appears; the widened schemas are stored."""
     evolution = landing_audit.feed_schema_evolution(_landing(spark, data_dir))
     path = run_dir(spark, "schema-evolution")
     write_table(evolution, f"{path}/fields")
@@ -264,21 +312,25 @@ def feed_schema_evolution(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 
 def rescued_fields(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Landed fields and lines per feed that end in rescued data, by reason."""
     return landing_audit.rescued_fields(_landing(spark, data_dir))
 
 
 def file_load_audit(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per landed file: line counts by kind and the earlier identical delivery."""
     return landing_audit.file_load_audit(_landing(spark, data_dir))
 
 
 # stored tables and flows
 def customer_summary_append(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Append this run's live customers to their own history target."""
     target = run_dir(spark, "customer-summary-append")
     append_to(BankingJob(spark, data_dir, as_of).active_customers, target)
     return spark.read.parquet(target)
 
 
 def transaction_summary_append(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Append enriched transactions, time cut to a date, to their own target."""
     target = run_dir(spark, "transaction-summary-append")
     enriched = BankingJob(spark, data_dir, as_of).transaction_enriched
     append_to(enriched.withColumn("transaction_date", utc_date("transaction_date")), target)
@@ -287,12 +339,14 @@ def transaction_summary_append(spark: SparkSession, data_dir: str, as_of=None) -
 
 def compact_transactions(spark: SparkSession, data_dir: str, as_of=None,
                          max_rows_per_file: int = 1_000_000) -> DataFrame:
+    """Rewrite the stored transaction table into well-sized files."""
     root = run_dir(spark, "compact-transactions")
     write_table(BankingJob(spark, data_dir, as_of).transaction_silver, f"{root}/stored")
     return compact(spark, f"{root}/stored", f"{root}/compacted", max_rows_per_file)
 
 
 def transaction_partitioned_write(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Store transactions partitioned by year and month."""
     path = run_dir(spark, "transactions-by-month")
     txn = BankingJob(spark, data_dir, as_of).transaction_silver
     write_partitioned_by_month(txn, path)
@@ -300,14 +354,17 @@ def transaction_partitioned_write(spark: SparkSession, data_dir: str, as_of=None
 
 
 def banking_cdc_flow(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Build the three silver tables in one call; returns their row counts."""
     return refresh.cdc_flow(spark, data_dir, run_dir(spark, "cdc-flow"), as_of)
 
 
 def banking_batch_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Run the whole job once and publish the ten tables; returns row counts."""
     return refresh.batch_refresh(spark, data_dir, run_dir(spark, "batch-refresh"), as_of)
 
 
 def banking_full_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Rebuild every table except the protected ones; returns row counts."""
     out = run_dir(spark, "full-refresh")
     refresh.batch_refresh(spark, data_dir, out, as_of)
     return refresh.full_refresh(spark, data_dir, out, as_of)
@@ -318,35 +375,41 @@ def _feed_streams(data_dir: str) -> dict[str, str]:
 
 
 def banking_incremental_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One triggered incremental run of the whole job; returns row counts."""
     return refresh.incremental_refresh(spark, _feed_streams(data_dir), run_dir(spark, "incremental"), as_of)
 
 
 # streams
 def customer_history_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Keep the customer history current from the customer change stream."""
     lay = streams.run_customer_history(spark, stream_path(data_dir, "customer_feed"),
                                        run_dir(spark, "customer-history-stream"), as_instant(as_of))
     return streams.read_table_rows(spark, lay.table)
 
 
 def account_current_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Keep account current state up to date from the account change stream."""
     lay = streams.run_account_current(spark, stream_path(data_dir, "account_feed"),
                                       run_dir(spark, "account-current-stream"), as_instant(as_of))
     return streams.read_table_rows(spark, lay.table)
 
 
 def transaction_silver_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Append cleaned transaction inserts from the stream exactly once."""
     lay = streams.run_transaction_silver(spark, stream_path(data_dir, "transaction_feed"),
                                          run_dir(spark, "transaction-silver-stream"), as_instant(as_of))
     return spark.read.parquet(lay.table).drop("batch_id")
 
 
 def daily_summary_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The daily summary kept current while the three streams arrive."""
     out = run_dir(spark, "daily-summary-stream")
     refresh.incremental_refresh(spark, _feed_streams(data_dir), out, as_of).collect()
     return refresh.incremental_tables(spark, out)["daily_transaction_summary"]
 
 
 def expectation_metrics_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Bronze rule metrics recorded per micro-batch, summed over batches."""
     root = run_dir(spark, "expectation-metrics-stream")
     src = _feed_streams(data_dir)
     lays = [streams.run_customer_history(spark, src["customer_feed"], f"{root}/customer", as_instant(as_of)),
@@ -357,12 +420,14 @@ def expectation_metrics_stream(spark: SparkSession, data_dir: str, as_of=None) -
 
 def large_transaction_alerts_stream(spark: SparkSession, data_dir: str, as_of=None,
                                     threshold: float = 10000.0) -> DataFrame:
+    """One alert per large inserted transaction from the stream."""
     lay = streams.run_large_transaction_alerts(spark, stream_path(data_dir, "transaction_feed"),
                                                run_dir(spark, "large-transaction-alerts"), threshold)
     return spark.read.parquet(lay.table).drop("batch_id")
 
 
 def hourly_transaction_windows(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Count and total of inserted transactions per hourly window, late rows included."""
     lay = streams.run_hourly_windows(spark, stream_path(data_dir, "transaction_feed"),
                                      run_dir(spark, "hourly-windows"), as_instant(as_of))
     return spark.read.parquet(lay.table)
@@ -370,6 +435,7 @@ def hourly_transaction_windows(spark: SparkSession, data_dir: str, as_of=None) -
 
 # graph and models
 def shared_contact_groups(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Groups of customers linked directly or transitively by shared emails."""
     shared_dir(spark)
     hist = BankingJob(spark, data_dir, as_of).customer_history
     return connected_components(hist.select("customer_id"), hist.select("customer_id", "email"),
@@ -377,12 +443,14 @@ def shared_contact_groups(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of=None, k: int = 4) -> DataFrame:
+    """Behaviour segments of live customers from k-means."""
     job = BankingJob(spark, data_dir, as_of)
     assigned, _model = models.customer_segments(job.customer_behavior, k=k, as_of=job.as_of)
     return assigned.drop("scaled")
 
 
 def transaction_type_classifier(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Predicted types for transactions whose type is missing or not allowed."""
     train, _test, unknown = models.split_labelled(BankingJob(spark, data_dir, as_of).transaction_clean)
     model, labels = models.train_type_classifier(train)
     return models.predict_types(model, labels, unknown)

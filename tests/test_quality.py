@@ -1,4 +1,6 @@
-"""Rule actions: warn counts, drop removes, fail aborts before anything is published."""
+"""Rule actions: warn counts, drop removes, fail aborts before anything is published.
+
+All rows here are made up for the test."""
 
 import datetime as dt
 
