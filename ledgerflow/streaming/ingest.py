@@ -75,3 +75,20 @@ def read_new_fields(spark: SparkSession, layout: StreamLayout) -> DataFrame | No
         return spark.read.parquet(layout.metrics).drop("batch_id")
     except Exception:
         return None
+
+
+def with_new_fields(raw: DataFrame, fields: list[str]) -> DataFrame:
+    """Raw rows widened by fields that appeared after the declared schema: each becomes a
+    nullable string column taken from ``_rescued_data`` (NULL in rows that lack it)."""
+    out = raw
+    for name in fields:
+        if name not in out.columns:
+            out = out.withColumn(name, F.get_json_object(F.col("_rescued_data"), f"$['{name}']"))
+    return out
+
+
+def read_evolved(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The raw table with every field recorded as new so far surfaced as a column."""
+    seen = read_new_fields(spark, layout)
+    names = sorted(r["field"] for r in seen.select("field").distinct().collect()) if seen is not None else []
+    return with_new_fields(read_raw(spark, layout), names)
