@@ -171,11 +171,14 @@ def incremental_refresh(spark: SparkSession, sources: dict[str, str], out_dir: s
     live = silver.active_customers(tables["customer_history"])
     write_table(live, _path(out_dir, "active_customers"))
     live = spark.read.parquet(_path(out_dir, "active_customers"))
-    acc, txn = tables["account_current"], tables["transaction_silver"]
+    acc = tables["account_current"]
     write_table(gold.customer_summary(live, acc, as_of), _path(out_dir, "customer_summary"))
     summary = spark.read.parquet(_path(out_dir, "customer_summary"))
-    write_table(gold.daily_transaction_summary(txn, acc, live, as_of), _path(out_dir, "daily_transaction_summary"))
-    write_table(gold.customer_behavior(summary, txn, acc, live, as_of), _path(out_dir, "customer_behavior"))
+    # Gold reads the merged per-batch partial aggregates, not every stored transaction.
+    partials = gold.merge_partials(spark.read.parquet(lay["transaction"].partials).drop("batch_id"))
+    write_table(gold.daily_from_partials(partials, acc, live, as_of), _path(out_dir, "daily_transaction_summary"))
+    stats = gold.stats_from_partials(partials, acc, live)
+    write_table(gold.behavior_from_stats(summary, stats, as_of), _path(out_dir, "customer_behavior"))
     return table_counts(spark, {n: t for n, t in incremental_tables(spark, out_dir).items()})
 
 

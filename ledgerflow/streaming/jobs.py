@@ -25,7 +25,7 @@ from ledgerflow.functions.timeutil import DEFAULT_AS_OF
 from pyspark.errors import AnalysisException
 
 from ledgerflow.operators.quality import enforce, violation_counts
-from ledgerflow.plans import bronze, silver
+from ledgerflow.plans import bronze, gold, silver
 from ledgerflow.sources.feeds import stream_feed
 
 BUCKETS = 16  # key buckets of the change log and target; each batch rewrites the buckets it touches
@@ -49,6 +49,10 @@ class StreamLayout:
     def metrics(self) -> str:
         return f"{self.root}/metrics"
 
+    @property
+    def partials(self) -> str:
+        return f"{self.root}/partials"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -141,7 +145,9 @@ def transaction_silver_batch(spark: SparkSession, layout: StreamLayout, as_of: d
                         layout, batch_id)
         clean = bronze.clean_transactions(batch)
         _write_batch(clean, layout.log, batch_id)
-        _write_batch(silver.transaction_silver(clean, as_of), layout.table, batch_id)
+        inserted = silver.transaction_silver(clean, as_of)
+        _write_batch(inserted, layout.table, batch_id)
+        _write_batch(gold.transaction_partials(inserted), layout.partials, batch_id)
         batch.unpersist()
     return apply
 
