@@ -238,3 +238,18 @@ def balance_flow_reconciliation(account_history: DataFrame, transactions: DataFr
     return joined.select("account_id", "month", "opening_balance", "closing_balance",
                          change.alias("balance_change"), net.alias("net_flow"),
                          (change - net).cast("decimal(25,2)").alias("difference"))
+
+
+def customer_history_gaps(history: DataFrame) -> DataFrame:
+    """Customers deleted and later re-inserted: when the version closed, when the next one
+    opened and the gap in seconds.
+
+    The next version's start comes from :func:`cdc.min_over_later`, which orders versions
+    inside (key, UTC day) partitions, so a customer with very many versions is not one task.
+    """
+    versions = history.select("customer_id", "valid_from", "valid_to")
+    nxt = cdc.min_over_later(versions, ["customer_id"], "valid_from", "valid_from", "reopened_at")
+    gaps = nxt.filter(F.col("valid_to").isNotNull() & (F.col("reopened_at") > F.col("valid_to")))
+    seconds = ((F.unix_micros("reopened_at") - F.unix_micros("valid_to")) / F.lit(1_000_000)).cast("long")
+    return gaps.select("customer_id", F.col("valid_to").alias("closed_at"), "reopened_at",
+                       seconds.alias("gap_seconds"))

@@ -489,3 +489,10 @@ SELECT e.account_id, e.month, p.closing_balance AS opening_balance, e.closing_ba
 FROM ends e
 LEFT JOIN ends p ON p.account_id = e.account_id AND p.month = CAST(e.month - INTERVAL 1 MONTH AS DATE)
 LEFT JOIN flows f ON f.account_id = e.account_id AND f.month = e.month""")
+
+CUSTOMER_HISTORY_GAPS_SQL = over_silver("""
+SELECT customer_id, valid_to AS closed_at, next_from AS reopened_at,
+       CAST((epoch_us(next_from) - epoch_us(valid_to)) // 1000000 AS BIGINT) AS gap_seconds
+FROM (SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS next_from
+      FROM customer_history)
+WHERE valid_to IS NOT NULL AND next_from > valid_to""")

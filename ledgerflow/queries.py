@@ -460,3 +460,8 @@ def balance_flow_reconciliation(spark: SparkSession, data_dir: str, as_of=None)
     """Month-end balance changes against net transaction flows, per account and month."""
     job = BankingJob(spark, data_dir, as_of)
     return audit.balance_flow_reconciliation(job.account_history, job.transaction_silver)
+
+
+def customer_history_gaps(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Customers deleted and later re-inserted, with the length of each gap."""
+    return audit.customer_history_gaps(BankingJob(spark, data_dir, as_of).customer_history)
