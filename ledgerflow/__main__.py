@@ -13,10 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from ledgerflow import queries
 from ledgerflow.plans import refresh
+from ledgerflow.session import build_session
 
 
 def _reports() -> dict:
@@ -45,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--as-of")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"ledgerflow {args.command}").getOrCreate()
+    spark = build_session(f"ledgerflow {args.command}")
     if args.command == "batch-refresh":
         result = refresh.batch_refresh(spark, args.data, args.out, args.as_of, register=args.register)
     elif args.command == "full-refresh":

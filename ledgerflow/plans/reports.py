@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.timeutil import DEFAULT_AS_OF, as_instant, instant_lit, month_start, utc_date
-from ledgerflow.plans.gold import TIERS
+from ledgerflow.plans.gold import TIERS, transaction_partials
 from ledgerflow.plans.silver import account_owners
 
 MONEY_SUM = "decimal(25,2)"
@@ -112,10 +112,7 @@ def shared_email_customers(active: DataFrame) -> DataFrame:
 
 def daily_summary_rollup(transactions: DataFrame, accounts: DataFrame, active: DataFrame) -> DataFrame:
     """Daily measures at four levels with ROLLUP; grouping_id keeps real NULLs apart."""
-    partial = (transactions.groupBy("account_id", utc_date("transaction_date").alias("transaction_date"),
-                                    "transaction_type")
-               .agg(F.count("transaction_id").alias("n"), F.sum("amount").alias("s"),
-                    F.min("amount").alias("lo"), F.max("amount").alias("hi")))
+    partial = transaction_partials(transactions).withColumnRenamed("n_id", "n")
     owners = account_owners(accounts, active).select("account_id", "account_type")
     rolled = (partial.join(owners, "account_id", "inner")
               .rollup("transaction_date", "account_type", "transaction_type")
