@@ -11,6 +11,7 @@ the run, so a failed run publishes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -103,17 +104,32 @@ def batch_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.da
             return spark.read.parquet(_path(out_dir, name))
         return _publish(spark, df, out_dir, name, register)
 
-    publish("customer_clean", job.customer_clean)
-    ac = publish("account_clean", job.account_clean)
-    tc = publish("transaction_clean", job.transaction_clean)
-    hist = publish("customer_history", silver.history_from_versions(versions, as_of))
-    publish("active_customers", silver.active_customers(hist))
+    def level(tables: dict[str, object]) -> dict[str, DataFrame]:
+        """Write one dependency level; its tables are independent, so their Spark jobs are
+        submitted together and share the executors."""
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {n: pool.submit(lambda n=n, make=make: publish(n, make())) for n, make in tables.items()}
+            return {n: f.result() for n, f in futures.items()}
+
+    first = level({
+        "customer_clean": lambda: job.customer_clean,
+        "account_clean": lambda: job.account_clean,
+        "transaction_clean": lambda: job.transaction_clean,
+        "customer_history": lambda: silver.history_from_versions(versions, as_of),
+    })
+    hist = first["customer_history"]
     live = silver.active_customers(hist)
-    acc = publish("account_current", silver.account_current(ac, as_of))
-    txn = publish("transaction_silver", silver.transaction_silver(tc, as_of))
-    summary = publish("customer_summary", gold.customer_summary(live, acc, as_of))
-    publish("daily_transaction_summary", gold.daily_transaction_summary(txn, acc, live, as_of))
-    publish("customer_behavior", gold.customer_behavior(summary, txn, acc, live, as_of))
+    second = level({
+        "active_customers": lambda: live,
+        "account_current": lambda: silver.account_current(first["account_clean"], as_of),
+        "transaction_silver": lambda: silver.transaction_silver(first["transaction_clean"], as_of),
+    })
+    acc, txn = second["account_current"], second["transaction_silver"]
+    third = level({
+        "customer_summary": lambda: gold.customer_summary(live, acc, as_of),
+        "daily_transaction_summary": lambda: gold.daily_transaction_summary(txn, acc, live, as_of),
+    })
+    level({"customer_behavior": lambda: gold.customer_behavior(third["customer_summary"], txn, acc, live, as_of)})
     return table_counts(spark, {n: _path(out_dir, n) for n in PUBLISHED if n not in skip})
 
 
