@@ -177,22 +177,32 @@ def incremental_refresh(spark: SparkSession, sources: dict[str, str], out_dir: s
     """
     as_of = as_instant(as_of, DEFAULT_AS_OF)
     lay = stream_layouts(spark, out_dir)
-    streams.run_customer_history(spark, sources["customer_feed"], lay["customer"].root, as_of,
-                                 max_files_per_trigger=max_files_per_trigger)
-    streams.run_account_current(spark, sources["account_feed"], lay["account"].root, as_of,
-                                max_files_per_trigger=max_files_per_trigger)
-    streams.run_transaction_silver(spark, sources["transaction_feed"], lay["transaction"].root, as_of,
-                                   max_files_per_trigger=max_files_per_trigger)
+    # The three feed streams are independent queries with their own checkpoints; run
+    # them side by side and wait for all (a failure in any one is raised here).
+    runs = [
+        (streams.run_customer_history, sources["customer_feed"], lay["customer"].root),
+        (streams.run_account_current, sources["account_feed"], lay["account"].root),
+        (streams.run_transaction_silver, sources["transaction_feed"], lay["transaction"].root),
+    ]
+    with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+        futures = [pool.submit(run, spark, src, root, as_of, max_files_per_trigger=max_files_per_trigger)
+                   for run, src, root in runs]
+        for f in futures:
+            f.result()
     tables = incremental_tables(spark, out_dir)
     live = silver.active_customers(tables["customer_history"])
     write_table(live, _path(out_dir, "active_customers"))
     live = spark.read.parquet(_path(out_dir, "active_customers"))
     acc = tables["account_current"]
-    write_table(gold.customer_summary(live, acc, as_of), _path(out_dir, "customer_summary"))
-    summary = spark.read.parquet(_path(out_dir, "customer_summary"))
     # Gold reads the merged per-batch partial aggregates, not every stored transaction.
     partials = gold.merge_partials(spark.read.parquet(lay["transaction"].partials).drop("batch_id"))
-    write_table(gold.daily_from_partials(partials, acc, live, as_of), _path(out_dir, "daily_transaction_summary"))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [pool.submit(write_table, gold.customer_summary(live, acc, as_of), _path(out_dir, "customer_summary")),
+                pool.submit(write_table, gold.daily_from_partials(partials, acc, live, as_of),
+                            _path(out_dir, "daily_transaction_summary"))]
+        for j in jobs:
+            j.result()
+    summary = spark.read.parquet(_path(out_dir, "customer_summary"))
     stats = gold.stats_from_partials(partials, acc, live)
     write_table(gold.behavior_from_stats(summary, stats, as_of), _path(out_dir, "customer_behavior"))
     return table_counts(spark, {n: t for n, t in incremental_tables(spark, out_dir).items()})
