@@ -161,8 +161,9 @@ def cdc_flow(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetim
         "account_current": job.account_current,
         "transaction_silver": job.transaction_silver,
     }
-    for name, df in targets.items():
-        write_table(df, _path(out_dir, name))
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:  # one writer per target
+        for f in [pool.submit(write_table, df, _path(out_dir, name)) for name, df in targets.items()]:
+            f.result()
     return table_counts(spark, {n: _path(out_dir, n) for n in targets}).withColumnRenamed("table_name", "target")
 
 

@@ -8,6 +8,7 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -412,9 +413,11 @@ def expectation_metrics_stream(spark: SparkSession, data_dir: str, as_of=None) -
     """Bronze rule metrics recorded per micro-batch, summed over batches."""
     root = run_dir(spark, "expectation-metrics-stream")
     src = _feed_streams(data_dir)
-    lays = [streams.run_customer_history(spark, src["customer_feed"], f"{root}/customer", as_instant(as_of)),
-            streams.run_account_current(spark, src["account_feed"], f"{root}/account", as_instant(as_of)),
-            streams.run_transaction_silver(spark, src["transaction_feed"], f"{root}/transaction", as_instant(as_of))]
+    runs = [(streams.run_customer_history, src["customer_feed"], f"{root}/customer"),
+            (streams.run_account_current, src["account_feed"], f"{root}/account"),
+            (streams.run_transaction_silver, src["transaction_feed"], f"{root}/transaction")]
+    with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+        lays = [f.result() for f in [pool.submit(run, spark, path, out, as_instant(as_of)) for run, path, out in runs]]
     return streams.read_metrics(spark, *lays)
 
 
