@@ -47,11 +47,14 @@ def test_rescue_cases(spark):
             (2, "accounts", "f1", None, 2, "not json at all"),
             (3, "accounts", "f1", None, 3, '{"account_id": 2, "balance": "10.005", "op_ts": "2024-01-01 10:00:00"}'),
             (4, "accounts", "f1", None, 4, '{"account_id": 3, "balance": "12,50"} trailing'),
-            (5, "accounts", "f1", None, 5, "   ")]
+            (5, "accounts", "f1", None, 5, "   "),
+            (6, "accounts", "f1", None, 6, '{"account_id": 4, "branch": null, "extra": {"a": 1}, "balance": 1e2}')]
     df = spark.createDataFrame(rows, "line_id long, feed string, file_name string, file_time timestamp, "
                                      "line_no int, line string")
     got = {r.line_id: r for r in landing.parse_lines(df, "accounts").collect()}
-    assert sorted(got) == [1, 2, 3, 4]
+    assert sorted(got) == [1, 2, 3, 4, 6]
+    assert json.loads(got[6]._rescued_data) == {"branch": None, "extra": '{"a":1}'}
+    assert str(got[6].balance) == "100.00"
     assert got[1].account_id == 1 and got[1].balance is None
     assert json.loads(got[1]._rescued_data) == {"balance": "abc", "branch": "N1"}
     assert got[2].account_id is None and json.loads(got[2]._rescued_data) == {"_raw": "not json at all"}
