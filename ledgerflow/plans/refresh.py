@@ -63,12 +63,24 @@ def _path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
+PARTITIONS = {"transaction_silver": ["year", "month"]}  # date filters read only matching months
+
+
+def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A published table in its declared column order (partition columns included)."""
+    df = spark.read.parquet(_path(out_dir, name))
+    return df.select(*silver.TRANSACTION_SILVER_COLUMNS) if name in PARTITIONS else df
+
+
 def _publish(spark: SparkSession, df: DataFrame, out_dir: str, name: str, register: bool) -> DataFrame:
     path = _path(out_dir, name)
-    write_table(df, path)
+    parts = PARTITIONS.get(name)
+    if parts:
+        df = df.hint("rebalance", *parts)
+    write_table(df, path, partition_by=parts)
     if register:
         register_table(spark, name, path, COMMENTS[name], QUALITY[name])
-    return spark.read.parquet(path)
+    return read_published(spark, out_dir, name)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -101,7 +113,7 @@ def batch_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.da
 
     def publish(name: str, df: DataFrame) -> DataFrame:
         if name in skip and _exists(spark, _path(out_dir, name)):
-            return spark.read.parquet(_path(out_dir, name))
+            return read_published(spark, out_dir, name)
         return _publish(spark, df, out_dir, name, register)
 
     def level(tables: dict[str, object]) -> dict[str, DataFrame]:

@@ -105,4 +105,5 @@ def test_batch_refresh_tables_equal_their_queries(spark, data_root, tmp_path):
     refresh.batch_refresh(spark, folder, out)
     job = BankingJob(spark, folder)
     for name in refresh.PUBLISHED:
-        assert_same_rows(rows_of_spark(spark.read.parquet(f"{out}/{name}")), rows_of_spark(getattr(job, name)))
+        assert_same_rows(rows_of_spark(refresh.read_published(spark, out, name)), rows_of_spark(getattr(job, name)))
+    assert os.path.isdir(f"{out}/transaction_silver/year=2025")
