@@ -7,7 +7,7 @@ then the greatest payload, so the winner never depends on partitioning.
 
 Both operators are skew-safe:
 
-* SCD1 is a single hash aggregation (``max`` of an ordered struct) with map-side
+* SCD1 is a single aggregation (``max`` of an ordered struct) with map-side
   partial aggregation, so a key holding a third of all rows is combined before the
   shuffle.
 * SCD2 orders events inside (key, UTC day) partitions instead of whole keys, and links
