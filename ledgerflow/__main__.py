@@ -4,6 +4,7 @@
     python -m ledgerflow full-refresh --data FEEDS --out TABLES
     python -m ledgerflow incremental-refresh --customers DIR --accounts DIR --transactions DIR --out TABLES
     python -m ledgerflow report NAME --data FEEDS --out PATH
+    python -m ledgerflow ingest --landing DIR --feed accounts --out RAW
 
 The Spark session comes from the environment (spark-submit or a local default).
 """
@@ -15,7 +16,9 @@ import inspect
 
 from ledgerflow import queries
 from ledgerflow.plans import refresh
+from ledgerflow.functions.timeutil import as_instant
 from ledgerflow.session import build_session
+from ledgerflow.streaming import ingest
 
 
 def _reports() -> dict:
@@ -37,6 +40,11 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument(f"--{feed}", required=True, help=f"folder the {feed} change stream lands in")
     p.add_argument("--out", required=True)
     p.add_argument("--as-of")
+    p = sub.add_parser("ingest")
+    p.add_argument("--landing", required=True, help="folder the feed's JSON change files land in")
+    p.add_argument("--feed", required=True, choices=["customers", "accounts", "transactions"])
+    p.add_argument("--out", required=True)
+    p.add_argument("--as-of")
     p = sub.add_parser("report")
     p.add_argument("name", choices=sorted(_reports()))
     p.add_argument("--data", required=True)
@@ -52,6 +60,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "incremental-refresh":
         result = refresh.incremental_refresh(spark, {"customer_feed": args.customers, "account_feed": args.accounts,
                                                      "transaction_feed": args.transactions}, args.out, args.as_of)
+    elif args.command == "ingest":
+        layout = ingest.run_file_ingest(spark, args.landing, args.feed, args.out, as_instant(args.as_of))
+        ingest.read_raw(spark, layout).groupBy("_file_name").count().show(truncate=False)
+        return
     else:
         _reports()[args.name](spark, args.data, args.as_of).write.mode("overwrite").parquet(args.out)
         return

@@ -92,3 +92,18 @@ def read_evolved(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     seen = read_new_fields(spark, layout)
     names = sorted(r["field"] for r in seen.select("field").distinct().collect()) if seen is not None else []
     return with_new_fields(read_raw(spark, layout), names)
+
+
+def run_file_ingest(spark: SparkSession, folder: str, feed: str, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                    max_files_per_trigger: int | None = None) -> StreamLayout:
+    """One triggered run over a folder of landed JSON files of one feed: every new file is
+    read once, line by line, and appended to the feed's raw table with its file path."""
+    layout = StreamLayout(root)
+    lines = landing.stream_landed_files(spark, folder, max_files_per_trigger).withColumn("feed", F.lit(feed))
+    q = (lines.writeStream.foreachBatch(ingest_batch(spark, feed, layout, as_of))
+         .option("checkpointLocation", layout.checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    seen = read_new_fields(spark, layout)
+    store_schema(spark, feed, f"{root}/schema", [r["field"] for r in seen.select("field").distinct().collect()]
+                 if seen is not None else [])
+    return layout

@@ -51,3 +51,23 @@ def test_failing_rule_in_a_stream_publishes_nothing_from_that_batch(spark, tmp_p
     after = sorted(map(tuple, S.read_table_rows(spark, f"{root}/table").drop("cdc_timestamp").collect()))
     assert after == before
     assert S.read_table_rows(spark, f"{root}/table").filter(F.col("customer_id") == 50).count() == 0
+
+
+def test_file_ingest_reads_each_landed_file_once(spark, tmp_path):
+    landed, root = tmp_path / "landing", str(tmp_path / "raw")
+    landed.mkdir()
+    (landed / "batch-1.json").write_text(
+        '{"transaction_id": 1, "amount": 12.5, "transaction_date": "2024-01-01T10:00:00Z", "op_type": "I"}\n'
+        '{"transaction_id": 2, "amount": "12,50", "currency": "EUR"}\n'
+        "#checksum 0\n\n")
+    ingest.run_file_ingest(spark, str(landed), "transactions", root)
+    ingest.run_file_ingest(spark, str(landed), "transactions", root)  # restart, nothing new
+    lay = S.StreamLayout(root)
+    rows = {r.transaction_id: r for r in ingest.read_raw(spark, lay).collect()}
+    assert sorted(rows, key=lambda k: (k is None, k)) == [1, 2, None]
+    assert str(rows[1].amount) == "12.50" and rows[1]._file_name.endswith("batch-1.json")
+    assert json.loads(rows[2]._rescued_data) == {"amount": "12,50", "currency": "EUR"}
+    assert json.loads(rows[None]._rescued_data) == {"_raw": "#checksum 0"}
+    (landed / "batch-2.json").write_text('{"transaction_id": 3, "amount": 1, "op_type": "I"}\n')
+    ingest.run_file_ingest(spark, str(landed), "transactions", root)
+    assert ingest.read_raw(spark, lay).count() == 4
