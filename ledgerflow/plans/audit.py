@@ -253,3 +253,19 @@ def customer_history_gaps(history: DataFrame) -> DataFrame:
     seconds = ((F.unix_micros("reopened_at") - F.unix_micros("valid_to")) / F.lit(1_000_000)).cast("long")
     return gaps.select("customer_id", F.col("valid_to").alias("closed_at"), "reopened_at",
                        seconds.alias("gap_seconds"))
+
+
+def stale_customer_contacts(history: DataFrame) -> DataFrame:
+    """Live customers whose email is the last email of one or more deleted customers.
+
+    Deleted customers' last emails are counted per email first, then joined to live
+    customers by email, so a widely shared address yields one count, never pairs.
+    """
+    versions = history.select("customer_id", "email", "valid_from", "is_active")
+    per_customer = versions.groupBy("customer_id").agg(
+        F.max(F.col("is_active").cast("int")).alias("live"),
+        F.max_by("email", "valid_from").alias("last_email"))
+    deleted = (per_customer.filter((F.col("live") == 0) & F.col("last_email").isNotNull())
+               .groupBy(F.col("last_email").alias("email")).agg(F.count(F.lit(1)).alias("deleted_customers")))
+    live = versions.filter(F.col("is_active") & F.col("email").isNotNull()).select("customer_id", "email")
+    return live.join(deleted, "email", "inner").select("customer_id", "email", "deleted_customers")
