@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .chat_format import rotate_perspectives
 from .cluster import prepare
+from .decontaminate import benchmark_leaks
+from .line_dedup import remove_repeated_lines
+from .near_dedup import near_duplicates
 from .packing import pack_documents
+from .quality import score_quality
+from .substring_dedup import remove_repeated_strings
 from .token_output import token_matrices
+from .toxicity import score_toxicity
 from .vector_search import top_k
 
 
@@ -34,3 +40,33 @@ def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches, by inner product, of every fiftieth vector."""
     return top_k(_table(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learnt from labels.toxic."""
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, learnt from labels.quality."""
+    return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with later copies of repeated line runs taken out."""
+    return remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to and whether it stays."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that stand earlier too."""
+    return remove_repeated_strings(_table(spark, folder, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it."""
+    return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
