@@ -3,6 +3,7 @@ folder to cut long plans."""
 
 from __future__ import annotations
 
+import gc
 import os
 import shutil
 import tempfile
@@ -26,3 +27,10 @@ def prepare(spark: SparkSession) -> SparkSession:
             name = os.path.join(tempfile.mkdtemp(prefix="ledgerflow-code-"), "ledgerflow-code")
             context.addPyFile(shutil.make_archive(name, "zip", os.path.dirname(PACKAGE), os.path.basename(PACKAGE)))
     return spark
+
+
+def release(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.  It does so when the objects that
+    stand for them are collected, which a driver with free memory may put off for long."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

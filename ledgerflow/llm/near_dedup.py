@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
+from .cluster import release
 from .hashing import BASE, mix, shingles, word_hashes
 
 SIDE, BAND, HUBS, BLOCK = 12, 3, 8, 512
@@ -165,12 +166,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5) -> DataF
             yield rows.filter(same)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(clusters, "doc")
+    release(docs.sparkSession)  # of the rounds that found the clusters
     members = texts.mapInArrow(
         collect, "doc long, cluster long, size long, met long, shingles binary").withColumn("label", F.col("doc")).checkpoint()
     busiest = Window.partitionBy("cluster").orderBy(F.desc("met"), "doc")
     hubs = members.select("cluster", "doc", "met").withColumn("nth", F.row_number().over(busiest)).filter(F.col("nth") <= HUBS)
     links = _links(members.join(hubs.select("doc"), "doc"), members, percent).checkpoint()
     groups = _joined(links)
+    release(docs.sparkSession)
 
     # Members outside their cluster's largest group may still be linked to others than the hubs.
     large = members.filter(F.col("size") > HUBS).select("cluster", "doc").join(groups, "doc", "left").select(
@@ -183,6 +186,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5) -> DataF
             apart.select("cluster").distinct(), "cluster")
         links = links.unionByName(_links(rest.join(apart.select("doc"), "doc"), rest, percent)).checkpoint()
         groups = _joined(links)
+        release(docs.sparkSession)
 
     named = classes.select("set_key", "doc").join(groups, "doc", "left").select(
         "set_key", F.coalesce("component", "doc").alias("component"))
