@@ -39,6 +39,17 @@ def drop_violations(df: DataFrame, rules: list[Expectation]) -> DataFrame:
     return df if cond is None else df.filter(cond)
 
 
+def keep_valid(df: DataFrame, rules: list[Expectation]) -> DataFrame:
+    """Apply the drop and fail rules in their order: the first rule a row breaks drops it or
+    aborts the job, whatever columns are read later."""
+    verdict = F.lit(True)
+    for r in reversed(rules):
+        broken = F.lit(False) if r.action == DROP else F.raise_error(F.lit(f"expectation {r.name} failed")).cast("boolean")
+        if r.action in (DROP, FAIL):
+            verdict = F.when(~r.passed(), broken).otherwise(verdict)
+    return df.filter(verdict)
+
+
 def fail_guard(df: DataFrame, rules: list[Expectation], column: str) -> DataFrame:
     """Make any read of ``column`` raise when a row breaks a fail rule.
 

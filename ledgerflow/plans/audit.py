@@ -220,13 +220,18 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 
 def balance_flow_reconciliation(account_history: DataFrame, transactions: DataFrame,
-                                first_month: str = "2024-01", last_month: str = "2025-12") -> DataFrame:
+                                first_month: str | None = None, last_month: str | None = None) -> DataFrame:
     """Per account and month: the change of the recorded month-end balance against the net
     transaction flow of the month, and their difference.
 
     The opening balance is the previous month end's (NULL when the account did not exist
     then, counted as 0).  Months are matched with equi-joins on (account_id, month).
     """
+    if not (first_month and last_month):  # the span of the data
+        seen = account_history.select(F.explode(F.array("valid_from", "valid_to")).alias("t")).unionByName(
+            transactions.select(F.col("transaction_date").alias("t"))).agg(
+            F.date_format(F.min(utc_date("t")), "yyyy-MM"), F.date_format(F.max(utc_date("t")), "yyyy-MM")).first()
+        first_month, last_month = first_month or seen[0] or "1970-01", last_month or seen[1] or "1970-01"
     ends = month_end_versions(account_history, first_month, last_month).select(
         "account_id", F.trunc("month_end", "month").alias("month"), F.col("balance").alias("closing_balance"))
     previous = ends.select("account_id", F.add_months("month", 1).alias("month"),

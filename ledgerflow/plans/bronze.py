@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import digits_only, trim_spaces
-from ledgerflow.operators.quality import DROP, FAIL, WARN, Expectation, drop_violations, fail_guard, violation_counts
+from ledgerflow.operators.quality import DROP, FAIL, WARN, Expectation, drop_violations, keep_valid, violation_counts
 
 # The bronze rules, by dataset: (name, SQL predicate, action).
 CUSTOMER_RULES = [
@@ -73,8 +73,7 @@ def normalise_transactions(feed: DataFrame) -> DataFrame:
 
 def clean_customers(feed: DataFrame) -> DataFrame:
     """Customer events that pass the op filter and the drop rule; a NULL op_ts aborts."""
-    kept = drop_violations(normalise_customers(feed), CUSTOMER_RULES)
-    return fail_guard(kept, CUSTOMER_RULES, "op_ts")
+    return keep_valid(normalise_customers(feed), sorted(CUSTOMER_RULES, key=lambda r: r.action != FAIL))
 
 
 def clean_accounts(feed: DataFrame) -> DataFrame:

@@ -494,15 +494,15 @@ CUSTOMER_HISTORY_GAPS_SQL = over_silver("""
 SELECT customer_id, valid_to AS closed_at, next_from AS reopened_at,
        CAST((epoch_us(next_from) - epoch_us(valid_to)) // 1000000 AS BIGINT) AS gap_seconds
 FROM (SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS next_from
-      FROM customer_history)
+      FROM customer_versions)
 WHERE valid_to IS NOT NULL AND next_from > valid_to""")
 
 STALE_CUSTOMER_CONTACTS_SQL = over_silver("""
 , last_state AS (
   SELECT customer_id, bool_or(is_active) AS live, arg_max(email, valid_from) AS last_email
-  FROM customer_history GROUP BY customer_id),
+  FROM customer_versions GROUP BY customer_id),
 deleted AS (SELECT last_email AS email, count(*) AS deleted_customers FROM last_state
             WHERE NOT live AND last_email IS NOT NULL GROUP BY last_email)
 SELECT h.customer_id, h.email, d.deleted_customers
-FROM customer_history h JOIN deleted d ON h.email = d.email
+FROM customer_versions h JOIN deleted d ON h.email = d.email
 WHERE h.is_active""")

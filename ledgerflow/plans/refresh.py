@@ -38,13 +38,13 @@ QUALITY = {
     "customer_behavior": "gold",
 }
 COMMENTS = {
-    "customer_clean": "Cleaned customer bronze data with quality checks",
-    "account_clean": "Cleaned account bronze data with quality checks",
-    "transaction_clean": "Cleaned transaction bronze data with quality checks",
-    "customer_history": "Customer silver table with SCD Type 2 and data quality",
-    "active_customers": "Materialized view of active customers",
-    "account_current": "Account silver table with current state",
-    "transaction_silver": "Real-time transaction silver data",
+    "customer_clean": "Customer changes with an email address, in one spelling",
+    "account_clean": "Account changes without negative balances, in one spelling",
+    "transaction_clean": "Transaction changes with an amount, in one spelling",
+    "customer_history": "Every version of every customer and when it held",
+    "active_customers": "Customers as they are now",
+    "account_current": "Accounts as they are now",
+    "transaction_silver": "Every inserted transaction, by date",
     **gold.TABLE_COMMENTS,
 }
 

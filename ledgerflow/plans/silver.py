@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.timeutil import DEFAULT_AS_OF, as_instant, instant_lit, utc_date
 from ledgerflow.operators import cdc
-from ledgerflow.operators.quality import DROP, FAIL, Expectation, drop_violations, violation_counts
+from ledgerflow.operators.quality import DROP, FAIL, Expectation, drop_violations, keep_valid, violation_counts
 
 ADULT_DAYS = 365 * 18  # the age rule counts 6,570 days, ignoring leap days
 
@@ -62,12 +62,8 @@ def customer_versions(clean_customers: DataFrame) -> DataFrame:
 
 def history_from_versions(versions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Customer history from SCD2 versions: valid_dob drops, adult_customers guards."""
-    kept = drop_violations(versions, history_rules(as_of))
-    hist = kept.withColumn("cdc_timestamp", instant_lit(as_of)).select(*HISTORY_COLUMNS)
-    adult = history_rules(as_of)[1]
-    guarded = F.when(~adult.passed(), F.raise_error(F.lit("expectation adult_customers failed"))).otherwise(
-        F.col("date_of_birth"))
-    return hist.withColumn("date_of_birth", guarded)
+    kept = keep_valid(versions, history_rules(as_of))
+    return kept.withColumn("cdc_timestamp", instant_lit(as_of)).select(*HISTORY_COLUMNS)
 
 
 def version_rule_counts(versions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -84,13 +80,9 @@ def customer_history_unchecked(clean_customers: DataFrame, as_of: dt.datetime =
 
 
 def customer_history(clean_customers: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Customer history; reading date_of_birth of a version that breaks adult_customers
-    aborts the job, so a write of this table fails and publishes nothing."""
-    hist = customer_history_unchecked(clean_customers, as_of)
-    adult = history_rules(as_of)[1]
-    guarded = F.when(~adult.passed(), F.raise_error(F.lit("expectation adult_customers failed"))).otherwise(
-        F.col("date_of_birth"))
-    return hist.withColumn("date_of_birth", guarded)
+    """Customer history; a version that breaks adult_customers aborts any job that reads it,
+    so nothing built on it is published."""
+    return history_from_versions(customer_versions(clean_customers), as_of)
 
 
 def history_rule_counts(clean_customers: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -467,9 +467,9 @@ def balance_flow_reconciliation(spark: SparkSession, data_dir: str, as_of=None)
 
 def customer_history_gaps(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Customers deleted and later re-inserted, with the length of each gap."""
-    return audit.customer_history_gaps(BankingJob(spark, data_dir, as_of).customer_history)
+    return audit.customer_history_gaps(silver.customer_versions(BankingJob(spark, data_dir, as_of).customer_clean))
 
 
 def stale_customer_contacts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Live customers whose email was last used by customers that are now deleted."""
-    return audit.stale_customer_contacts(BankingJob(spark, data_dir, as_of).customer_history)
+    return audit.stale_customer_contacts(silver.customer_versions(BankingJob(spark, data_dir, as_of).customer_clean))

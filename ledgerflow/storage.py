@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+REGISTERED = "ledgerflow.registered"  # marks catalog entries that may be replaced
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set to a new temporary folder if unset."""
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerflow-"))
         base = sc.getCheckpointDir()
     return base
@@ -39,11 +44,15 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str = "",
 
     The table is external: dropping the entry never removes its files.
     """
-    props = dict(properties or {})
+    props = dict(properties or {}) | {REGISTERED: "true"}
     if quality:
         props["quality"] = quality
     prop_sql = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        known = {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        if REGISTERED not in known:
+            raise ValueError(f"table {name} exists and was not registered by this library")
+        spark.sql(f"DROP TABLE {name}")
     ddl = f"CREATE TABLE {name} USING parquet LOCATION '{path}'"
     if comment:
         ddl += " COMMENT '" + comment.replace("'", "\\'") + "'"
@@ -57,7 +66,8 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str = "",
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
                 max_records_per_file: int | None = None) -> None:
     """Write ``df`` as Parquet; a failed job commits no files."""
-    w = df.write.mode(mode)
+    # An overwrite replaces the whole table, partitions that df lacks included.
+    w = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if max_records_per_file:
