@@ -1,6 +1,6 @@
 """From raw documents to training sequences, in five stages.
 
-Every stage takes (spark, docs, folder) and works on all that the one before kept.  The first
+Every stage takes (spark, docs, data_dir) and works on all that the one before kept.  The first
 four return the columns of the documents table; the last says where each token lies.
 """
 
@@ -18,19 +18,19 @@ from ledgerflow.llm.quality import keep_good
 from ledgerflow.storage import run_dir
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return keep_good(docs, prepare(spark).read.parquet(f"{folder}/labels.parquet"))
+    return keep_good(docs, prepare(spark).read.parquet(f"{data_dir}/labels.parquet"))
 
 
-def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without later copies of repeated lines; those of which nothing is left go."""
     prepare(spark)
     cut = remove_repeated_lines(docs).filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
-def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies; rows that repeat id and text count once."""
     prepare(spark)
     copies = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
@@ -38,12 +38,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
         ["doc_id", "_text"]).select(docs.columns)
 
 
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without_leaks(docs, prepare(spark).read.parquet(f"{folder}/benchmark.parquet"))
+    return without_leaks(docs, prepare(spark).read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where every token of the remaining documents lies in training sequences."""
     prepare(spark)
     return pack_documents(docs)
@@ -58,11 +58,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the folder's documents.  Each stage's result is stored in the shared
     folder, so a lost executor costs no more than the stage at hand."""
-    docs, target = prepare(spark).read.parquet(f"{folder}/documents.parquet"), run_dir(spark, "corpus")
+    docs, target = prepare(spark).read.parquet(f"{data_dir}/documents.parquet"), run_dir(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{target}/{k}")
+        stage(spark, docs, data_dir).write.parquet(f"{target}/{k}")
         docs = spark.read.parquet(f"{target}/{k}")
     return docs

@@ -18,55 +18,55 @@ from .toxicity import score_toxicity
 from .vector_search import top_k
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return prepare(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return prepare(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token of every document lies in training sequences of 4096 tokens."""
-    return pack_documents(_table(spark, folder, "documents"))
+    return pack_documents(_table(spark, data_dir, "documents"))
 
 
-def packed_matrices(spark: SparkSession, folder: str) -> DataFrame:
+def packed_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as rows of token ids, 4096 wide, with segment lengths and position resets."""
-    return token_matrices(_table(spark, folder, "documents"))
+    return token_matrices(_table(spark, data_dir, "documents"))
 
 
-def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered from each speaker's point of view, turn by turn."""
-    return rotate_perspectives(_table(spark, folder, "conversations"))
+    return rotate_perspectives(_table(spark, data_dir, "conversations"))
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches, by inner product, of every fiftieth vector."""
-    return top_k(_table(spark, folder, "embeddings"))
+    return top_k(_table(spark, data_dir, "embeddings"))
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, learnt from labels.toxic."""
-    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good every document is, learnt from labels.quality."""
-    return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
 
 
-def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with later copies of repeated line runs taken out."""
-    return remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+    return remove_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
 
 
-def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to and whether it stays."""
-    return near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates(_table(spark, data_dir, "documents"))
 
 
-def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that stand earlier too."""
-    return remove_repeated_strings(_table(spark, folder, "documents"))
+    return remove_repeated_strings(_table(spark, data_dir, "documents"))
 
 
-def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it."""
-    return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
