@@ -81,15 +81,20 @@ def _clusters(classes: DataFrame) -> DataFrame:
         "doc", F.xxhash64("x", "y").alias("key"))
     meetings = tables.groupBy("key").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     met = tables.join(meetings, "key").groupBy("doc").agg(F.collect_set("hub").alias("hubs"), F.sum("n").alias("met")).checkpoint()
-    groups = connected_components(met.select("doc"), met.select("doc", F.explode("hubs").alias("hub")), "doc", "hub")
+    # A document's hubs belong together: tying each to the least of them needs far fewer links
+    # than tying the document to all, as the documents of a large group have the same hubs.
+    least = F.array_min("hubs").alias("least")
+    ties = met.select("doc", least).unionByName(met.select(F.explode("hubs").alias("doc"), least).distinct())
+    groups = connected_components(met.select("doc"), ties, "doc", "least")
     return groups.select("doc", F.col("group_id").alias("cluster"), F.col("group_size").alias("size")).join(
         met.select("doc", "met"), "doc")
 
 
 def _links(asked: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """(doc, other): pairs of an asked document and a member of its cluster that are similar
-    enough.  One pair is enough for all members with the same label; pairs with the own label
-    are left out.  Both tables have cluster, doc, label, shingles."""
+    """(doc, other): links that join the same documents as all pairs of an asked document and a
+    member of its cluster that are similar enough.  One pair is enough for all members with the
+    same label; pairs with the own label are left out.  Both tables have cluster, doc, label,
+    shingles."""
     parts = lambda t: t.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
     sizes = parts(members).withColumnRenamed("n", "held").join(parts(asked).withColumnRenamed("n", "asks"), "cluster")
     deal = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
@@ -106,16 +111,31 @@ def _links(asked: DataFrame, members: DataFrame, percent: int) -> DataFrame:
             found: list[tuple[int, int]] = []
             for *key, asking, doc, label, own in zip(*(c.to_pylist() for c in b.columns)):
                 if key != cell:
-                    found += similar(held, percent)
+                    found += joined(similar(held, percent))
                     cell, held = key, []
                 held.append((asking, doc, label, np.frombuffer(own, np.uint64)))
             yield _pairs(found)
-        yield _pairs(list(similar(held, percent)))
+        yield _pairs(joined(similar(held, percent)))
 
     return cells.repartition("cluster", "block", "part").sortWithinPartitions("cluster", "block", "part").mapInArrow(
         compare, "doc long, other long")
 
 
+def joined(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Each document of ``pairs`` with the least one that they lead to from it."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := above.setdefault(x, x)) != x:
+            above[x] = x = above[up]
+        return x
+
+    for pair in pairs:
+        low, high = sorted(map(top, pair))
+        above[high] = low
+    return [(x, top(x)) for x in list(above)]
+
+
 def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     a, b = zip(*found) if found else ((), ())
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["doc", "other"])
@@ -199,5 +219,4 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5) -> DataF
 
 def _joined(links: DataFrame) -> DataFrame:
     """(doc, component) of all linked documents."""
-    both = links.unionByName(links.select(F.col("other").alias("doc"), F.col("other")))
-    return connected_components(both.select("doc"), both, "doc", "other").select("doc", F.col("group_id").alias("component"))
+    return connected_components(links.select("doc"), links, "doc", "other").select("doc", F.col("group_id").alias("component"))
