@@ -92,7 +92,9 @@ def compact(spark: SparkSession, source: str, target: str, max_rows_per_file: in
     parts = list(partition_by or [])
     df = spark.read.parquet(source)
     cols = df.columns
-    d = df.withColumn("_task", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    shared_dir(spark)
+    # Stored once: a second scan could split the files differently and number rows anew.
+    d = df.withColumn("_task", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     counts = d.groupBy(*parts, "_task").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*parts).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

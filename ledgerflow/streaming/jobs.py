@@ -104,21 +104,31 @@ def _touched(clean: DataFrame) -> list[int]:
     return [r["bucket"] for r in clean.select("bucket").distinct().collect()]
 
 
+def _with_earlier(spark: SparkSession, clean: DataFrame, layout: StreamLayout, batch_id: int,
+                  touched: list[int]) -> DataFrame:
+    """A batch's changes and all that earlier batches logged in the buckets it touches."""
+    try:
+        log = spark.read.parquet(layout.log)
+    except AnalysisException:  # no batch logged yet
+        return clean.drop("bucket")
+    earlier = log.filter(F.col("bucket").isin(touched) & (F.col("batch_id") != batch_id))
+    return clean.drop("bucket").unionByName(earlier.drop("batch_id", "bucket"))
+
+
 def customer_history_batch(spark: SparkSession, layout: StreamLayout, as_of: dt.datetime, buckets: int):
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         _record_metrics(batch, bronze.normalise_customers, bronze.CUSTOMER_RULES, "customer_clean", layout, batch_id)
         clean = bronze.clean_customers(batch).withColumn("bucket", _bucket("customer_id", buckets))
-        _write_batch(clean, layout.log, batch_id, ["bucket"])
         touched = _touched(clean)
-        batch.unpersist()
-        if not touched:
-            return
-        changes = spark.read.parquet(layout.log).filter(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
-        # The history's adult_customers guard aborts this write, so a failing batch
-        # publishes nothing and the stream stops before committing the batch.
+        changes = _with_earlier(spark, clean, layout, batch_id, touched)
+        # The history's adult_customers guard aborts this write, so a failing batch reaches
+        # neither the table nor the log, and the stream stops before committing the batch.
         hist = silver.customer_history(changes, as_of)
-        _rewrite_buckets(spark, hist.withColumn("bucket", _bucket("customer_id", buckets)), touched, layout)
+        if touched:
+            _rewrite_buckets(spark, hist.withColumn("bucket", _bucket("customer_id", buckets)), touched, layout)
+        _write_batch(clean, layout.log, batch_id, ["bucket"])
+        batch.unpersist()
     return apply
 
 
@@ -127,14 +137,13 @@ def account_current_batch(spark: SparkSession, layout: StreamLayout, as_of: dt.d
         batch.persist()
         _record_metrics(batch, bronze.normalise_accounts, bronze.ACCOUNT_RULES, "account_clean", layout, batch_id)
         clean = bronze.clean_accounts(batch).withColumn("bucket", _bucket("account_id", buckets))
-        _write_batch(clean, layout.log, batch_id, ["bucket"])
         touched = _touched(clean)
-        batch.unpersist()
-        if not touched:
-            return
-        changes = spark.read.parquet(layout.log).filter(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
+        changes = _with_earlier(spark, clean, layout, batch_id, touched)
         current = silver.account_current(changes, as_of).withColumn("bucket", _bucket("account_id", buckets))
-        _rewrite_buckets(spark, current, touched, layout)
+        if touched:
+            _rewrite_buckets(spark, current, touched, layout)
+        _write_batch(clean, layout.log, batch_id, ["bucket"])
+        batch.unpersist()
     return apply
 
 

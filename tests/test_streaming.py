@@ -1,5 +1,6 @@
 """Incremental runs, cut into any micro-batches and restarted, equal the batch results."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -66,6 +67,24 @@ def test_retried_batch_adds_no_duplicates(spark, split_feeds, batch, tmp_path):
     assert_same_rows(rows_of_spark(spark.read.parquet(lay.table).drop("batch_id")), rows_of_spark(want))
 
 
+def test_failed_batch_reaches_neither_log_nor_table(spark, tmp_path):
+    from ledgerflow import schemas
+    from tests.fixture_rows import CLOCK
+    lay = S.StreamLayout(str(tmp_path / "c"))
+    apply = S.customer_history_batch(spark, lay, CLOCK, 4)
+
+    def customer(key, born):  # made up for the test
+        at = CLOCK - dt.timedelta(days=1)
+        return spark.createDataFrame([(key, "Y", "Z", "y@x.com", None, None, born, None, None, "I", at, at, None)],
+                                     schemas.CUSTOMER_FEED)
+
+    apply(customer(1, dt.date(1980, 1, 1)), 0)
+    with pytest.raises(Exception, match="adult_customers"):
+        apply(customer(2, dt.date(2015, 1, 1)), 1)
+    for stored in (S.read_log(spark, lay), S.read_table_rows(spark, lay.table)):
+        assert [r.customer_id for r in stored.collect()] == [1]
+
+
 def test_incremental_refresh_equals_batch_refresh(spark, split_feeds, tmp_path, data_root):
     sources = {n: f"{split_feeds}/{n}/part*" for n in FEEDS}
     inc = str(tmp_path / "inc")
