@@ -18,6 +18,15 @@ class _Dup(Exception):
     pass
 
 
+class _Number(Decimal):
+    """A JSON number with a point or exponent that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def _no_dups(pairs):
     keys = [k for k, _ in pairs]
     if len(keys) != len(set(keys)):
@@ -29,26 +38,19 @@ def parse_object(line: str):
     if not re.search(r"\}\s*$", line):
         return None
     try:
-        v = json.loads(line, parse_float=Decimal, object_pairs_hook=_no_dups)
+        v = json.loads(line, parse_float=_Number, object_pairs_hook=_no_dups)
     except (ValueError, _Dup):
         return None
     return v if isinstance(v, dict) else None
 
 
-def _num_text(v) -> str:
-    if isinstance(v, Decimal):
-        s = format(v.normalize(), "f")
-        return s if "." in s or "E" in s else s + (".0" if v != v.to_integral() else "")
-    return str(v)
-
-
 def text_of(v) -> str:
     if isinstance(v, str):
         return v
     if isinstance(v, bool):
         return "true" if v else "false"
     if isinstance(v, (int, Decimal)):
-        return _num_text(v)
+        return getattr(v, "text", str(v))
     return json.dumps(v, default=str, separators=(",", ":"))
 
 

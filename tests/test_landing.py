@@ -63,6 +63,20 @@ def test_rescue_cases(spark):
     assert json.loads(got[4]._rescued_data) == {"_raw": '{"account_id": 3, "balance": "12,50"} trailing'}
 
 
+def test_numbers_keep_their_spelling_and_objects_stand_alone(spark):
+    # Made-up landed lines for the test.
+    lines = [r'{"account_id": 5.0, "rate": 12.50, "limit" : 1e2, "note": "\"rate\": 9.90", "account_number": 7.10}',
+             '{"more": {"rate": 3.10}, "rate": 3.20, "a.b": -0.0, "c\\\\E(": 1.50, "balance": 1e20}',
+             '{"account_id": 1}{"account_id": 2}', '{"account_id": 1} junk }', '{"account_id": 6}, {"account_id": 7}']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = {r.line_id: r for r in landing.parse_lines(df, "accounts").collect()}
+    rescued = [json.loads(got[k]._rescued_data) for k in range(5)]
+    assert rescued[0] == {"account_id": "5.0", "rate": "12.50", "limit": "1e2", "note": '"rate": 9.90'}
+    assert got[0].account_number == "7.10"
+    assert rescued[1] == {"more": '{"rate":3.1}', "rate": "3.20", "a.b": "-0.0", "c\\E(": "1.5", "balance": "1e20"}
+    assert rescued[2:] == [{"_raw": line} for line in lines[2:]]
+
+
 def test_file_audit_matches_python(lines):
     got = {r.file_name: r for r in landing_audit.file_load_audit(lines).collect()}
     files = {}
