@@ -180,67 +180,59 @@ def cdc_flow(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetim
 
 
 def incremental_refresh(spark: SparkSession, sources: dict[str, str], out_dir: str,
-                        as_of: dt.datetime | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        as_of: dt.datetime | None = None, max_files_per_trigger: int | None = None,
+                        register: bool = False, buckets: int | None = None) -> DataFrame:
     """One triggered incremental run of the whole job.
 
     ``sources`` maps customer_feed, account_feed and transaction_feed to stream paths.
-    Each feed stream has its own checkpoint; silver tables are kept current by the change
-    log streams, then active customers and gold are recomputed from stored silver.
-    Returns the row counts of the ten published tables.
+    Each feed stream has its own checkpoint and keeps its state under ``out_dir/streams``;
+    ``buckets`` sets the number of key buckets when that state is new.  All ten tables are
+    then published where a batch refresh has them, with this run's clock in every row.  A
+    customer who breaks the age rule at this clock stops the run before it publishes.
+    Returns the row counts of the ten tables.
     """
     as_of = as_instant(as_of, DEFAULT_AS_OF)
     lay = stream_layouts(spark, out_dir)
+    files = {"max_files_per_trigger": max_files_per_trigger}
     # The three feed streams are independent queries with their own checkpoints; run
     # them side by side and wait for all (a failure in any one is raised here).
     runs = [
-        (streams.run_customer_history, sources["customer_feed"], lay["customer"].root),
-        (streams.run_account_current, sources["account_feed"], lay["account"].root),
-        (streams.run_transaction_silver, sources["transaction_feed"], lay["transaction"].root),
+        (streams.run_customer_history, sources["customer_feed"], lay["customer"].root, files | {"buckets": buckets}),
+        (streams.run_account_current, sources["account_feed"], lay["account"].root, files | {"buckets": buckets}),
+        (streams.run_transaction_silver, sources["transaction_feed"], lay["transaction"].root, files),
     ]
     with ThreadPoolExecutor(max_workers=len(runs)) as pool:
-        futures = [pool.submit(run, spark, src, root, as_of, max_files_per_trigger=max_files_per_trigger)
-                   for run, src, root in runs]
-        for f in futures:
+        for f in [pool.submit(run, spark, src, root, as_of, **options) for run, src, root, options in runs]:
             f.result()
-    tables = incremental_tables(spark, out_dir)
-    live = silver.active_customers(tables["customer_history"])
-    write_table(live, _path(out_dir, "active_customers"))
-    live = spark.read.parquet(_path(out_dir, "active_customers"))
-    acc = tables["account_current"]
+    versions = streams.read_table_rows(spark, lay["customer"].table)
+    enforce(silver.version_rule_counts(versions, as_of).collect())
+
+    def level(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {n: pool.submit(_publish, spark, df, out_dir, n, register) for n, df in tables.items()}
+            return {n: f.result() for n, f in futures.items()}
+
+    silver_tables = level({
+        "customer_clean": streams.read_log(spark, lay["customer"]),
+        "account_clean": streams.read_log(spark, lay["account"]),
+        "transaction_clean": streams.read_log(spark, lay["transaction"]),
+        "customer_history": silver.history_from_versions(versions, as_of),
+        "account_current": streams.read_accounts(spark, lay["account"], as_of),
+        "transaction_silver": streams.read_transactions(spark, lay["transaction"], as_of),
+    })
+    live, acc = silver.active_customers(silver_tables["customer_history"]), silver_tables["account_current"]
     # Gold reads the merged per-batch partial aggregates, not every stored transaction.
     partials = gold.merge_partials(spark.read.parquet(lay["transaction"].partials).drop("batch_id"))
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        jobs = [pool.submit(write_table, gold.customer_summary(live, acc, as_of), _path(out_dir, "customer_summary")),
-                pool.submit(write_table, gold.daily_from_partials(partials, acc, live, as_of),
-                            _path(out_dir, "daily_transaction_summary"))]
-        for j in jobs:
-            j.result()
-    summary = spark.read.parquet(_path(out_dir, "customer_summary"))
-    stats = gold.stats_from_partials(partials, acc, live)
-    write_table(gold.behavior_from_stats(summary, stats, as_of), _path(out_dir, "customer_behavior"))
-    return table_counts(spark, {n: t for n, t in incremental_tables(spark, out_dir).items()})
+    summary = level({
+        "active_customers": live,
+        "customer_summary": gold.customer_summary(live, acc, as_of),
+        "daily_transaction_summary": gold.daily_from_partials(partials, acc, live, as_of),
+    })["customer_summary"]
+    level({"customer_behavior": gold.behavior_from_stats(summary, gold.stats_from_partials(partials, acc, live), as_of)})
+    return table_counts(spark, {n: _path(out_dir, n) for n in PUBLISHED})
 
 
 def stream_layouts(spark: SparkSession, out_dir: str) -> dict[str, streams.StreamLayout]:
     gen = _generation(spark, out_dir)
     base = f"{out_dir.rstrip('/')}/streams/generation={gen}"
     return {k: streams.StreamLayout(f"{base}/{k}") for k in ("customer", "account", "transaction")}
-
-
-def incremental_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The ten tables as maintained by :func:`incremental_refresh`."""
-    lay = stream_layouts(spark, out_dir)
-    out = {
-        "customer_clean": streams.read_log(spark, lay["customer"]),
-        "account_clean": streams.read_log(spark, lay["account"]),
-        "transaction_clean": streams.read_log(spark, lay["transaction"]),
-        "customer_history": streams.read_table_rows(spark, lay["customer"].table),
-        "account_current": streams.read_table_rows(spark, lay["account"].table),
-        "transaction_silver": spark.read.parquet(lay["transaction"].table).drop("batch_id"),
-    }
-    for name in ("active_customers", "customer_summary", "daily_transaction_summary", "customer_behavior"):
-        try:
-            out[name] = spark.read.parquet(_path(out_dir, name))
-        except AnalysisException:
-            pass
-    return out

@@ -66,6 +66,14 @@ def history_from_versions(versions: DataFrame, as_of: dt.datetime = DEFAULT_AS_O
     return kept.withColumn("cdc_timestamp", instant_lit(as_of)).select(*HISTORY_COLUMNS)
 
 
+def guard_ages(versions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """All versions, those without a valid birth date included; reading the birth date of one
+    that breaks adult_customers aborts the job."""
+    dob, adult = history_rules(as_of)
+    return keep_valid(versions, [Expectation(
+        adult.name, f"NOT coalesce({dob.predicate}, false) OR {adult.predicate}", FAIL)])
+
+
 def version_rule_counts(versions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """valid_dob checked on every version; adult_customers on versions surviving it."""
     dob, adult = history_rules(as_of)

@@ -385,7 +385,7 @@ def customer_history_stream(spark: SparkSession, data_dir: str, as_of=None) -> D
     """Keep the customer history current from the customer change stream."""
     lay = streams.run_customer_history(spark, stream_path(data_dir, "customer_feed"),
                                        run_dir(spark, "customer-history-stream"), as_instant(as_of))
-    return streams.read_table_rows(spark, lay.table)
+    return streams.read_history(spark, lay, as_instant(as_of))
 
 
 def account_current_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -406,7 +406,7 @@ def daily_summary_stream(spark: SparkSession, data_dir: str, as_of=None) -> Data
     """The daily summary kept current while the three streams arrive."""
     out = run_dir(spark, "daily-summary-stream")
     refresh.incremental_refresh(spark, _feed_streams(data_dir), out, as_of).collect()
-    return refresh.incremental_tables(spark, out)["daily_transaction_summary"]
+    return refresh.read_published(spark, out, "daily_transaction_summary")
 
 
 def expectation_metrics_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -11,6 +11,10 @@ buckets of the target from the log with the batch operators.  Deletes stay in th
 so a late insert cannot revive a deleted key, and a late change lands in the right
 version.  Buckets a batch empties are written as a marker row so a dynamic partition
 overwrite still replaces them; readers drop markers.
+
+Stored rows do not depend on the run clock: the history table holds versions before the
+birth-date rules, and :func:`read_history`, :func:`read_accounts` and
+:func:`read_transactions` apply the rules and the clock of the run that reads them.
 """
 
 from __future__ import annotations
@@ -21,14 +25,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.timeutil import DEFAULT_AS_OF
+from ledgerflow.functions.timeutil import DEFAULT_AS_OF, instant_lit
 from pyspark.errors import AnalysisException
 
 from ledgerflow.operators.quality import enforce, violation_counts
 from ledgerflow.plans import bronze, gold, silver
 from ledgerflow.sources.feeds import stream_feed
 
-BUCKETS = 16  # key buckets of the change log and target; each batch rewrites the buckets it touches
+BUCKETS = 16  # key buckets of a new change log and target; each batch rewrites the buckets it touches
 PRESENT = "_present"
 
 
@@ -53,6 +57,10 @@ class StreamLayout:
     def partials(self) -> str:
         return f"{self.root}/partials"
 
+    @property
+    def settings(self) -> str:
+        return f"{self.root}/settings"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -62,6 +70,19 @@ def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def stored_buckets(spark: SparkSession, layout: StreamLayout, buckets: int | None) -> int:
+    """The number of key buckets that the target was made with; a new target takes ``buckets``.
+    Rows stay in the bucket they were written to, so another number is refused."""
+    try:
+        held = spark.read.parquet(layout.settings).first()["buckets"]
+    except AnalysisException:  # a new target
+        held = buckets or BUCKETS
+        spark.createDataFrame([(held,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout.settings)
+    if buckets not in (None, held):
+        raise ValueError(f"{layout.root} has {held} key buckets, not {buckets}")
+    return held
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     if partition_by:
         # Rebalance: few files per partition value; adaptive execution splits a hot bucket.
@@ -95,6 +116,21 @@ def read_table_rows(spark: SparkSession, path: str) -> DataFrame:
     return df.filter(F.col(PRESENT)).drop(PRESENT, "bucket")
 
 
+def read_history(spark: SparkSession, layout: StreamLayout, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Customer history at run clock ``as_of``."""
+    return silver.history_from_versions(read_table_rows(spark, layout.table), as_of)
+
+
+def read_accounts(spark: SparkSession, layout: StreamLayout, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Current accounts at run clock ``as_of``."""
+    return read_table_rows(spark, layout.table).withColumn("cdc_timestamp", instant_lit(as_of))
+
+
+def read_transactions(spark: SparkSession, layout: StreamLayout, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Inserted transactions at run clock ``as_of``."""
+    return spark.read.parquet(layout.table).drop("batch_id").withColumn("cdc_timestamp", instant_lit(as_of))
+
+
 def read_log(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return spark.read.parquet(layout.log).drop("batch_id", "bucket")
 
@@ -122,9 +158,9 @@ def customer_history_batch(spark: SparkSession, layout: StreamLayout, as_of: dt.
         clean = bronze.clean_customers(batch).withColumn("bucket", _bucket("customer_id", buckets))
         touched = _touched(clean)
         changes = _with_earlier(spark, clean, layout, batch_id, touched)
-        # The history's adult_customers guard aborts this write, so a failing batch reaches
-        # neither the table nor the log, and the stream stops before committing the batch.
-        hist = silver.customer_history(changes, as_of)
+        # The adult_customers guard aborts this write, so a failing batch reaches neither the
+        # table nor the log, and the stream stops before committing the batch.
+        hist = silver.guard_ages(silver.customer_versions(changes), as_of)
         if touched:
             _rewrite_buckets(spark, hist.withColumn("bucket", _bucket("customer_id", buckets)), touched, layout)
         _write_batch(clean, layout.log, batch_id, ["bucket"])
@@ -168,20 +204,20 @@ def _run(stream: DataFrame, apply, checkpoint: str) -> None:
 
 
 def run_customer_history(spark: SparkSession, source: str, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                         buckets: int = BUCKETS, max_files_per_trigger: int | None = None) -> StreamLayout:
+                         buckets: int | None = None, max_files_per_trigger: int | None = None) -> StreamLayout:
     """Fold newly arrived customer changes into the stored history (one triggered run)."""
     layout = StreamLayout(root)
     _run(stream_feed(spark, source, "customer_feed", max_files_per_trigger),
-         customer_history_batch(spark, layout, as_of, buckets), layout.checkpoint)
+         customer_history_batch(spark, layout, as_of, stored_buckets(spark, layout, buckets)), layout.checkpoint)
     return layout
 
 
 def run_account_current(spark: SparkSession, source: str, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                        buckets: int = BUCKETS, max_files_per_trigger: int | None = None) -> StreamLayout:
+                        buckets: int | None = None, max_files_per_trigger: int | None = None) -> StreamLayout:
     """Apply newly arrived account changes to the stored current state (one triggered run)."""
     layout = StreamLayout(root)
     _run(stream_feed(spark, source, "account_feed", max_files_per_trigger),
-         account_current_batch(spark, layout, as_of, buckets), layout.checkpoint)
+         account_current_batch(spark, layout, as_of, stored_buckets(spark, layout, buckets)), layout.checkpoint)
     return layout
 
 

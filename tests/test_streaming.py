@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
@@ -38,7 +39,7 @@ def test_silver_streams_equal_batch_after_restarts(spark, split_feeds, batch, tm
         S.run_customer_history(spark, f"{split_feeds}/customer_feed/part*", f"{root}/c", max_files_per_trigger=1)
         S.run_account_current(spark, f"{split_feeds}/account_feed/part*", f"{root}/a", max_files_per_trigger=1)
         S.run_transaction_silver(spark, f"{split_feeds}/transaction_feed/part*", f"{root}/t", max_files_per_trigger=1)
-    assert_same_rows(rows_of_spark(S.read_table_rows(spark, f"{root}/c/table")), rows_of_spark(batch.customer_history))
+    assert_same_rows(rows_of_spark(S.read_history(spark, S.StreamLayout(f"{root}/c"))), rows_of_spark(batch.customer_history))
     assert_same_rows(rows_of_spark(S.read_table_rows(spark, f"{root}/a/table")), rows_of_spark(batch.account_current))
     assert_same_rows(rows_of_spark(spark.read.parquet(f"{root}/t/table").drop("batch_id")),
                      rows_of_spark(batch.transaction_silver))
@@ -53,7 +54,7 @@ def test_reversed_arrival_gives_same_history(spark, split_feeds, batch, tmp_path
     for part in (4, 3, 2, 1):
         spark.read.parquet(f"{split_feeds}/customer_feed/part{part}").write.parquet(f"{watched}/part{part}")
         S.run_customer_history(spark, f"{watched}/part*", root)
-    assert_same_rows(rows_of_spark(S.read_table_rows(spark, f"{root}/table")), rows_of_spark(batch.customer_history))
+    assert_same_rows(rows_of_spark(S.read_history(spark, S.StreamLayout(root))), rows_of_spark(batch.customer_history))
 
 
 def test_retried_batch_adds_no_duplicates(spark, split_feeds, batch, tmp_path):
@@ -86,18 +87,27 @@ def test_failed_batch_reaches_neither_log_nor_table(spark, tmp_path):
 
 
 def test_incremental_refresh_equals_batch_refresh(spark, split_feeds, tmp_path, data_root):
-    sources = {n: f"{split_feeds}/{n}/part*" for n in FEEDS}
-    inc = str(tmp_path / "inc")
-    refresh.incremental_refresh(spark, sources, inc, max_files_per_trigger=2)
-    inc_counts = {r.table_name: r.row_count for r in refresh.incremental_refresh(spark, sources, inc).collect()}
-    bat = {r.table_name: r.row_count for r in
-           refresh.batch_refresh(spark, os.path.join(data_root, "sf0.01"), str(tmp_path / "bat")).collect()}
-    assert inc_counts == bat
-    tables = refresh.incremental_tables(spark, inc)
-    for name in ("daily_transaction_summary", "customer_behavior"):
-        got = tables[name].drop("last_updated")
-        want = spark.read.parquet(str(tmp_path / "bat" / name)).drop("last_updated")
-        assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+    """Two runs with different clocks publish the tables of one batch run at the last clock."""
+    inc, bat, landed = str(tmp_path / "inc"), str(tmp_path / "bat"), str(tmp_path / "landed")
+    sources = {n: f"{landed}/{n}/part*" for n in FEEDS}
+    for parts, as_of in (((1, 2), dt.datetime(2025, 7, 1)), ((3, 4), dt.datetime(2026, 1, 1))):
+        for name in FEEDS:
+            for k in parts:
+                shutil.copytree(f"{split_feeds}/{name}/part{k}", f"{landed}/{name}/part{k}")
+        counts = refresh.incremental_refresh(spark, sources, inc, as_of.replace(tzinfo=dt.timezone.utc))
+    want = refresh.batch_refresh(spark, os.path.join(data_root, "sf0.01"), bat)
+    assert_same_rows(rows_of_spark(counts), rows_of_spark(want))
+    for name in refresh.PUBLISHED:
+        assert_same_rows(rows_of_spark(refresh.read_published(spark, inc, name)),
+                         rows_of_spark(refresh.read_published(spark, bat, name)))
+
+
+def test_bucket_count_is_kept(spark, tmp_path):
+    lay = S.StreamLayout(str(tmp_path))
+    assert S.stored_buckets(spark, lay, 4) == 4
+    assert S.stored_buckets(spark, lay, None) == 4
+    with pytest.raises(ValueError, match="4 key buckets"):
+        S.stored_buckets(spark, lay, 8)
 
 
 def test_alerts_once_per_transaction(spark, split_feeds, batch, tmp_path):
