@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def shared_links(links: DataFrame, node: str, value: str) -> DataFrame:
+    """The links to values that two or more nodes have; only these connect anything."""
+    shared = links.groupBy(value).agg(F.min(node).alias("_low"), F.max(node).alias("_high")).filter("_low < _high")
+    return links.join(shared.select(value), value, "left_semi").select(node, value)
+
+
 def connected_components(nodes: DataFrame, links: DataFrame, node: str, value: str,
                          checkpoint: bool = True) -> DataFrame:
     """``node``, ``group_id`` (least node id of its component) and ``group_size``.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.sources import landing
+from ledgerflow.storage import shared_dir
 
 FEED_NAMES = list(schemas.FEEDS)
 
@@ -113,6 +114,9 @@ def file_load_audit(lines: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(rescued, F.lit(False))).alias("rescued_lines"),
         F.bit_xor(F.xxhash64("line_no", "line")).alias("h1"),
         F.bit_xor(F.xxhash64(F.lit("fingerprint"), "line_no", "line")).alias("h2"))
+    # Stored once: the steps below read the summary four times, and parsing is the costly part.
+    shared_dir(lines.sparkSession)
+    per_file = per_file.checkpoint()
     groups = per_file.groupBy("feed", "line_count", "h1", "h2").agg(
         F.min(F.struct("file_time", "file_name")).alias("earliest"))
     candidates = (per_file.join(groups, ["feed", "line_count", "h1", "h2"])

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StandardScaler,
+from pyspark.ml.feature import (FeatureHasher, HashingTF, IndexToString, RegexTokenizer, StandardScaler,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -79,24 +79,22 @@ def transaction_features(transactions: DataFrame) -> DataFrame:
 def type_classifier() -> Pipeline:
     """Feature stages and the classifier; labels are indexed separately at training."""
     return Pipeline(stages=[
-        StringIndexer(inputCol="merchant_key", outputCol="merchant_idx", handleInvalid="keep"),
-        StringIndexer(inputCol="status_key", outputCol="status_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["merchant_idx", "status_idx"], outputCols=["merchant_vec", "status_vec"],
-                      handleInvalid="keep"),
+        # Hashed, so the model does not grow with the number of merchants.
+        FeatureHasher(inputCols=["merchant_key", "status_key"], outputCol="category_vec", numFeatures=1 << 12),
         RegexTokenizer(inputCol="words", outputCol="tokens", pattern="[^a-z]+", minTokenLength=2),
         HashingTF(inputCol="tokens", outputCol="word_vec", numFeatures=1 << 12),
-        VectorAssembler(inputCols=["sign", "log_amount", "merchant_vec", "status_vec", "word_vec"],
+        VectorAssembler(inputCols=["sign", "log_amount", "category_vec", "word_vec"],
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001, family="multinomial"),
     ])
 
 
 def split_labelled(clean_transactions: DataFrame, holdout: float = 0.2) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(train, held-out test, to_predict): valid-type rows split by a hash of the row, and
-    rows whose type is missing or outside the allowed set."""
+    """(train, held-out test, to_predict): valid-type rows split by a hash of
+    transaction_id, so that all changes of a transaction fall on one side, and rows whose type is missing or outside the allowed set."""
     rows = transaction_features(clean_transactions)
     valid = rows.filter(F.col("transaction_type").isin(*ALLOWED_TYPES))
-    bucket = F.pmod(F.xxhash64(*clean_transactions.columns), F.lit(1000))
+    bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(1000))
     train = valid.filter(bucket >= int(holdout * 1000))
     test = valid.filter(bucket < int(holdout * 1000))
     unknown = rows.filter(~F.coalesce(F.col("transaction_type").isin(*ALLOWED_TYPES), F.lit(False)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.timeutil import DEFAULT_AT, as_instant
 from ledgerflow.pipeline import BankingJob
 from ledgerflow.functions.timeutil import utc_date
-from ledgerflow.operators.graph import connected_components
+from ledgerflow.operators.graph import connected_components, shared_links
 from ledgerflow.plans import audit, landing_audit, models, refresh, reports, silver
 from ledgerflow.sources import landing
 from ledgerflow.sources.feeds import read_table, stream_path
@@ -441,8 +441,8 @@ def shared_contact_groups(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     """Groups of customers linked directly or transitively by shared emails."""
     shared_dir(spark)
     hist = BankingJob(spark, data_dir, as_of).customer_history
-    return connected_components(hist.select("customer_id"), hist.select("customer_id", "email"),
-                                "customer_id", "email")
+    emails = shared_links(hist.select("customer_id", "email"), "customer_id", "email")
+    return connected_components(hist.select("customer_id"), emails, "customer_id", "email")
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of=None, k: int = 4) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def read_raw(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 def read_new_fields(spark: SparkSession, layout: StreamLayout) -> DataFrame | None:
     try:
         return spark.read.parquet(layout.metrics).drop("batch_id")
-    except Exception:
+    except AnalysisException:  # no batch has stored any
         return None
 
 

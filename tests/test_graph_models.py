@@ -6,7 +6,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.graph import connected_components
+from ledgerflow.operators.graph import connected_components, shared_links
 from ledgerflow.pipeline import BankingJob
 from ledgerflow.plans import models
 
@@ -36,11 +36,17 @@ def _union_find(pairs, nodes):
 
 def test_components_match_union_find(spark, data_root):
     hist = BankingJob(spark, os.path.join(data_root, "sf0.01")).customer_history
-    got = {r.customer_id: (r.group_id, r.group_size) for r in
-           connected_components(hist.select("customer_id"), hist.select("customer_id", "email"),
-                                "customer_id", "email").collect()}
     pairs = [(r.customer_id, r.email) for r in hist.select("customer_id", "email").collect()]
-    assert got == _union_find(pairs, {p[0] for p in pairs})
+    for links in (hist, shared_links(hist, "customer_id", "email")):
+        groups = connected_components(hist.select("customer_id"), links, "customer_id", "email")
+        got = {r.customer_id: (r.group_id, r.group_size) for r in groups.collect()}
+        assert got == _union_find(pairs, {p[0] for p in pairs})
+
+
+def test_shared_links(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, None), (5, None)]  # made up for the test
+    got = shared_links(spark.createDataFrame(rows, "node long, value string"), "node", "value")
+    assert sorted(map(tuple, got.collect())) == [(2, "b"), (3, "b")]
 
 
 def test_long_chain_collapses(spark):
@@ -66,6 +72,7 @@ def test_segments_are_nearest_centres(spark, data_root):
 def test_classifier_beats_majority_on_held_out_rows(spark, data_root):
     clean = BankingJob(spark, os.path.join(data_root, "sf0.01")).transaction_clean
     train, test, unknown = models.split_labelled(clean)
+    assert train.join(test, "transaction_id", "left_semi").isEmpty()
     model, labels = models.train_type_classifier(train)
     acc = models.accuracy(model, labels, test)
     majority = test.groupBy("transaction_type").count().agg(F.max("count")).first()[0] / test.count()
