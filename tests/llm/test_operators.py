@@ -160,21 +160,23 @@ def test_repeated_strings_equal_brute_force(docs, texts):
         assert r.kept_sha256 == hashlib.sha256(left).hexdigest()
 
 
-def test_repeated_lines_equal_brute_force(docs, texts):
-    own = {i: t.split("\n") if t else [] for i, t in enumerate(texts)} | {1 << 40: texts[3].split("\n")}
-    gone, size, short = {k: set() for k in own}, 1, True
-    while short:
-        places, short = {}, False
+def later_lines(own, min_chars):
+    """Lines of each document that lie in a later copy of a run of any length."""
+    gone = {k: set() for k in own}
+    for size in range(1, max(map(len, own.values())) + 1):
+        seen = set()
         for key, lines in own.items():
             for i in range(len(lines) - size + 1):
-                places.setdefault(tuple(lines[i : i + size]), []).append((key, i))
-        for block, found in places.items():
-            if len(found) > 1:
-                short |= sum(len(x) + 1 for x in block) < 40
-                if sum(len(x) + 1 for x in block) >= 40:
-                    for key, i in found[1:]:
-                        gone[key].update(range(i, i + size))
-        size *= 2
+                run = tuple(lines[i : i + size])
+                if run in seen and sum(len(x) + 1 for x in run) >= min_chars:
+                    gone[key].update(range(i, i + size))
+                seen.add(run)
+    return gone
+
+
+def test_repeated_lines_equal_brute_force(docs, texts):
+    own = {i: t.split("\n") if t else [] for i, t in enumerate(texts)} | {1 << 40: texts[3].split("\n")}
+    gone = later_lines(own, 40)
     result = remove_repeated_lines(docs, min_chars=40)
     assert result.columns == ["doc_id", "text", "score", "row", "n_lines", "n_removed"]
     for r in result.collect():
@@ -183,6 +185,24 @@ def test_repeated_lines_equal_brute_force(docs, texts):
         assert (r.text or "", r.n_removed) == (kept, len(gone[key])), key
 
 
+def test_repeated_runs_of_any_number_of_lines(spark):
+    rng = random.Random(11)
+    lines = ["x" * k + "abc"[k % 3] for k in (0, 1, 2, 3, 5, 8, 13, 21, 34)]
+    seven = [f"{k} " + "y" * 46 for k in range(7)]
+    own = {k: [rng.choice(lines) if rng.random() < 0.9 else f"own {k} {n}" for n in range(rng.randint(1, 60))] for k in range(60)}
+    for k in range(60, 90):  # a copied part between lines of its own
+        source = own[rng.randrange(60)]
+        start = rng.randrange(len(source))
+        own[k] = [f"before {k}", *source[start : start + rng.randint(1, 20)], f"after {k}"]
+    own |= {k: [f"before {k}", *seven, f"after {k}"] for k in (90, 91)}
+    docs = spark.createDataFrame([(k, "\n".join(x)) for k, x in own.items()], "doc_id long, text string")
+    for min_chars in (45, 200):
+        gone = later_lines(own, min_chars)
+        got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs, min_chars).collect()}
+        assert got == {k: ("\n".join(x for i, x in enumerate(v) if i not in gone[k]), len(gone[k])) for k, v in own.items()}
+        assert gone[91] == set(range(1, 8))
+
+
 def test_search_equals_all_scores(spark):
     rng = np.random.default_rng(3)
     vectors = {i: np.round(rng.normal(size=8), 1) for i in range(300)}
