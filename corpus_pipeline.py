@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.cluster import prepare
 from ledgerflow.llm.decontaminate import without_leaks
 from ledgerflow.llm.line_dedup import remove_repeated_lines
-from ledgerflow.llm.near_dedup import near_duplicates
+from ledgerflow.llm.near_dedup import without_near_duplicates
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality import keep_good
 from ledgerflow.storage import run_dir
@@ -33,9 +33,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies; rows that repeat id and text count once."""
     prepare(spark)
-    copies = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text")).dropDuplicates(
-        ["doc_id", "_text"]).select(docs.columns)
+    return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

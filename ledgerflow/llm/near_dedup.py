@@ -26,7 +26,7 @@ from .hashing import BASE, mix, shingles, word_hashes
 
 SIDE, BAND, HUBS, BLOCK = 12, 3, 8, 512
 _SEEDS = mix(np.arange(1, 2 * SIDE * BAND + 1, dtype=np.uint64)) | np.uint64(1)
-SIGNED = "doc_id long, n_shingles long, set_key binary, a array<long>, b array<long>"
+SIGNED = "doc_id long, text_key long, n_shingles long, set_key binary, a array<long>, b array<long>"
 
 
 def band_keys(own: np.ndarray) -> np.ndarray:
@@ -62,11 +62,16 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
             both = np.concatenate(keys).view(np.int64).reshape(-1, 2, SIDE)
             edges = pa.array(np.arange(0, SIDE * len(sizes) + 1, SIDE, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
+                [b.column("doc_id"), b.column("text_key"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
                  *(pa.ListArray.from_arrays(edges, np.ascontiguousarray(both[:, k]).ravel()) for k in (0, 1))],
-                ["doc_id", "n_shingles", "set_key", "a", "b"])
+                ["doc_id", "text_key", "n_shingles", "set_key", "a", "b"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, SIGNED)
+    return _keyed(docs).mapInArrow(sign, SIGNED)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """An id may come with several texts, so a document is named by both."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
 
 
 def _clusters(classes: DataFrame) -> DataFrame:
@@ -167,14 +172,30 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5) -> DataF
     Words are parted by space and tab to carriage return, with A-Z as small letters.  Documents
     are linked if they share at least ``percent`` of their distinct runs of ``words`` words (the
     whole text if it has fewer).  component_id is the smallest doc_id that links lead to, and
-    the document of that id is kept.  Null and blank texts have no shingles and no links; rows
-    with a null doc_id have no component and are kept; repeated rows get the same answer; an
-    empty table gives no rows; other columns play no part.
+    the document of that id is kept.  Different texts with the same doc_id are documents of
+    their own, of which a component keeps one.  Null and blank texts have no shingles and no
+    links, and are kept; rows with a null doc_id have no component and are kept; repeated rows
+    get the same answer; an empty table gives no rows; other columns play no part.
     """
+    return _grouped(docs, percent, words).drop("text_key")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents that ``near_duplicates`` does not keep; rows that repeat
+    id and text count once."""
+    copies = _grouped(docs).filter(~F.col("kept")).select("doc_id", F.col("text_key").alias("_text")).distinct()
+    return docs.withColumn("_text", F.xxhash64("text")).join(copies, ["doc_id", "_text"], "left_anti").dropDuplicates(
+        ["doc_id", "_text"]).select(docs.columns)
+
+
+def _grouped(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
+    """The answers of ``near_duplicates`` with the text_key of each row."""
     signed = _signed(docs, words).checkpoint()
+    # Numbers in the order of the ids: the least number of a component has its least id.
     classes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc"), F.first("a").alias("a"), F.first("b").alias("b"))
-    clusters = _clusters(classes.select("doc", "a", "b")).join(classes.select("doc", "set_key"), "doc")
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("a").alias("a"), F.first("b").alias("b")).orderBy(
+        "first", "set_key").withColumn("doc", F.monotonically_increasing_id()).checkpoint()
+    clusters = _clusters(classes.select("doc", "a", "b")).join(classes.select("doc", "first.*", "set_key"), "doc")
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -185,7 +206,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5) -> DataF
                  pa.array([s.tobytes() for s in sets], pa.binary())], ["doc", "cluster", "size", "met", "shingles"])
             yield rows.filter(same)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(clusters, "doc")
+    texts = _keyed(docs).join(clusters, ["doc_id", "text_key"])
     release(docs.sparkSession)  # of the rounds that found the clusters
     members = texts.mapInArrow(
         collect, "doc long, cluster long, size long, met long, shingles binary").withColumn("label", F.col("doc")).checkpoint()
@@ -209,12 +230,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5) -> DataF
         release(docs.sparkSession)
 
     named = classes.select("set_key", "doc").join(groups, "doc", "left").select(
-        "set_key", F.coalesce("component", "doc").alias("component"))
+        "set_key", F.coalesce("component", "doc").alias("component")).join(
+        classes.select(F.col("doc").alias("component"), F.col("first").alias("stays")), "component")
     has_place = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    return signed.select("doc_id", "n_shingles", F.when(has_place, F.col("set_key")).alias("set_key")).join(
+    return signed.select("doc_id", "text_key", "n_shingles", F.when(has_place, F.col("set_key")).alias("set_key")).join(
         named, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        "doc_id", "text_key", "n_shingles", F.coalesce("stays.doc_id", "doc_id").alias("component_id"),
+        (F.col("stays").isNull() | (F.struct("doc_id", "text_key") == F.col("stays"))).alias("kept"))
 
 
 def _joined(links: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from ledgerflow.llm.chat_format import rotate_perspectives
 from ledgerflow.llm.decontaminate import benchmark_leaks, without_leaks
 from ledgerflow.llm.line_dedup import remove_repeated_lines
-from ledgerflow.llm.near_dedup import near_duplicates
+from ledgerflow.llm.near_dedup import near_duplicates, without_near_duplicates
 from ledgerflow.llm.packing import fill, pack_documents
 from ledgerflow.llm.quality import keep_good, score_quality
 from ledgerflow.llm.substring_dedup import remove_repeated_strings
@@ -137,6 +137,18 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), group[r.doc_id], group[r.doc_id] == r.doc_id)
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    rng = random.Random(13)
+    a, b, c = (words(rng, 60) for _ in range(3))
+    rows = [(1, a), (2, a + " more"), (2, b), (2, b), (3, c), (3, c + " more"), (4, c.replace(" ", "\n")), (5, None), (5, ""), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, r.text) for r in without_near_duplicates(docs).collect()]
+    assert len(left) == len(set(left)) == 6
+    assert {(1, a), (2, b), (5, None), (5, ""), (None, a)} < set(left) and {x[0] for x in left} == {1, 2, 3, 5, None}
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {
+        (1, 1), (2, 1), (2, 2), (3, 3), (4, 3), (5, 5), (None, None)}
+
+
 def test_suffix_arrays_equal_sorting():
     rng = np.random.default_rng(1)
     for _ in range(200):
