@@ -72,25 +72,43 @@ class NgramModel:
         return 1 / (1 + float(np.exp(-np.clip(z, -30, 30))))
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, features: int = FEATURES) -> NgramModel:
-    """Learn from labelled texts.  With one class only, every score is that class's share."""
-    y = np.asarray(toxic, np.float32)
-    if not len(y) or y.min() == y.max():
-        share = (y.sum() + 0.5) / (len(y) + 1)
+def fit(sample: DataFrame, features: int = FEATURES) -> NgramModel:
+    """Learn from a stored table of text and label (1 is toxic).  With one class only, every score
+    is that class's share.  Texts stay on the executors: the driver gets the chosen n-grams and
+    which of them each text has."""
+    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    rows, n_toxic = sum(sizes.values()), sizes.get(1, 0)
+    if n_toxic in (0, rows):
+        share = (n_toxic + 0.5) / (rows + 1)
         return NgramModel(np.empty(0, np.uint32), np.empty(0, np.float32), float(np.log(share / (1 - share))))
-    counts = np.zeros((2, 1 << HASH_BITS), np.float32)
-    for text, label in zip(texts, y.astype(int)):
-        counts[label, np.unique(grams(text))] += 1
-    shares = (counts + 1) / np.array([[len(y) - y.sum() + 2], [y.sum() + 2]], np.float32)
-    ratio = np.log(shares[1] / shares[0])
-    support = np.sqrt(np.minimum(counts.sum(0), len(y) / 4))
-    best = np.argpartition(-np.abs(ratio) * support, features)[:features]
-    best.sort()
-    model = NgramModel(best.astype(np.uint32), ratio[best], 0.0)
-    x = np.zeros((len(texts), len(best)), np.float32)
-    for row, text in zip(x, texts):
-        row[model.present(text)] = 1
-    weights, intercept = fit_logistic(x * model.weights, y)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << HASH_BITS), np.int32)
+        for b in batches:
+            for text, label in zip(b.column("text"), b.column("label").to_pylist()):
+                counts[label, np.unique(grams(text.as_py()))] += 1
+        found = np.flatnonzero(counts.any(0)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *counts[:, found])], ["gram", "others", "toxic"])
+
+    ratio = F.log((F.col("toxic") + 1) / (n_toxic + 2) / ((F.col("others") + 1) / (rows - n_toxic + 2)))
+    support = F.sqrt(F.least(F.col("toxic") + F.col("others"), F.lit(rows / 4)))
+    best = sample.mapInArrow(count, "gram int, others int, toxic int").groupBy("gram").agg(
+        F.sum("others").alias("others"), F.sum("toxic").alias("toxic")).select("gram", ratio.alias("ratio"), (
+            F.abs(ratio) * support).alias("worth")).orderBy(F.desc("worth"), "gram").limit(features).collect()
+    best.sort(key=lambda r: r.gram)
+    model = NgramModel(np.array([r.gram for r in best], np.uint32), np.array([r.ratio for r in best], np.float32), 0.0)
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def present(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            own = [shared.value.present(t.as_py()).astype(np.int32).tobytes() for t in b.column("text")]
+            yield pa.RecordBatch.from_arrays([b.column("label"), pa.array(own, pa.binary())], ["label", "present"])
+
+    learnt = sample.mapInArrow(present, "label int, present binary").collect()
+    x = np.zeros((len(learnt), len(best)), np.float32)
+    for row, r in zip(x, learnt):
+        row[np.frombuffer(r.present, np.int32)] = 1
+    weights, intercept = fit_logistic(x * model.weights, np.array([r.label for r in learnt], np.float32))
     return NgramModel(model.chosen, model.weights * weights, intercept)
 
 
@@ -99,16 +117,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     (1 from 0.5 on).
 
     Learns from at most ``sample_rows`` labelled documents (doc_id, toxic), picked by a hash of
-    the id; held_out rows are never among them.  Only the text counts for a score.  Null and
+    the id; held_out rows are never among them.  An id that repeats is learnt from once, by the
+    first of its texts in sorted order.  Only the text counts for a score.  Null and
     empty texts get the score of a text without features; rows with a null doc_id are scored
     and count as not held out; repeated rows give one row each; null labels are not learnt
     from, and without labels every score is 0.5.
     """
     picked = learnable(labels, "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    # At most sample_rows pairs of numbers, whatever the size of the tables.
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").toPandas()
-    model = fit(sample["text"].tolist(), sample["label"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label").agg(
+        F.min("text").alias("text")).select("label", "text").checkpoint()
+    shared = docs.sparkSession.sparkContext.broadcast(fit(sample))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

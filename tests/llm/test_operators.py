@@ -274,6 +274,16 @@ def test_classifiers_on_held_out_documents(spark, data_root, score, label, least
     assert np.mean([(a > b) + (a == b) / 2 for a in good for b in bad]) > least
 
 
+def test_repeated_rows_are_learnt_from_once(spark):
+    rng = random.Random(17)
+    rows = [(k, words(rng, 30) + (" grumble" if k % 2 else "")) for k in range(60)]
+    labels = spark.createDataFrame([(k, k % 2) for k, _ in rows], "doc_id long, toxic int")
+    once, often = ({r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(x, "doc_id long, text string"), labels).collect()}
+                   for x in (rows, rows + 40 * rows[:6]))
+    assert once == pytest.approx(often, abs=1e-3)
+    assert min(v for k, v in once.items() if k % 2) > max(v for k, v in once.items() if k % 2 == 0)
+
+
 def test_classifiers_without_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for score in (score_toxicity, score_quality):
