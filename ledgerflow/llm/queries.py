@@ -3,7 +3,8 @@ conversations and embeddings.  Each function takes a session and the folder's pa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .chat_format import rotate_perspectives
 from .cluster import prepare
@@ -11,8 +12,10 @@ from .decontaminate import benchmark_leaks
 from .line_dedup import remove_repeated_lines
 from .near_dedup import near_duplicates
 from .packing import pack_documents
+from .personal_data import KINDS, find_personal_data
 from .quality import score_quality
 from .substring_dedup import remove_repeated_strings
+from .token_alignment import align_tokens
 from .token_output import token_matrices
 from .toxicity import score_toxicity
 from .vector_search import top_k
@@ -70,3 +73,21 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it."""
     return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a word-piece vocabulary cut every document, and how their ids match."""
+    return align_tokens(_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: sure cases counted and hashed, and all spans."""
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("sure", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(_table(spark, data_dir, "documents")).select(
+        "doc_id", *[number(kind.name) for kind in KINDS], F.sha2(listed("sure"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"))
