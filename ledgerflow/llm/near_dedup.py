@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -95,19 +95,35 @@ def _clusters(classes: DataFrame) -> DataFrame:
         met.select("doc", "met"), "doc")
 
 
+def _dealt(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("doc"), parts).cast("int")
+
+
+def _blocks() -> Column:
+    """Over how many blocks a cluster of ``size`` documents is spread."""
+    return F.ceil(F.col("size") / BLOCK).cast("int")
+
+
+def _block() -> Column:
+    return _dealt(_blocks())
+
+
+def _by_block(members: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``members`` with the row of ``clusters`` (cluster, size, ...) for their cluster.  The row goes
+    to every block of the cluster, so that no task gets a whole cluster."""
+    spread = clusters.withColumn("block", F.explode(F.sequence(F.lit(0), _blocks() - 1))).drop("size")
+    return members.withColumn("block", _block()).join(spread, ["cluster", "block"]).drop("block")
+
+
 def _links(asked: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """(doc, other): links that join the same documents as all pairs of an asked document and a
     member of its cluster that are similar enough.  One pair is enough for all members with the
-    same label; pairs with the own label are left out.  Both tables have cluster, doc, label,
-    shingles."""
-    parts = lambda t: t.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
-    sizes = parts(members).withColumnRenamed("n", "held").join(parts(asked).withColumnRenamed("n", "asks"), "cluster")
-    deal = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
-    everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    same label; pairs with the own label are left out.  Both tables have cluster, size, doc, label,
+    shingles and asks, the number of parts over which a cluster's asked documents are dealt."""
+    everywhere = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     columns = ["cluster", "block", "part", "asking", "doc", "label", "shingles"]
-    cells = members.join(sizes, "cluster").withColumn("block", deal("held")).withColumn("part", everywhere("asks")).withColumn(
-        "asking", F.lit(False)).select(columns).unionByName(
-        asked.join(sizes, "cluster").withColumn("part", deal("asks")).withColumn("block", everywhere("held")).withColumn(
+    cells = members.withColumns({"block": _block(), "part": everywhere(F.col("asks")), "asking": F.lit(False)}).select(
+        columns).unionByName(asked.withColumn("part", _dealt(F.col("asks"))).withColumn("block", everywhere(_blocks())).withColumn(
             "asking", F.lit(True)).select(columns))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +199,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5) -> DataF
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that ``near_duplicates`` does not keep; rows that repeat
     id and text count once."""
-    copies = _grouped(docs).filter(~F.col("kept")).select("doc_id", F.col("text_key").alias("_text")).distinct()
-    return docs.withColumn("_text", F.xxhash64("text")).join(copies, ["doc_id", "_text"], "left_anti").dropDuplicates(
-        ["doc_id", "_text"]).select(docs.columns)
+    copies = _grouped(docs).filter(~F.col("kept")).select("doc_id", "text_key").distinct()
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    return keyed.join(copies, ["doc_id", "text_key"], "left_anti").dropDuplicates(["doc_id", "text_key"]).select("row.*")
 
 
 def _grouped(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
@@ -209,7 +225,8 @@ def _grouped(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
     texts = _keyed(docs).join(clusters, ["doc_id", "text_key"])
     release(docs.sparkSession)  # of the rounds that found the clusters
     members = texts.mapInArrow(
-        collect, "doc long, cluster long, size long, met long, shingles binary").withColumn("label", F.col("doc")).checkpoint()
+        collect, "doc long, cluster long, size long, met long, shingles binary").withColumns(
+        {"label": F.col("doc"), "asks": F.lit(1)}).checkpoint()  # few hubs ask, so they make one part
     busiest = Window.partitionBy("cluster").orderBy(F.desc("met"), "doc")
     hubs = members.select("cluster", "doc", "met").withColumn("nth", F.row_number().over(busiest)).filter(F.col("nth") <= HUBS)
     links = _links(members.join(hubs.select("doc"), "doc"), members, percent).checkpoint()
@@ -217,14 +234,14 @@ def _grouped(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
     release(docs.sparkSession)
 
     # Members outside their cluster's largest group may still be linked to others than the hubs.
-    large = members.filter(F.col("size") > HUBS).select("cluster", "doc").join(groups, "doc", "left").select(
-        "cluster", "doc", F.coalesce("component", "doc").alias("label"))
-    counts = large.groupBy("cluster", "label").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("cluster").agg(F.max(F.struct("n", "label")).alias("top")).select("cluster", "top.label")
-    apart = large.join(largest, ["cluster", "label"], "left_anti").checkpoint()
+    large = members.filter(F.col("size") > HUBS).select("cluster", "size", "doc").join(groups, "doc", "left").select(
+        "cluster", "size", "doc", F.coalesce("component", "doc").alias("label"))
+    counts = large.groupBy("cluster", "label").agg(F.count("*").alias("n"), F.max("size").alias("size"))
+    largest = counts.groupBy("cluster").agg(F.max("size").alias("size"), F.max(F.struct("n", "label")).alias("top"))
+    apart = _by_block(large, largest).filter(F.col("label") != F.col("top.label")).select("cluster", "size", "doc").checkpoint()
     if not apart.isEmpty():
-        rest = members.drop("label").join(large.select("doc", "label"), "doc").join(
-            apart.select("cluster").distinct(), "cluster")
+        parts = apart.groupBy("cluster").agg(F.max("size").alias("size"), F.ceil(F.count("*") / BLOCK).cast("int").alias("asks"))
+        rest = _by_block(members.drop("label", "asks").join(large.select("doc", "label"), "doc"), parts)
         links = links.unionByName(_links(rest.join(apart.select("doc"), "doc"), rest, percent)).checkpoint()
         groups = _joined(links)
         release(docs.sparkSession)
