@@ -63,25 +63,38 @@ class Benchmark:
         hashes, edges = word_hashes([(text or "").encode("utf-8", "replace") for _, text in rows])
         self.items = [(key, hashes[a:b]) for (key, _), a, b in zip(rows, edges, edges[1:]) if b - a >= SEED_WORDS]
         seeds = [run_hashes(words, SEED_WORDS) for _, words in self.items]
+        self.own, self.sizes = seeds, np.array([len(words) for _, words in self.items], int)
         owners = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
+        spots = np.concatenate([np.empty(0, int), *(np.arange(len(s)) for s in seeds)])
         every = np.concatenate([np.empty(0, np.uint64), *seeds])
         order = np.argsort(every, kind="stable")
-        self.seeds, self.owners = every[order], owners[order]
+        self.seeds, self.owners, self.spots = every[order], owners[order], spots[order]
         self.likely = np.zeros(1 << 20, bool)
         self.likely[self.seeds >> np.uint64(44)] = True
 
+    def possible(self, runs: np.ndarray, coverage: float) -> np.ndarray:
+        """Items of which the distinct ``runs`` cover at least that share.  All items are counted
+        together, so a phrase that many of them share costs little."""
+        low, high = (np.searchsorted(self.seeds, runs, side) for side in ("left", "right"))
+        n = high - low
+        at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        if not len(at):
+            return at
+        at = at[np.lexsort((self.spots[at], self.owners[at]))]
+        owners, spots = self.owners[at], self.spots[at]
+        first = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
+        new = np.r_[np.minimum(np.diff(spots), SEED_WORDS), SEED_WORDS]  # words up to the item's next run
+        new[first[1:] - 1] = SEED_WORDS
+        return owners[first][np.add.reduceat(new, first) >= coverage * self.sizes[owners[first]]]
+
     def leaks(self, words: np.ndarray, coverage: float) -> Iterator[tuple[int, float]]:
         """(item, share of it that the document holds) from ``coverage`` on."""
         runs = run_hashes(words, SEED_WORDS)
         at = np.flatnonzero(self.likely[runs >> np.uint64(44)])
-        low, high = (np.searchsorted(self.seeds, runs[at], side) for side in ("left", "right"))
-        at, low, n = at[high > low], low[high > low], (high - low)[high > low]
-        owners = self.owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        places = np.repeat(at, n)
-        for k in np.unique(owners):
+        for k in self.possible(np.unique(runs[at]), coverage):
             key, item = self.items[k]
             shared = np.zeros(len(words) + 1, bool)  # only words in shared runs can lie under a tile
-            shared[np.unique(places[owners == k][:, None] + np.arange(SEED_WORDS))] = True
+            shared[np.unique(at[np.isin(runs[at], self.own[k])][:, None] + np.arange(SEED_WORDS))] = True
             ends = np.flatnonzero(shared[:-1] & ~shared[1:]) + 1
             if shared.sum() >= coverage * len(item):
                 parts = np.where(shared[:-1], words, np.uint64(0))
