@@ -64,17 +64,8 @@ def _with_rank(runs: DataFrame, level: DataFrame, at: Column, name: str) -> Data
                      & (at == F.col("_at"))).drop("_id", "_key", "_at")
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
-    """``docs`` with later copies of repeated lines taken out of ``text``, and the columns n_lines
-    and n_removed.
-
-    A run of any number of lines counts as repeated when the same lines stand elsewhere too and
-    have at least ``min_chars`` characters, line ends included.  The copy with the smallest
-    (doc_id, line number) stays; null doc_ids come last.  Lines are parted by "\\n" and compared
-    as they are.  Null and empty texts stay as they are, with no line removed.  Rows that repeat
-    both doc_id and text count as one document and are treated alike.  An empty table stays
-    empty.  Other columns are kept; columns named n_lines or n_removed are replaced.
-    """
+def _cut(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Each row as ``_doc``, what is left of its text, and how many lines it had and lost."""
     row = F.xxhash64("doc_id", "text").alias("_row")
     lines = F.split(F.col("text"), "\n", -1)
     symbols = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), (F.char_length(x) + 1).alias("chars")))
@@ -101,12 +92,37 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     for more in found[1:]:
         removed = removed.unionByName(more)
     removed = removed.groupBy(*KEY).agg(F.collect_set("pos").alias("_gone")).withColumnRenamed("doc_id", "_id")
-    own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    joined = docs.select(*own, row).join(removed.withColumnRenamed("_row", "_key"), (F.col("_row") == F.col("_key"))
-                                         & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    joined = docs.select(row, "doc_id", "text", F.struct("*").alias("_doc")).join(
+        removed.withColumnRenamed("_row", "_key"), (F.col("_row") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     total = F.coalesce(F.when(F.col("text") != "", F.size(lines)), F.lit(0))
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
     kept = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
-    return joined.select(
-        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else c for c in own],
-        total.alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
+    return joined.select("_doc", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("_left"),
+                         total.alias("_total"), F.coalesce(F.size("_gone"), F.lit(0)).alias("_removed"))
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs`` after the cut: only text differs."""
+    return [F.col("_left").alias(c) if c == "text" else F.col("_doc").getField(c).alias(c) for c in docs.columns]
+
+
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
+    """``docs`` with later copies of repeated lines taken out of ``text``, and the columns n_lines
+    and n_removed.
+
+    A run of any number of lines counts as repeated when the same lines stand elsewhere too and
+    have at least ``min_chars`` characters, line ends included.  The copy with the smallest
+    (doc_id, line number) stays; null doc_ids come last.  Lines are parted by "\\n" and compared
+    as they are.  Null and empty texts stay as they are, with no line removed.  Rows that repeat
+    both doc_id and text count as one document and are treated alike.  An empty table stays
+    empty.  Other columns are kept, whatever their names; columns named n_lines or n_removed are
+    replaced.
+    """
+    own = [c for c, name in zip(_columns(docs), docs.columns) if name not in ("n_lines", "n_removed")]
+    return _cut(docs, min_chars).select(*own, F.col("_total").alias("n_lines"), F.col("_removed").alias("n_removed"))
+
+
+def without_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
+    """``docs`` after the same cut, with its own columns only, all but text unchanged.  Documents of
+    which nothing but white space is left go; those that were blank before stay."""
+    return _cut(docs, min_chars).filter("_removed = 0 or trim(_left) != ''").select(_columns(docs))
