@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.cluster import prepare
 from ledgerflow.llm.decontaminate import without_leaks
-from ledgerflow.llm.line_dedup import remove_repeated_lines
+from ledgerflow.llm.line_dedup import without_repeated_lines
 from ledgerflow.llm.near_dedup import without_near_duplicates
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality import keep_good
@@ -26,8 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without later copies of repeated lines; those of which nothing is left go."""
     prepare(spark)
-    cut = remove_repeated_lines(docs).filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return without_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
