@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 UTC = dt.timezone.utc
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=UTC)
 DEFAULT_AT = dt.datetime(2025, 1, 1, tzinfo=UTC)
+DEFAULT_SINCE = dt.datetime(2025, 7, 1, tzinfo=UTC)
 
 MICROS_PER_DAY = 86_400_000_000
 

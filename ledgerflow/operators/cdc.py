@@ -39,6 +39,28 @@ def _day_bucket(seq: str, dtype: T.DataType) -> Column:
     return utc_day_number(seq)
 
 
+def _packed(df: DataFrame, keys: list[str], seq: str, tiebreak: list[str], op: str) -> Column:
+    """Each row as a struct that is greatest for the winning event; ``_p`` holds its other columns."""
+    order = [F.col(seq).alias("_s")] + [F.col(c).alias(f"_t{i}") for i, c in enumerate(tiebreak)]
+    order.append(op_rank(F.col(op)).alias("_r"))
+    return F.struct(*order, F.struct(*[c for c in df.columns if c not in keys]).alias("_p"))
+
+
+def latest_packed(df: DataFrame, keys: list[str], seq: str, tiebreak: list[str], op: str = "op_type") -> DataFrame:
+    """The winning event of each key as a struct ``_w``.  Such structs can be compared again, so
+    winners of parts give the winner of the whole."""
+    return df.groupBy(*keys).agg(F.max(_packed(df, keys, seq, tiebreak, op)).alias("_w"))
+
+
+def latest_among(df: DataFrame, keys: list[str], seq: str, tiebreak: list[str], subsets: dict[str, Column],
+                 op: str = "op_type") -> DataFrame:
+    """The winning event of each key among the rows of each subset, as one struct column per
+    subset (NULL where it has no row of the key), from a single aggregation."""
+    packed = _packed(df, keys, seq, tiebreak, op)
+    won = df.groupBy(*keys).agg(*[F.max(F.when(rows, packed)).alias(name) for name, rows in subsets.items()])
+    return won.select(*keys, *[F.col(f"{name}._p").alias(name) for name in subsets])
+
+
 def latest_per_key(
     df: DataFrame,
     keys: list[str],
@@ -52,10 +74,7 @@ def latest_per_key(
     Spark combines map-side; callers drop winners that are deletes.
     """
     payload = [c for c in df.columns if c not in keys]
-    order = [F.col(seq).alias("_s")] + [F.col(c).alias(f"_t{i}") for i, c in enumerate(tiebreak)]
-    order.append(op_rank(F.col(op)).alias("_r"))
-    packed = F.struct(*order, F.struct(*payload).alias("_p"))
-    won = df.groupBy(*keys).agg(F.max(packed).alias("_w"))
+    won = latest_packed(df, keys, seq, tiebreak, op)
     return won.select(*keys, *[F.col(f"_w._p.{c}").alias(c) for c in payload]).select(*df.columns)
 
 

@@ -506,3 +506,74 @@ deleted AS (SELECT last_email AS email, count(*) AS deleted_customers FROM last_
 SELECT h.customer_id, h.email, d.deleted_customers
 FROM customer_versions h JOIN deleted d ON h.email = d.email
 WHERE h.is_active""")
+
+TRANSACTION_POINT_IN_TIME_SQL = over_history("""
+SELECT t.transaction_id, t.account_id, t.transaction_type, t.amount, t.transaction_date, a.account_type,
+       a.status AS account_status, a.customer_id, c.first_name, c.last_name
+FROM transaction_silver t
+LEFT JOIN account_history a ON t.account_id = a.account_id AND a.valid_from <= t.transaction_date
+  AND (a.valid_to IS NULL OR t.transaction_date < a.valid_to)
+LEFT JOIN customer_history c ON a.customer_id = c.customer_id AND c.valid_from <= t.transaction_date
+  AND (c.valid_to IS NULL OR t.transaction_date < c.valid_to)""")
+
+_EARLIER_ACCOUNTS = ACCOUNT_CURRENT_CTE.replace("account_current AS", ", earlier AS", 1).replace(
+    "FROM account_clean WHERE", "FROM account_clean WHERE source_ts < TIMESTAMPTZ '2025-07-01 00:00:00+00' AND")
+_EXPORTED = ["customer_id", "account_type", "account_number", "balance", "status", "opened_date", "closed_date"]
+ACCOUNT_CHANGE_EXPORT_SQL = over_silver(_EARLIER_ACCOUNTS + f"""
+SELECT coalesce(n.account_id, o.account_id) AS account_id,
+       CASE WHEN o.account_id IS NULL THEN 'added' WHEN n.account_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       {", ".join("n." + c for c in _EXPORTED)}
+FROM account_current n FULL JOIN earlier o ON n.account_id = o.account_id
+WHERE n.account_id IS NULL OR o.account_id IS NULL OR {" OR ".join(f"n.{c} IS DISTINCT FROM o.{c}" for c in _EXPORTED)}""")
+
+CUSTOMER_FIELD_CHANGES_SQL = over_silver(", pairs AS (" + " UNION ALL ".join(f"""
+  SELECT b.customer_id, b.valid_from AS changed_at, '{c}' AS field, CAST(a.{c} AS VARCHAR) AS old_value,
+         CAST(b.{c} AS VARCHAR) AS new_value
+  FROM customer_versions a JOIN customer_versions b ON a.customer_id = b.customer_id AND a.valid_to = b.valid_from"""
+    for c in ("first_name", "last_name", "email", "phone", "address", "date_of_birth"))
+    + ") SELECT * FROM pairs WHERE old_value IS DISTINCT FROM new_value")
+
+
+def _rejected(feed: str, key: str, ops: str, rule: str, broken: str) -> str:
+    table = {"customers": "customer", "accounts": "account", "transactions": "transaction"}[feed]
+    return f"""
+SELECT '{feed}' AS feed, f.{key} AS key_id, op_type, op_ts, source_ts,
+       CASE WHEN coalesce(op_type NOT IN ({ops}), true) THEN 'op_type' ELSE '{rule}' END AS reason,
+       coalesce(c.last > f.op_ts, false) AS superseded
+FROM {table}_feed f LEFT JOIN (SELECT {key}, max(op_ts) AS last FROM {table}_clean GROUP BY {key}) c ON f.{key} = c.{key}
+WHERE coalesce(op_type NOT IN ({ops}), true) OR ({broken})"""
+
+
+REJECTED_CHANGES_SQL = over_silver(" UNION ALL ".join([
+    _rejected("customers", "customer_id", "'I', 'U', 'D'", "valid_email", "email IS NULL OR email NOT LIKE '%@%'"),
+    _rejected("accounts", "account_id", "'I', 'U', 'D'", "valid_balance", "balance IS NULL OR balance < 0"),
+    _rejected("transactions", "transaction_id", "'I', 'U', 'D'", "valid_amount",
+              "op_type <> 'D' AND (amount IS NULL OR amount = 0)")]))
+
+
+def _known(table: str, key: str, payload: str) -> str:
+    """The last change of each key, deletes left out, among what had arrived by each month's end."""
+    return f"""
+  SELECT * FROM (SELECT e, c.*, row_number() OVER (PARTITION BY e, {key} ORDER BY op_ts DESC, source_ts DESC,
+      {OP_RANK} DESC, {payload}) AS rn
+    FROM {table}_clean c JOIN ends ON source_ts < e WHERE {key} IS NOT NULL) WHERE rn = 1 AND op_type <> 'D'"""
+
+
+CUSTOMER_SUMMARY_SNAPSHOTS_SQL = over_silver(f""", arrivals AS (
+  SELECT source_ts FROM customer_feed UNION ALL SELECT source_ts FROM account_feed),
+ends AS (
+  SELECT CAST(strftime(m + INTERVAL 1 MONTH, '%Y-%m-%d 00:00:00+00') AS TIMESTAMPTZ) AS e, CAST(m + INTERVAL 1 MONTH AS DATE) AS day
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(source_ts AT TIME ZONE 'UTC')),
+    date_trunc('month', max(source_ts AT TIME ZONE 'UTC')), INTERVAL 1 MONTH)) AS m FROM arrivals)),
+live AS ({_known("customer", "customer_id", "first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST")}),
+held AS ({_known("account", "account_id", "customer_id DESC NULLS LAST, account_type DESC NULLS LAST, account_number DESC NULLS LAST, balance DESC NULLS LAST")})
+SELECT ends.day - 1 AS month_end, c.customer_id, c.first_name, c.last_name, c.email,
+       count(a.account_id) AS total_accounts, sum(a.balance) AS total_balance, max(a.opened_date) AS latest_account_open_date,
+       coalesce(list_sort(list_distinct(list(a.account_type) FILTER (WHERE a.account_type IS NOT NULL))),
+                CAST([] AS VARCHAR[])) AS account_types,
+       CASE WHEN sum(a.balance) >= 100000 THEN 'PREMIUM' WHEN sum(a.balance) >= 50000 THEN 'GOLD'
+            WHEN sum(a.balance) >= 10000 THEN 'SILVER' ELSE 'STANDARD' END AS customer_tier, c.e AS last_updated
+FROM live c JOIN ends ON c.e = ends.e
+LEFT JOIN (SELECT * FROM held WHERE status = 'ACTIVE') a ON c.customer_id = a.customer_id AND c.e = a.e
+WHERE c.date_of_birth <= ends.day
+GROUP BY ends.day, c.e, c.customer_id, c.first_name, c.last_name, c.email""")

@@ -14,19 +14,24 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.timeutil import DEFAULT_AS_OF, as_instant, instant_lit, utc_date
 from ledgerflow.operators import cdc
 from ledgerflow.operators.quality import DROP, FAIL, Expectation, drop_violations, keep_valid, violation_counts
+from ledgerflow.operators.temporal import as_of_join
 
 ADULT_DAYS = 365 * 18  # the age rule counts 6,570 days, ignoring leap days
 
 
-def history_rules(as_of: dt.datetime) -> list[Expectation]:
-    """Birth-date rules applied to customer history versions."""
-    day = as_instant(as_of).date().isoformat()
+def birth_rules(day: str) -> list[Expectation]:
+    """Birth-date rules on the run day that the SQL expression ``day`` gives."""
     return [
-        Expectation("valid_dob", f"date_of_birth <= DATE'{day}'", DROP),
-        Expectation("adult_customers", f"date_of_birth <= date_sub(DATE'{day}', {ADULT_DAYS})", FAIL),
+        Expectation("valid_dob", f"date_of_birth <= {day}", DROP),
+        Expectation("adult_customers", f"date_of_birth <= date_sub({day}, {ADULT_DAYS})", FAIL),
     ]
 
 
+def history_rules(as_of: dt.datetime) -> list[Expectation]:
+    """Birth-date rules applied to customer history versions."""
+    return birth_rules(f"DATE'{as_instant(as_of).date().isoformat()}'")
+
+
 HISTORY_COLUMNS = [
     "customer_id", "first_name", "last_name", "email", "phone", "address", "date_of_birth",
     "created_date", "updated_date", "op_ts", "source_ts", "valid_from", "valid_to", "is_active",
@@ -162,3 +167,12 @@ def transaction_enriched(transactions: DataFrame, accounts: DataFrame, active: D
     """
     owners = account_owners(accounts, active)
     return transactions.join(owners, "account_id", "inner").select(*ENRICHED_COLUMNS)
+
+
+def transaction_point_in_time(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every inserted transaction with its account and owner as they were when it happened, from
+    the histories of both.  Later changes and deletes never alter a row."""
+    account = accounts.select("account_id", "valid_from", "valid_to", "account_type", F.col("status").alias("account_status"), "customer_id")
+    owner = customers.select("customer_id", "valid_from", "valid_to", "first_name", "last_name")
+    facts = transactions.select("transaction_id", "account_id", "transaction_type", "amount", "transaction_date")
+    return as_of_join(as_of_join(facts, account, "account_id", "transaction_date"), owner, "customer_id", "transaction_date")

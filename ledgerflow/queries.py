@@ -13,11 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.timeutil import DEFAULT_AT, as_instant
+from ledgerflow.functions.timeutil import DEFAULT_AT, DEFAULT_SINCE, as_instant, utc_date
 from ledgerflow.pipeline import BankingJob
-from ledgerflow.functions.timeutil import utc_date
 from ledgerflow.operators.graph import connected_components, shared_links
-from ledgerflow.plans import audit, landing_audit, models, refresh, reports, silver
+from ledgerflow.plans import audit, changes, landing_audit, models, refresh, reports, silver, snapshots
 from ledgerflow.sources import landing
 from ledgerflow.sources.feeds import read_table, stream_path
 from ledgerflow.storage import append_to, compact, run_dir, shared_dir, write_partitioned_by_month, write_table
@@ -76,6 +75,12 @@ def transaction_enriched(spark: SparkSession, data_dir: str, as_of=None) -> Data
     return BankingJob(spark, data_dir, as_of).transaction_enriched
 
 
+def transaction_point_in_time(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every inserted transaction with its account and owner as they were when it happened."""
+    job = BankingJob(spark, data_dir, as_of)
+    return silver.transaction_point_in_time(job.transaction_silver, job.account_history, job.customer_history)
+
+
 def customer_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Per live customer: active accounts, balance, account types and tier."""
     return BankingJob(spark, data_dir, as_of).customer_summary
@@ -244,6 +249,23 @@ def conform_silver_schema(spark: SparkSession, data_dir: str, as_of=None) -> Dat
         "customer": job.customer_history, "account": job.account_current, "transaction": job.transaction_silver})
 
 
+def account_change_export(spark: SparkSession, data_dir: str, as_of=None, since: dt.datetime | None = None) -> DataFrame:
+    """Accounts added, changed or removed since the refresh that knew the changes captured before ``since``."""
+    return changes.account_change_export(BankingJob(spark, data_dir, as_of).account_clean, as_instant(since, DEFAULT_SINCE))
+
+
+def customer_field_changes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every change of a customer's personal details: which field, when, from what and to what."""
+    return changes.customer_field_changes(silver.customer_versions(BankingJob(spark, data_dir, as_of).customer_clean))
+
+
+def rejected_changes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every change that cleaning rejects, with the reason; the whole rows are stored for repair."""
+    job = BankingJob(spark, data_dir, as_of)
+    feeds = {"customers": job.customer_feed, "accounts": job.account_feed, "transactions": job.transaction_feed}
+    return changes.rejected_changes(feeds, changes.quarantine(spark, feeds, run_dir(spark, "rejected-changes")))
+
+
 def cdc_sequence_conflicts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Keys with conflicting changes at the same instant, and the winner."""
     job = BankingJob(spark, data_dir, as_of)
@@ -338,6 +360,11 @@ def transaction_summary_append(spark: SparkSession, data_dir: str, as_of=None) -
     return spark.read.parquet(target)
 
 
+def customer_summary_snapshots(spark: SparkSession, data_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    """The customer summary of every month end, appended to ``target`` (by default a new table)."""
+    return snapshots.append_month_ends(spark, BankingJob(spark, data_dir, as_of), target or run_dir(spark, "month-end-summaries"))
+
+
 def compact_transactions(spark: SparkSession, data_dir: str, as_of=None,
                          max_rows_per_file: int = 1_000_000) -> DataFrame:
     """Rewrite the stored transaction table into well-sized files."""
