@@ -3,7 +3,7 @@ fields and a per-file load audit with duplicate-delivery detection."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -17,14 +17,16 @@ def _object_fields(lines: DataFrame) -> DataFrame:
     """One row per (line, top-level field) of lines holding one JSON object."""
     m = landing.object_fields(F.col("line"))
     objs = lines.withColumn("_m", m).filter(F.col("_m").isNotNull())
-    return objs.select("line_id", "feed", "file_name", "file_time", F.explode("_m").alias("field", "value"))
+    return objs.select("line_id", "feed", "file_name", "file_time", "line", F.explode("_m").alias("field", "value"))
 
 
-def value_class(value) -> F.Column:
-    """Kind of a JSON value for type inference."""
+def value_class(line: Column, field: Column, value: Column) -> Column:
+    """Kind of a JSON value for type inference.  A number is whole if the line writes it so: 5.0
+    and 1e2 are not."""
     kind = F.schema_of_variant(value)
     text = F.variant_get(value, "$", "string")
-    integral = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    whole = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    integral = whole & ~landing.exact_text(line, field, value, kind).rlike("[.eE]")
     return (F.when(kind == "VOID", None)
             .when(integral, "INT")
             .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), "FRAC")
@@ -38,7 +40,7 @@ def value_class(value) -> F.Column:
 
 def feed_schema_inference(lines: DataFrame) -> DataFrame:
     """Per feed and field: a column type decided by all non-null values, and line count."""
-    fields = _object_fields(lines).withColumn("cls", value_class(F.col("value")))
+    fields = _object_fields(lines).withColumn("cls", value_class(F.col("line"), F.col("field"), F.col("value")))
     agg = fields.groupBy("feed", "field").agg(
         F.count(F.lit(1)).alias("lines_with_field"), F.collect_set("cls").alias("classes"))
     c = F.col("classes")

@@ -21,6 +21,7 @@ from ledgerflow.functions.timeutil import DEFAULT_AS_OF, as_instant
 from ledgerflow.operators.quality import enforce
 from ledgerflow.pipeline import BankingJob
 from ledgerflow.plans import gold, silver
+from ledgerflow.sources import landing
 from ledgerflow.storage import register_table, shared_dir, write_table
 from ledgerflow.streaming import jobs as streams
 
@@ -145,6 +146,26 @@ def batch_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.da
     return table_counts(spark, {n: _path(out_dir, n) for n in PUBLISHED if n not in skip})
 
 
+RAW_FEEDS = {"customers": "customer_feed", "accounts": "account_feed", "transactions": "transaction_feed"}
+
+
+def landed_refresh(spark: SparkSession, lines: DataFrame, out_dir: str, as_of: dt.datetime | None = None,
+                   register: str | None = None) -> DataFrame:
+    """The whole job from landed JSON lines (feed, file_name, line): store the three raw tables with
+    rescued data and file lineage under ``out_dir/raw``, then refresh all ten tables from them.
+
+    Timestamps may be ISO texts or strings of epoch seconds.  A fail rule stops the run after the
+    raw tables: no clean, silver or gold table is published.  Returns the row counts of the ten.
+    """
+    as_of = as_instant(as_of, DEFAULT_AS_OF)
+    raw = _path(out_dir, "raw")
+    with ThreadPoolExecutor(max_workers=len(RAW_FEEDS)) as pool:
+        rows = {table: landing.raw_rows(lines, feed, as_of, epoch=True) for feed, table in RAW_FEEDS.items()}
+        for f in [pool.submit(write_table, df, f"{raw}/{table}") for table, df in rows.items()]:
+            f.result()
+    return batch_refresh(spark, raw, out_dir, as_of, register)
+
+
 def _generation(spark: SparkSession, out_dir: str) -> int:
     try:
         return spark.read.parquet(_path(out_dir, "_generation")).agg(F.max("generation")).first()[0] or 0

@@ -20,7 +20,7 @@ from ledgerflow.plans import audit, changes, landing_audit, models, refresh, rep
 from ledgerflow.sources import landing
 from ledgerflow.sources.feeds import read_table, stream_path
 from ledgerflow.storage import append_to, compact, run_dir, shared_dir, write_partitioned_by_month, write_table
-from ledgerflow.streaming import ingest
+from ledgerflow.streaming import evolving, ingest
 from ledgerflow.streaming import jobs as streams
 
 
@@ -305,6 +305,25 @@ def transaction_raw_ingest(spark: SparkSession, data_dir: str, as_of=None) -> Da
     return _raw_ingest(spark, data_dir, "transactions", as_of)
 
 
+def transaction_evolving_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Landed transaction files of each month in a run of its own; fields that one run meets are
+    columns from the next run on."""
+    root = run_dir(spark, "evolving-transactions")
+    month = snapshots.month_number(utc_date("file_time"))
+    lines = _landing(spark, data_dir).filter(F.col("feed") == "transactions").withColumn("month", month)
+    for r in lines.select("month").distinct().orderBy("month").collect():  # one small row for each month
+        evolving.load(spark, lines.filter(F.col("month") == r["month"]).drop("month"), "transactions", root, as_instant(as_of))
+    table = evolving.with_fields(evolving.read(spark, "transactions", root), ["currency", "channel"])
+    return table.select("transaction_id", "op_ts", "currency", "channel", "_rescued_data", "_file_name")
+
+
+def landed_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The customer behaviour report of a whole run from landed files, without names and email."""
+    out = run_dir(spark, "landed-refresh")
+    refresh.landed_refresh(spark, _landing(spark, data_dir), out, as_of)
+    return refresh.read_published(spark, out, "customer_behavior").drop("first_name", "last_name", "email")
+
+
 def customer_validate_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Narrow unvalidated view of raw customer changes (registered as a temp view)."""
     raw = landing.raw_rows(_landing(spark, data_dir), "customers", as_instant(as_of))

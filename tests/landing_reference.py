@@ -44,14 +44,20 @@ def parse_object(line: str):
     return v if isinstance(v, dict) else None
 
 
-def text_of(v) -> str:
-    if isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, (int, Decimal)):
-        return getattr(v, "text", str(v))
-    return json.dumps(v, default=str, separators=(",", ":"))
+def raw_values(line: str) -> dict[str, str]:
+    """The text of each field of an object's line, as written."""
+    decoder, found, at = json.JSONDecoder(), {}, line.index("{") + 1
+    skip = lambda k: re.compile(r"[\s,:]*").match(line, k).end()
+    while line[at := skip(at)] != "}":
+        name, at = decoder.raw_decode(line, at)
+        at = skip(at)
+        _, end = decoder.raw_decode(line, at)
+        found[name], at = line[at:end], end
+    return found
+
+
+def text_of(v, raw: str) -> str:
+    return v if isinstance(v, str) else raw
 
 
 def _ts(s: str):
@@ -67,7 +73,7 @@ def _ts(s: str):
     return d.astimezone(UTC)
 
 
-def convert(v, dtype: str):
+def convert(v, dtype: str, raw: str = "", epoch: bool = False):
     """Typed value, or the string 'BAD' when a non-null value does not convert."""
     if v is None:
         return None
@@ -94,34 +100,36 @@ def convert(v, dtype: str):
                 return "BAD"
         return "BAD"
     if dtype == "timestamp":
+        if epoch and isinstance(v, str) and re.fullmatch("[0-9]{1,11}", v):
+            return dt.datetime.fromtimestamp(int(v), UTC)
         return (_ts(v) if isinstance(v, str) else None) or "BAD"
     if dtype == "string":
-        return text_of(v) if isinstance(v, (str, int, Decimal, bool)) else "BAD"
+        return text_of(v, raw) if isinstance(v, (str, int, Decimal, bool)) else "BAD"
     raise TypeError(dtype)
 
 
-def parse_line(line: str, feed: str):
+def parse_line(line: str, feed: str, epoch: bool = False):
     """(values by field, rescued dict or None, is_object, unknown fields, bad fields)."""
     fields = [(f.name, f.dataType.simpleString()) for f in schemas.FEEDS[feed][0].fields
               if f.name != "_rescued_data"]
     obj = parse_object(line)
     if obj is None:
         return {n: None for n, _ in fields}, {"_raw": line}, False, [], []
-    values, rescued, bad = {}, {}, []
+    values, rescued, bad, raw = {}, {}, [], raw_values(line)
     names = {n for n, _ in fields}
     for n, t in fields:
-        got = convert(obj.get(n), t)
+        got = convert(obj.get(n), t, raw.get(n, ""), epoch)
         if isinstance(got, str) and got == "BAD" and not (t == "string"):
             values[n] = None
-            rescued[n] = text_of(obj[n])
+            rescued[n] = text_of(obj[n], raw[n])
             bad.append(n)
         elif t == "string" and got == "BAD" and not isinstance(obj.get(n), str):
             values[n] = None
-            rescued[n] = text_of(obj[n])
+            rescued[n] = text_of(obj[n], raw[n])
             bad.append(n)
         else:
             values[n] = got
     unknown = [k for k in obj if k not in names]
     for k in unknown:
-        rescued[k] = None if obj[k] is None else text_of(obj[k])
+        rescued[k] = None if obj[k] is None else text_of(obj[k], raw[k])
     return values, (rescued or None), True, unknown, bad

@@ -53,7 +53,7 @@ def test_rescue_cases(spark):
                                      "line_no int, line string")
     got = {r.line_id: r for r in landing.parse_lines(df, "accounts").collect()}
     assert sorted(got) == [1, 2, 3, 4, 6]
-    assert json.loads(got[6]._rescued_data) == {"branch": None, "extra": '{"a":1}'}
+    assert json.loads(got[6]._rescued_data) == {"branch": None, "extra": '{"a": 1}'}
     assert str(got[6].balance) == "100.00"
     assert got[1].account_id == 1 and got[1].balance is None
     assert json.loads(got[1]._rescued_data) == {"balance": "abc", "branch": "N1"}
@@ -73,7 +73,7 @@ def test_numbers_keep_their_spelling_and_objects_stand_alone(spark):
     rescued = [json.loads(got[k]._rescued_data) for k in range(5)]
     assert rescued[0] == {"account_id": "5.0", "rate": "12.50", "limit": "1e2", "note": '"rate": 9.90'}
     assert got[0].account_number == "7.10"
-    assert rescued[1] == {"more": '{"rate":3.1}', "rate": "3.20", "a.b": "-0.0", "c\\E(": "1.5", "balance": "1e20"}
+    assert rescued[1] == {"more": '{"rate": 3.10}', "rate": "3.20", "a.b": "-0.0", "c\\E(": "1.5", "balance": "1e20"}
     assert rescued[2:] == [{"_raw": line} for line in lines[2:]]
 
 
@@ -119,3 +119,24 @@ def test_schema_evolution_and_rescued_fields_match_python(lines):
             want_resc[(r.feed, f, "bad_value")] = want_resc.get((r.feed, f, "bad_value"), 0) + 1
     assert {k: v.files_with_field for k, v in evo.items()} == {k: len(v) for k, v in want_files.items()}
     assert resc == want_resc
+
+
+def test_nested_values_keep_their_text(spark):
+    # Made-up landed lines for the test.
+    lines = [r'{"account_id": 1, "tags": [1.0, 2, "]}", {"x": 1e2 }], "balance": {"of": 5.0}}', '{"account_id": 2, "tags": []} ]',
+             '{"account_id": 3, "tags" : [[[[1.50]]]]}', '[{"account_id": 4}]', '{"account_id":5,"account_id":6}']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = {r.line_id: json.loads(r._rescued_data) for r in landing.parse_lines(df, "accounts").collect()}
+    assert got == {0: {"tags": '[1.0, 2, "]}", {"x": 1e2 }]', "balance": '{"of": 5.0}'}, 1: {"_raw": lines[1]},
+                   2: {"tags": "[[[[1.50]]]]"}, 3: {"_raw": lines[3]}, 4: {"_raw": lines[4]}}
+
+
+def test_inferred_types(spark):
+    # Made-up landed lines for the test.
+    lines = ['{"a": 1, "b": 5.0, "c": 1, "d": true, "e": "2024-01-01", "f": "2024-01-01T00:00:00Z", "g": "x", "h": [1], "i": null}',
+             '{"a": 123456789012345678901, "b": 2, "c": 1.5, "d": false, "e": "2024-02-01", "f": "2024-01-01 00:00:00", "g": 1, "j": 1e2}']
+    df = spark.createDataFrame([(k, "accounts", "f", None, k, x) for k, x in enumerate(lines)],
+                               "line_id long, feed string, file_name string, file_time timestamp, line_no int, line string")
+    got = {r.field: (r.inferred_type, r.lines_with_field) for r in landing_audit.feed_schema_inference(df).collect()}
+    assert got == {"a": ("BIGINT", 2), "b": ("DOUBLE", 2), "c": ("DOUBLE", 2), "d": ("BOOLEAN", 2), "e": ("DATE", 2),
+                   "f": ("TIMESTAMP", 2), "g": ("STRING", 2), "h": ("STRING", 1), "i": ("STRING", 1), "j": ("DOUBLE", 1)}
