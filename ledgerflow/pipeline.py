@@ -11,8 +11,9 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerflow.functions.timeutil import DEFAULT_AS_OF, as_instant
+from ledgerflow.functions.timeutil import DEFAULT_AS_OF, as_instant, instant_lit
 from ledgerflow.plans import bronze, gold, silver
 from ledgerflow.sources.feeds import read_feed
 
@@ -21,11 +22,12 @@ class BankingJob:
     """All datasets of the job over the feeds in ``data_dir`` at run clock ``as_of``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None,
-                 staged: bool = False):
+                 staged: bool = False, before: dt.datetime | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_instant(as_of, DEFAULT_AS_OF)
         self.staged = staged
+        self.before = before  # only changes captured before this instant, if given
 
     def _stage(self, df: DataFrame) -> DataFrame:
         """With ``staged``, compute a shuffled silver table once and cut its lineage with a
@@ -39,17 +41,21 @@ class BankingJob:
         return df.checkpoint(eager=True)
 
     # feeds
+    def _feed(self, name: str) -> DataFrame:
+        feed = read_feed(self.spark, self.data_dir, name)
+        return feed if self.before is None else feed.filter(F.col("source_ts") < instant_lit(self.before))
+
     @cached_property
     def customer_feed(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, "customer_feed")
+        return self._feed("customer_feed")
 
     @cached_property
     def account_feed(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, "account_feed")
+        return self._feed("account_feed")
 
     @cached_property
     def transaction_feed(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, "transaction_feed")
+        return self._feed("transaction_feed")
 
     # bronze
     @cached_property

@@ -551,11 +551,11 @@ REJECTED_CHANGES_SQL = over_silver(" UNION ALL ".join([
               "op_type <> 'D' AND (amount IS NULL OR amount = 0)")]))
 
 
-def _known(table: str, key: str, payload: str) -> str:
+def _known(table: str, key: str, payload: list[str]) -> str:
     """The last change of each key, deletes left out, among what had arrived by each month's end."""
     return f"""
   SELECT * FROM (SELECT e, c.*, row_number() OVER (PARTITION BY e, {key} ORDER BY op_ts DESC, source_ts DESC,
-      {OP_RANK} DESC, {payload}) AS rn
+      {OP_RANK} DESC, {", ".join(c + " DESC NULLS LAST" for c in payload)}) AS rn
     FROM {table}_clean c JOIN ends ON source_ts < e WHERE {key} IS NOT NULL) WHERE rn = 1 AND op_type <> 'D'"""
 
 
@@ -565,8 +565,8 @@ ends AS (
   SELECT CAST(strftime(m + INTERVAL 1 MONTH, '%Y-%m-%d 00:00:00+00') AS TIMESTAMPTZ) AS e, CAST(m + INTERVAL 1 MONTH AS DATE) AS day
   FROM (SELECT unnest(generate_series(date_trunc('month', min(source_ts AT TIME ZONE 'UTC')),
     date_trunc('month', max(source_ts AT TIME ZONE 'UTC')), INTERVAL 1 MONTH)) AS m FROM arrivals)),
-live AS ({_known("customer", "customer_id", "first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST")}),
-held AS ({_known("account", "account_id", "customer_id DESC NULLS LAST, account_type DESC NULLS LAST, account_number DESC NULLS LAST, balance DESC NULLS LAST")})
+live AS ({_known("customer", "customer_id", ["first_name", "last_name", "email", "phone", "address", "date_of_birth", "created_date", "updated_date"])}),
+held AS ({_known("account", "account_id", [*_EXPORTED, "_rescued_data"])})
 SELECT ends.day - 1 AS month_end, c.customer_id, c.first_name, c.last_name, c.email,
        count(a.account_id) AS total_accounts, sum(a.balance) AS total_balance, max(a.opened_date) AS latest_account_open_date,
        coalesce(list_sort(list_distinct(list(a.account_type) FILTER (WHERE a.account_type IS NOT NULL))),
@@ -577,3 +577,9 @@ FROM live c JOIN ends ON c.e = ends.e
 LEFT JOIN (SELECT * FROM held WHERE status = 'ACTIVE') a ON c.customer_id = a.customer_id AND c.e = a.e
 WHERE c.date_of_birth <= ends.day
 GROUP BY ends.day, c.e, c.customer_id, c.first_name, c.last_name, c.email""")
+
+_LAYERS = " ".join(f"WHEN '{name}' THEN '{layer}'" for layer, names in {
+    "bronze_clean": ["customer_clean", "account_clean", "transaction_clean"],
+    "gold": ["customer_summary", "daily_transaction_summary", "customer_behavior"]}.items() for name in names)
+CATALOG_TABLES = f"""
+SELECT table_name, CASE table_name {_LAYERS} ELSE 'silver' END AS quality, row_count FROM ({BANKING_BATCH_REFRESH_SQL})"""

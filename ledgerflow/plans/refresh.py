@@ -73,14 +73,23 @@ def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return df.select(*silver.TRANSACTION_SILVER_COLUMNS) if name in PARTITIONS else df
 
 
-def _publish(spark: SparkSession, df: DataFrame, out_dir: str, name: str, register: bool) -> DataFrame:
+def _schema(spark: SparkSession, register: bool | str) -> str:
+    """The catalog schema to publish in, made if it is missing; '' to leave the catalog alone."""
+    if register is True:
+        return spark.catalog.currentDatabase()
+    if register:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {register}")
+    return register or ""
+
+
+def _publish(spark: SparkSession, df: DataFrame, out_dir: str, name: str, schema: str) -> DataFrame:
     path = _path(out_dir, name)
     parts = PARTITIONS.get(name)
     if parts:
         df = df.hint("rebalance", *parts)
     write_table(df, path, partition_by=parts)
-    if register:
-        register_table(spark, name, path, COMMENTS[name], QUALITY[name])
+    if schema:
+        register_table(spark, f"{schema}.{name}", path, COMMENTS[name], QUALITY[name])
     return read_published(spark, out_dir, name)
 
 
@@ -93,15 +102,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def batch_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime | None = None,
-                  register: bool = False, skip: set[str] | None = None) -> DataFrame:
+                  register: bool | str = False, skip: set[str] | None = None, before: dt.datetime | None = None) -> DataFrame:
     """Clean, build silver and publish the three gold reports once; returns row counts.
 
     ``skip`` names tables to leave as stored (a protected table during a full refresh);
-    their stored contents are still read by the stages that need them.
+    their stored contents are still read by the stages that need them.  With ``register``, tables
+    are also recorded in the catalog with comment and quality layer: in the schema it names, or in
+    the current one.  With ``before``, only changes captured before that instant count.
     """
-    skip = skip or set()
+    skip, schema = skip or set(), _schema(spark, register)
     as_of = as_instant(as_of, DEFAULT_AS_OF)
-    job = BankingJob(spark, data_dir, as_of)
+    job = BankingJob(spark, data_dir, as_of, before=before)
     # Change capture runs once: its versions are checkpointed (unpublished) in the shared
     # checkpoint folder, the birth-date rules are counted on them together with the bronze
     # rules, and only then is anything written.
@@ -115,7 +126,7 @@ def batch_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.da
     def publish(name: str, df: DataFrame) -> DataFrame:
         if name in skip and _exists(spark, _path(out_dir, name)):
             return read_published(spark, out_dir, name)
-        return _publish(spark, df, out_dir, name, register)
+        return _publish(spark, df, out_dir, name, schema)
 
     def level(tables: dict[str, object]) -> dict[str, DataFrame]:
         """Write one dependency level; its tables are independent, so their Spark jobs are
@@ -150,7 +161,7 @@ RAW_FEEDS = {"customers": "customer_feed", "accounts": "account_feed", "transact
 
 
 def landed_refresh(spark: SparkSession, lines: DataFrame, out_dir: str, as_of: dt.datetime | None = None,
-                   register: str | None = None) -> DataFrame:
+                   register: bool | str = False) -> DataFrame:
     """The whole job from landed JSON lines (feed, file_name, line): store the three raw tables with
     rescued data and file lineage under ``out_dir/raw``, then refresh all ten tables from them.
 
@@ -174,7 +185,7 @@ def _generation(spark: SparkSession, out_dir: str) -> int:
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime | None = None,
-                 register: bool = False) -> DataFrame:
+                 register: bool | str = False) -> DataFrame:
     """Rebuild every unprotected table from the whole feeds; protected tables keep their
     stored rows.  Stream checkpoints start over: the refresh opens a new checkpoint
     generation, so the next incremental run re-reads the feeds from the start."""
@@ -200,9 +211,32 @@ def cdc_flow(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetim
     return table_counts(spark, {n: _path(out_dir, n) for n in targets}).withColumnRenamed("table_name", "target")
 
 
+def hand_over(spark: SparkSession, out_dir: str, as_of: dt.datetime | None = None, buckets: int | None = None) -> None:
+    """Let incremental runs go on from a batch refresh: its clean tables become the streams' change
+    logs, so that the next run reads only what the batch left out."""
+    as_of, lay = as_instant(as_of, DEFAULT_AS_OF), stream_layouts(spark, out_dir)
+    clean = {n: read_published(spark, out_dir, f"{n}_clean") for n in lay}
+    streams.adopt_changes(spark, clean["customer"], "customer_id", silver.customer_versions, lay["customer"], buckets)
+    streams.adopt_changes(spark, clean["account"], "account_id", lambda c: silver.account_current(c, as_of), lay["account"], buckets)
+    streams.adopt_transactions(clean["transaction"], as_of, lay["transaction"])
+
+
+def catalog_report(spark: SparkSession, schema: str) -> DataFrame:
+    """The ten tables as the catalog knows them: table_name, quality, comment and row_count."""
+    out = None
+    for name in PUBLISHED:
+        table = f"{schema}.{name}"
+        quality = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get("quality")
+        one = spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(quality).alias("quality"),
+            F.lit(spark.catalog.getTable(table).description).alias("comment"), "row_count")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def incremental_refresh(spark: SparkSession, sources: dict[str, str], out_dir: str,
                         as_of: dt.datetime | None = None, max_files_per_trigger: int | None = None,
-                        register: bool = False, buckets: int | None = None) -> DataFrame:
+                        register: bool | str = False, buckets: int | None = None, since: dt.datetime | None = None) -> DataFrame:
     """One triggered incremental run of the whole job.
 
     ``sources`` maps customer_feed, account_feed and transaction_feed to stream paths.
@@ -210,11 +244,12 @@ def incremental_refresh(spark: SparkSession, sources: dict[str, str], out_dir: s
     ``buckets`` sets the number of key buckets when that state is new.  All ten tables are
     then published where a batch refresh has them, with this run's clock in every row.  A
     customer who breaks the age rule at this clock stops the run before it publishes.
-    Returns the row counts of the ten tables.
+    After a batch refresh and :func:`hand_over`, ``since`` is the instant from which changes were
+    left to the streams.  Returns the row counts of the ten tables.
     """
-    as_of = as_instant(as_of, DEFAULT_AS_OF)
+    as_of, schema = as_instant(as_of, DEFAULT_AS_OF), _schema(spark, register)
     lay = stream_layouts(spark, out_dir)
-    files = {"max_files_per_trigger": max_files_per_trigger}
+    files = {"max_files_per_trigger": max_files_per_trigger, "since": since}
     # The three feed streams are independent queries with their own checkpoints; run
     # them side by side and wait for all (a failure in any one is raised here).
     runs = [
@@ -230,7 +265,7 @@ def incremental_refresh(spark: SparkSession, sources: dict[str, str], out_dir: s
 
     def level(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            futures = {n: pool.submit(_publish, spark, df, out_dir, n, register) for n, df in tables.items()}
+            futures = {n: pool.submit(_publish, spark, df, out_dir, n, schema) for n, df in tables.items()}
             return {n: f.result() for n, f in futures.items()}
 
     silver_tables = level({

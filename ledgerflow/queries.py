@@ -407,7 +407,17 @@ def banking_cdc_flow(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 
 def banking_batch_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Run the whole job once and publish the ten tables; returns row counts."""
-    return refresh.batch_refresh(spark, data_dir, run_dir(spark, "batch-refresh"), as_of)
+    return refresh.batch_refresh(spark, data_dir, run_dir(spark, "batch-refresh"), as_of, register=True)
+
+
+def catalog_refresh(spark: SparkSession, data_dir: str, as_of=None, schema: str = "prod", cut: dt.datetime | None = None) -> DataFrame:
+    """Publish the ten tables by name in ``schema`` with a batch run over the changes captured before
+    ``cut``, bring them up to date with an incremental run, and report them as the catalog has them."""
+    out, cut = run_dir(spark, "catalog-refresh"), as_instant(cut, DEFAULT_SINCE)
+    refresh.batch_refresh(spark, data_dir, out, cut, schema, before=cut)
+    refresh.hand_over(spark, out, cut)
+    refresh.incremental_refresh(spark, _feed_streams(data_dir), out, as_of, register=schema, since=cut)
+    return refresh.catalog_report(spark, schema)
 
 
 def banking_full_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

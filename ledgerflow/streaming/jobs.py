@@ -203,29 +203,52 @@ def _run(stream: DataFrame, apply, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _captured_from(feed: DataFrame, since: dt.datetime | None) -> DataFrame:
+    return feed if since is None else feed.filter(F.col("source_ts") >= instant_lit(since))
+
+
+ADOPTED = -1  # the batch number of changes taken over from a batch refresh
+
+
+def adopt_changes(spark: SparkSession, clean: DataFrame, key: str, fold, layout: StreamLayout, buckets: int | None = None) -> None:
+    """Start an incremental target from cleaned changes that a batch refresh has worked through."""
+    n = stored_buckets(spark, layout, buckets)
+    _write_batch(clean.withColumn("bucket", _bucket(key, n)), layout.log, ADOPTED, ["bucket"])
+    _rewrite_buckets(spark, fold(clean).withColumn("bucket", _bucket(key, n)), list(range(n)), layout)
+
+
+def adopt_transactions(clean: DataFrame, as_of: dt.datetime, layout: StreamLayout) -> None:
+    """The same for the append-only transaction table and its partial aggregates."""
+    inserted = silver.transaction_silver(clean, as_of)
+    for df, path in ((clean, layout.log), (inserted, layout.table), (gold.transaction_partials(inserted), layout.partials)):
+        _write_batch(df, path, ADOPTED)
+
+
 def run_customer_history(spark: SparkSession, source: str, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                         buckets: int | None = None, max_files_per_trigger: int | None = None) -> StreamLayout:
+                         buckets: int | None = None, max_files_per_trigger: int | None = None,
+                         since: dt.datetime | None = None) -> StreamLayout:
     """Fold newly arrived customer changes into the stored history (one triggered run)."""
     layout = StreamLayout(root)
-    _run(stream_feed(spark, source, "customer_feed", max_files_per_trigger),
+    _run(_captured_from(stream_feed(spark, source, "customer_feed", max_files_per_trigger), since),
          customer_history_batch(spark, layout, as_of, stored_buckets(spark, layout, buckets)), layout.checkpoint)
     return layout
 
 
 def run_account_current(spark: SparkSession, source: str, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                        buckets: int | None = None, max_files_per_trigger: int | None = None) -> StreamLayout:
+                        buckets: int | None = None, max_files_per_trigger: int | None = None,
+                        since: dt.datetime | None = None) -> StreamLayout:
     """Apply newly arrived account changes to the stored current state (one triggered run)."""
     layout = StreamLayout(root)
-    _run(stream_feed(spark, source, "account_feed", max_files_per_trigger),
+    _run(_captured_from(stream_feed(spark, source, "account_feed", max_files_per_trigger), since),
          account_current_batch(spark, layout, as_of, stored_buckets(spark, layout, buckets)), layout.checkpoint)
     return layout
 
 
 def run_transaction_silver(spark: SparkSession, source: str, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                           max_files_per_trigger: int | None = None) -> StreamLayout:
+                           max_files_per_trigger: int | None = None, since: dt.datetime | None = None) -> StreamLayout:
     """Append newly arrived, cleaned transaction inserts exactly once (one triggered run)."""
     layout = StreamLayout(root)
-    _run(stream_feed(spark, source, "transaction_feed", max_files_per_trigger),
+    _run(_captured_from(stream_feed(spark, source, "transaction_feed", max_files_per_trigger), since),
          transaction_silver_batch(spark, layout, as_of), layout.checkpoint)
     return layout
 
