@@ -212,12 +212,12 @@ def cdc_flow(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetim
 
 
 def hand_over(spark: SparkSession, out_dir: str, as_of: dt.datetime | None = None, buckets: int | None = None) -> None:
-    """Let incremental runs go on from a batch refresh: its clean tables become the streams' change
-    logs, so that the next run reads only what the batch left out."""
+    """Let incremental runs go on from a batch refresh: the streams start from the state that
+    its clean tables give, so that the next run reads only what the batch left out."""
     as_of, lay = as_instant(as_of, DEFAULT_AS_OF), stream_layouts(spark, out_dir)
     clean = {n: read_published(spark, out_dir, f"{n}_clean") for n in lay}
-    streams.adopt_changes(spark, clean["customer"], "customer_id", silver.customer_versions, lay["customer"], buckets)
-    streams.adopt_changes(spark, clean["account"], "account_id", lambda c: silver.account_current(c, as_of), lay["account"], buckets)
+    streams.adopt_customers(spark, clean["customer"], lay["customer"], buckets)
+    streams.adopt_accounts(spark, clean["account"], lay["account"], buckets)
     streams.adopt_transactions(clean["transaction"], as_of, lay["transaction"])
 
 
@@ -260,7 +260,7 @@ def incremental_refresh(spark: SparkSession, sources: dict[str, str], out_dir: s
     with ThreadPoolExecutor(max_workers=len(runs)) as pool:
         for f in [pool.submit(run, spark, src, root, as_of, **options) for run, src, root, options in runs]:
             f.result()
-    versions = streams.read_table_rows(spark, lay["customer"].table)
+    versions = streams.read_versions(spark, lay["customer"])
     enforce(silver.version_rule_counts(versions, as_of).collect())
 
     def level(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

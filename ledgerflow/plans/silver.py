@@ -65,6 +65,18 @@ def customer_versions(clean_customers: DataFrame) -> DataFrame:
     return cdc.history(keyed, ["customer_id"], "op_ts", ["source_ts"])
 
 
+def customer_events(clean_customers: DataFrame) -> DataFrame:
+    """Every change that counts, deletes included, with the interval up to the next one.  Folding
+    these again together with further changes gives what folding all changes at once gives."""
+    keyed = clean_customers.filter(F.col("customer_id").isNotNull() & F.col("op_ts").isNotNull())
+    return cdc.history(keyed, ["customer_id"], "op_ts", ["source_ts"], is_delete=F.lit(False))
+
+
+def versions_among(events: DataFrame) -> DataFrame:
+    """The versions among :func:`customer_events`: a delete opens none."""
+    return events.filter(F.col("op_type") != "D")
+
+
 def history_from_versions(versions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Customer history from SCD2 versions: valid_dob drops, adult_customers guards."""
     kept = keep_valid(versions, history_rules(as_of))
@@ -73,10 +85,10 @@ def history_from_versions(versions: DataFrame, as_of: dt.datetime = DEFAULT_AS_O
 
 def guard_ages(versions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """All versions, those without a valid birth date included; reading the birth date of one
-    that breaks adult_customers aborts the job."""
+    that breaks adult_customers aborts the job.  Deletes are no versions and pass."""
     dob, adult = history_rules(as_of)
     return keep_valid(versions, [Expectation(
-        adult.name, f"NOT coalesce({dob.predicate}, false) OR {adult.predicate}", FAIL)])
+        adult.name, f"op_type = 'D' OR NOT coalesce({dob.predicate}, false) OR {adult.predicate}", FAIL)])
 
 
 def version_rule_counts(versions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -117,11 +129,20 @@ def customer_current(clean_customers: DataFrame) -> DataFrame:
         "created_date", "updated_date", "op_ts", "source_ts")
 
 
+def last_account_changes(clean_accounts: DataFrame) -> DataFrame:
+    """The last change of every account, deletes included."""
+    keyed = clean_accounts.filter(F.col("account_id").isNotNull() & F.col("op_ts").isNotNull())
+    return cdc.latest_per_key(keyed, ["account_id"], "op_ts", ["source_ts"])
+
+
 def account_current(clean_accounts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """SCD1 current state of accounts; a last change that is a delete leaves no row."""
-    keyed = clean_accounts.filter(F.col("account_id").isNotNull() & F.col("op_ts").isNotNull())
-    won = cdc.latest_per_key(keyed, ["account_id"], "op_ts", ["source_ts"])
-    return (won.filter(F.col("op_type") != "D")
+    return live_accounts(last_account_changes(clean_accounts), as_of)
+
+
+def live_accounts(last_changes: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Accounts whose last change is not a delete."""
+    return (last_changes.filter(F.col("op_type") != "D")
             .withColumn("cdc_timestamp", instant_lit(as_of))
             .select(*ACCOUNT_CURRENT_COLUMNS))
 

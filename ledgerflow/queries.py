@@ -448,7 +448,7 @@ def account_current_stream(spark: SparkSession, data_dir: str, as_of=None) -> Da
     """Keep account current state up to date from the account change stream."""
     lay = streams.run_account_current(spark, stream_path(data_dir, "account_feed"),
                                       run_dir(spark, "account-current-stream"), as_instant(as_of))
-    return streams.read_table_rows(spark, lay.table)
+    return streams.read_accounts(spark, lay, as_instant(as_of))
 
 
 def transaction_silver_stream(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -5,14 +5,17 @@ resumes from its checkpoint next time.  Writes inside ``foreachBatch`` go to a f
 named by the micro-batch id with overwrite, so a retried batch replaces its own output
 and never adds duplicates.
 
-Change capture on a stream (``lead`` is not allowed on streaming DataFrames) keeps every
-cleaned change in a change log partitioned by key bucket, then recomputes the touched
-buckets of the target from the log with the batch operators.  Deletes stay in the log,
-so a late insert cannot revive a deleted key, and a late change lands in the right
-version.  Buckets a batch empties are written as a marker row so a dynamic partition
-overwrite still replaces them; readers drop markers.
-
-Stored rows do not depend on the run clock: the history table holds versions before the
+Change capture on a stream (``lead`` is not allowed on streaming DataFrames) keeps a state
+for each key (:mod:`ledgerflow.streaming.keyed_state`): every change of a customer that
+counts, or the last change of an account.  A batch recomputes the keys it touches from
+their state and its own changes, with the batch operators.  Deletes stay in the state, so a
+late insert cannot revive a deleted key, and a late change lands in the right version.
+Repeated changes count once, so the state does not grow with replays.
+
+The log holds the cleaned changes of each batch, which together are the clean table.  No
+later batch reads it.
+
+Stored rows do not depend on the run clock: the customer state holds versions before the
 birth-date rules, and :func:`read_history`, :func:`read_accounts` and
 :func:`read_transactions` apply the rules and the clock of the run that reads them.
 """
@@ -31,9 +34,9 @@ from pyspark.errors import AnalysisException
 from ledgerflow.operators.quality import enforce, violation_counts
 from ledgerflow.plans import bronze, gold, silver
 from ledgerflow.sources.feeds import stream_feed
+from ledgerflow.streaming.keyed_state import KeyedState
 
-BUCKETS = 16  # key buckets of a new change log and target; each batch rewrites the buckets it touches
-PRESENT = "_present"
+BUCKETS = 16  # key buckets of a new target
 
 
 @dataclass
@@ -66,10 +69,6 @@ class StreamLayout:
         return f"{self.root}/_checkpoint"
 
 
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def stored_buckets(spark: SparkSession, layout: StreamLayout, buckets: int | None) -> int:
     """The number of key buckets that the target was made with; a new target takes ``buckets``.
     Rows stay in the bucket they were written to, so another number is refused."""
@@ -83,14 +82,8 @@ def stored_buckets(spark: SparkSession, layout: StreamLayout, buckets: int | Non
     return held
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    if partition_by:
-        # Rebalance: few files per partition value; adaptive execution splits a hot bucket.
-        df = df.hint("rebalance", *partition_by)
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(f"{path}/batch_id={batch_id}")
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def _record_metrics(batch: DataFrame, normalise, rules, dataset: str, layout: StreamLayout, batch_id: int) -> None:
@@ -101,29 +94,27 @@ def _record_metrics(batch: DataFrame, normalise, rules, dataset: str, layout: St
     _write_batch(batch.sparkSession.createDataFrame(rows, counts.schema).coalesce(1), layout.metrics, batch_id)
 
 
-def _rewrite_buckets(spark: SparkSession, rows: DataFrame, touched: list[int], layout: StreamLayout) -> None:
-    """Replace the touched bucket partitions of the table with ``rows`` (plus markers)."""
-    markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
-    full = rows.withColumn(PRESENT, F.lit(True)).unionByName(
-        markers.withColumn(PRESENT, F.lit(False)), allowMissingColumns=True)
-    (full.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(layout.table))
+def customer_state(spark: SparkSession, layout: StreamLayout, buckets: int = BUCKETS) -> KeyedState:
+    return KeyedState(spark, layout.table, "customer_id", buckets)
 
 
-def read_table_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of an incrementally maintained table, without markers and housekeeping columns."""
-    df = spark.read.parquet(path)
-    return df.filter(F.col(PRESENT)).drop(PRESENT, "bucket")
+def account_state(spark: SparkSession, layout: StreamLayout, buckets: int = BUCKETS) -> KeyedState:
+    return KeyedState(spark, layout.table, "account_id", buckets)
+
+
+def read_versions(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """All customer versions, before the birth-date rules."""
+    return silver.versions_among(customer_state(spark, layout).read())
 
 
 def read_history(spark: SparkSession, layout: StreamLayout, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Customer history at run clock ``as_of``."""
-    return silver.history_from_versions(read_table_rows(spark, layout.table), as_of)
+    return silver.history_from_versions(read_versions(spark, layout), as_of)
 
 
 def read_accounts(spark: SparkSession, layout: StreamLayout, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Current accounts at run clock ``as_of``."""
-    return read_table_rows(spark, layout.table).withColumn("cdc_timestamp", instant_lit(as_of))
+    return silver.live_accounts(account_state(spark, layout).read(), as_of)
 
 
 def read_transactions(spark: SparkSession, layout: StreamLayout, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -132,53 +123,36 @@ def read_transactions(spark: SparkSession, layout: StreamLayout, as_of: dt.datet
 
 
 def read_log(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return spark.read.parquet(layout.log).drop("batch_id", "bucket")
+    return spark.read.parquet(layout.log).drop("batch_id")
 
 
-def _touched(clean: DataFrame) -> list[int]:
-    """Distinct key buckets of a batch (at most ``buckets`` values reach the driver)."""
-    return [r["bucket"] for r in clean.select("bucket").distinct().collect()]
-
-
-def _with_earlier(spark: SparkSession, clean: DataFrame, layout: StreamLayout, batch_id: int,
-                  touched: list[int]) -> DataFrame:
-    """A batch's changes and all that earlier batches logged in the buckets it touches."""
-    try:
-        log = spark.read.parquet(layout.log)
-    except AnalysisException:  # no batch logged yet
-        return clean.drop("bucket")
-    earlier = log.filter(F.col("bucket").isin(touched) & (F.col("batch_id") != batch_id))
-    return clean.drop("bucket").unionByName(earlier.drop("batch_id", "bucket"))
+def _capture(state: KeyedState, clean: DataFrame, fold, batch_id: int) -> None:
+    """Bring the keys of a batch up to date: ``fold`` their stored changes and the new ones."""
+    earlier = state.earlier(clean.filter(F.col(state.key).isNotNull()), batch_id)
+    state.replace(fold(clean if earlier is None else clean.unionByName(earlier.select(clean.columns))), batch_id)
 
 
 def customer_history_batch(spark: SparkSession, layout: StreamLayout, as_of: dt.datetime, buckets: int):
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         _record_metrics(batch, bronze.normalise_customers, bronze.CUSTOMER_RULES, "customer_clean", layout, batch_id)
-        clean = bronze.clean_customers(batch).withColumn("bucket", _bucket("customer_id", buckets))
-        touched = _touched(clean)
-        changes = _with_earlier(spark, clean, layout, batch_id, touched)
+        clean = bronze.clean_customers(batch)
         # The adult_customers guard aborts this write, so a failing batch reaches neither the
         # table nor the log, and the stream stops before committing the batch.
-        hist = silver.guard_ages(silver.customer_versions(changes), as_of)
-        if touched:
-            _rewrite_buckets(spark, hist.withColumn("bucket", _bucket("customer_id", buckets)), touched, layout)
-        _write_batch(clean, layout.log, batch_id, ["bucket"])
+        _capture(customer_state(spark, layout, buckets), clean,
+                 lambda changes: silver.guard_ages(silver.customer_events(changes), as_of), batch_id)
+        _write_batch(clean, layout.log, batch_id)
         batch.unpersist()
     return apply
 
 
-def account_current_batch(spark: SparkSession, layout: StreamLayout, as_of: dt.datetime, buckets: int):
+def account_current_batch(spark: SparkSession, layout: StreamLayout, buckets: int):
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         _record_metrics(batch, bronze.normalise_accounts, bronze.ACCOUNT_RULES, "account_clean", layout, batch_id)
-        clean = bronze.clean_accounts(batch).withColumn("bucket", _bucket("account_id", buckets))
-        touched = _touched(clean)
-        changes = _with_earlier(spark, clean, layout, batch_id, touched)
-        current = silver.account_current(changes, as_of).withColumn("bucket", _bucket("account_id", buckets))
-        if touched:
-            _rewrite_buckets(spark, current, touched, layout)
-        _write_batch(clean, layout.log, batch_id, ["bucket"])
+        clean = bronze.clean_accounts(batch)
+        _capture(account_state(spark, layout, buckets), clean, silver.last_account_changes, batch_id)
+        _write_batch(clean, layout.log, batch_id)
         batch.unpersist()
     return apply
 
@@ -210,11 +184,16 @@ def _captured_from(feed: DataFrame, since: dt.datetime | None) -> DataFrame:
 ADOPTED = -1  # the batch number of changes taken over from a batch refresh
 
 
-def adopt_changes(spark: SparkSession, clean: DataFrame, key: str, fold, layout: StreamLayout, buckets: int | None = None) -> None:
-    """Start an incremental target from cleaned changes that a batch refresh has worked through."""
-    n = stored_buckets(spark, layout, buckets)
-    _write_batch(clean.withColumn("bucket", _bucket(key, n)), layout.log, ADOPTED, ["bucket"])
-    _rewrite_buckets(spark, fold(clean).withColumn("bucket", _bucket(key, n)), list(range(n)), layout)
+def adopt_customers(spark: SparkSession, clean: DataFrame, layout: StreamLayout, buckets: int | None = None) -> None:
+    """Start the customer history from cleaned changes that a batch refresh has worked through."""
+    customer_state(spark, layout, stored_buckets(spark, layout, buckets)).start_from(silver.customer_events(clean))
+    _write_batch(clean, layout.log, ADOPTED)
+
+
+def adopt_accounts(spark: SparkSession, clean: DataFrame, layout: StreamLayout, buckets: int | None = None) -> None:
+    """The same for current accounts."""
+    account_state(spark, layout, stored_buckets(spark, layout, buckets)).start_from(silver.last_account_changes(clean))
+    _write_batch(clean, layout.log, ADOPTED)
 
 
 def adopt_transactions(clean: DataFrame, as_of: dt.datetime, layout: StreamLayout) -> None:
@@ -237,10 +216,11 @@ def run_customer_history(spark: SparkSession, source: str, root: str, as_of: dt.
 def run_account_current(spark: SparkSession, source: str, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
                         buckets: int | None = None, max_files_per_trigger: int | None = None,
                         since: dt.datetime | None = None) -> StreamLayout:
-    """Apply newly arrived account changes to the stored current state (one triggered run)."""
+    """Apply newly arrived account changes to the stored current state (one triggered run).  What is
+    stored does not depend on the run clock, which the job takes as the other jobs do."""
     layout = StreamLayout(root)
     _run(_captured_from(stream_feed(spark, source, "account_feed", max_files_per_trigger), since),
-         account_current_batch(spark, layout, as_of, stored_buckets(spark, layout, buckets)), layout.checkpoint)
+         account_current_batch(spark, layout, stored_buckets(spark, layout, buckets)), layout.checkpoint)
     return layout
 
 

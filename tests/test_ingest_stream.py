@@ -42,15 +42,15 @@ def test_failing_rule_in_a_stream_publishes_nothing_from_that_batch(spark, tmp_p
     src, root = str(tmp_path / "feed"), str(tmp_path / "hist")
     spark.createDataFrame(customer_rows(), schemas.CUSTOMER_FEED).write.parquet(f"{src}/part1")
     S.run_customer_history(spark, f"{src}/part*", root, CLOCK)
-    before = sorted(map(tuple, S.read_table_rows(spark, f"{root}/table").drop("cdc_timestamp").collect()))
+    before = sorted(map(tuple, S.read_versions(spark, S.StreamLayout(root)).collect()))
     young = [(50, "Y", "Z", "y@x.com", None, None, dt.date(2015, 1, 1), None, None, "I",
               CLOCK - dt.timedelta(days=1), CLOCK - dt.timedelta(days=1), None)]
     spark.createDataFrame(young, schemas.CUSTOMER_FEED).write.parquet(f"{src}/part2")
     with pytest.raises(Exception, match="adult_customers"):
         S.run_customer_history(spark, f"{src}/part*", root, CLOCK)
-    after = sorted(map(tuple, S.read_table_rows(spark, f"{root}/table").drop("cdc_timestamp").collect()))
+    after = sorted(map(tuple, S.read_versions(spark, S.StreamLayout(root)).collect()))
     assert after == before
-    assert S.read_table_rows(spark, f"{root}/table").filter(F.col("customer_id") == 50).count() == 0
+    assert S.read_versions(spark, S.StreamLayout(root)).filter(F.col("customer_id") == 50).count() == 0
 
 
 def test_file_ingest_reads_each_landed_file_once(spark, tmp_path):

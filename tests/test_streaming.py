@@ -40,7 +40,7 @@ def test_silver_streams_equal_batch_after_restarts(spark, split_feeds, batch, tm
         S.run_account_current(spark, f"{split_feeds}/account_feed/part*", f"{root}/a", max_files_per_trigger=1)
         S.run_transaction_silver(spark, f"{split_feeds}/transaction_feed/part*", f"{root}/t", max_files_per_trigger=1)
     assert_same_rows(rows_of_spark(S.read_history(spark, S.StreamLayout(f"{root}/c"))), rows_of_spark(batch.customer_history))
-    assert_same_rows(rows_of_spark(S.read_table_rows(spark, f"{root}/a/table")), rows_of_spark(batch.account_current))
+    assert_same_rows(rows_of_spark(S.read_accounts(spark, S.StreamLayout(f"{root}/a"))), rows_of_spark(batch.account_current))
     assert_same_rows(rows_of_spark(spark.read.parquet(f"{root}/t/table").drop("batch_id")),
                      rows_of_spark(batch.transaction_silver))
     metrics = S.read_metrics(spark, S.StreamLayout(f"{root}/c"), S.StreamLayout(f"{root}/a"),
@@ -82,7 +82,7 @@ def test_failed_batch_reaches_neither_log_nor_table(spark, tmp_path):
     apply(customer(1, dt.date(1980, 1, 1)), 0)
     with pytest.raises(Exception, match="adult_customers"):
         apply(customer(2, dt.date(2015, 1, 1)), 1)
-    for stored in (S.read_log(spark, lay), S.read_table_rows(spark, lay.table)):
+    for stored in (S.read_log(spark, lay), S.read_versions(spark, lay)):
         assert [r.customer_id for r in stored.collect()] == [1]
 
 
