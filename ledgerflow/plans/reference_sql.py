@@ -583,3 +583,33 @@ _LAYERS = " ".join(f"WHEN '{name}' THEN '{layer}'" for layer, names in {
     "gold": ["customer_summary", "daily_transaction_summary", "customer_behavior"]}.items() for name in names)
 CATALOG_TABLES = f"""
 SELECT table_name, CASE table_name {_LAYERS} ELSE 'silver' END AS quality, row_count FROM ({BANKING_BATCH_REFRESH_SQL})"""
+
+
+def _past(hours: int) -> str:
+    return (f"OVER (PARTITION BY account_id ORDER BY transaction_date RANGE BETWEEN INTERVAL {hours} HOUR PRECEDING "
+            "AND INTERVAL 1 MICROSECOND PRECEDING)")
+
+
+TRANSACTION_FRAUD_FEATURES_SQL = over_silver(f"""
+SELECT transaction_id, account_id, transaction_date, amount, count(*) {_past(1)} AS count_1h,
+       count(*) {_past(24)} AS count_24h, count(*) {_past(720)} AS count_30d,
+       CAST(coalesce(sum(abs(amount)) {_past(24)}, 0) AS DECIMAL(25,2)) AS amount_24h,
+       CAST(coalesce(sum(abs(amount)) {_past(720)}, 0) AS DECIMAL(25,2)) AS amount_30d,
+       (epoch_us(transaction_date) - epoch_us(max(transaction_date) OVER (PARTITION BY account_id ORDER BY transaction_date
+         RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))) / 1e6 AS seconds_since_previous,
+       merchant IS NOT NULL AND transaction_date = min(transaction_date) OVER (PARTITION BY account_id, upper(merchant)) AS new_merchant
+FROM transaction_silver WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL""")
+
+TRANSACTION_RESTATEMENT_SQL = over_silver(f""", changes AS (
+  SELECT transaction_id, op_type, op_ts, source_ts, amount, transaction_date, status FROM transaction_clean
+  UNION ALL SELECT transaction_id, op_type, op_ts, source_ts, amount, transaction_date, status FROM transaction_feed WHERE op_type = 'D'),
+corrected AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY op_ts DESC, source_ts DESC, {OP_RANK} DESC,
+      amount DESC NULLS LAST, transaction_date DESC NULLS LAST, status DESC NULLS LAST) AS rn
+    FROM changes WHERE transaction_id IS NOT NULL) WHERE rn = 1 AND op_type <> 'D'),
+both_sides AS (
+  SELECT {utc_date('transaction_date')} AS d, status, amount AS r, NULL AS c, 1 AS rn, 0 AS cn FROM transaction_silver WHERE transaction_id IS NOT NULL
+  UNION ALL SELECT {utc_date('transaction_date')}, status, NULL, amount, 0, 1 FROM corrected)
+SELECT d AS transaction_date, status, CAST(sum(rn) AS BIGINT) AS reported_count, CAST(coalesce(sum(r), 0) AS DECIMAL(25,2)) AS reported_amount,
+       CAST(sum(cn) AS BIGINT) AS corrected_count, CAST(coalesce(sum(c), 0) AS DECIMAL(25,2)) AS corrected_amount
+FROM both_sides GROUP BY d, status""")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.timeutil import DEFAULT_AT, DEFAULT_SINCE, as_instant, utc_date
 from ledgerflow.pipeline import BankingJob
 from ledgerflow.operators.graph import connected_components, shared_links
-from ledgerflow.plans import audit, changes, landing_audit, models, refresh, reports, silver, snapshots
+from ledgerflow.plans import activity, audit, changes, landing_audit, models, refresh, reports, silver, snapshots
 from ledgerflow.sources import landing
 from ledgerflow.sources.feeds import read_table, stream_path
 from ledgerflow.storage import append_to, compact, run_dir, shared_dir, write_partitioned_by_month, write_table
@@ -266,6 +266,19 @@ def rejected_changes(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     return changes.rejected_changes(feeds, changes.quarantine(spark, feeds, run_dir(spark, "rejected-changes")))
 
 
+def transaction_fraud_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every transaction with its account's activity up to that moment."""
+    return activity.transaction_fraud_features(BankingJob(spark, data_dir, as_of).transaction_silver)
+
+
+def transaction_restatement(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Daily totals as reported and after updates and deletes; the corrected transactions are stored
+    in a table of their own."""
+    job, target = BankingJob(spark, data_dir, as_of), run_dir(spark, "transaction-current")
+    write_table(activity.corrected_transactions(job.transaction_feed, job.transaction_clean), target)
+    return activity.transaction_restatement(job.transaction_silver, spark.read.parquet(target))
+
+
 def cdc_sequence_conflicts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Keys with conflicting changes at the same instant, and the winner."""
     job = BankingJob(spark, data_dir, as_of)
