@@ -23,6 +23,7 @@ from ledgerflow.pipeline import BankingJob
 from ledgerflow.plans import gold, silver
 from ledgerflow.sources import landing
 from ledgerflow.storage import register_table, shared_dir, write_table
+from ledgerflow.streaming import daily
 from ledgerflow.streaming import jobs as streams
 
 PUBLISHED = [
@@ -277,12 +278,15 @@ def incremental_refresh(spark: SparkSession, sources: dict[str, str], out_dir: s
         "transaction_silver": streams.read_transactions(spark, lay["transaction"], as_of),
     })
     live, acc = silver.active_customers(silver_tables["customer_history"]), silver_tables["account_current"]
-    # Gold reads the merged per-batch partial aggregates, not every stored transaction.
-    partials = gold.merge_partials(spark.read.parquet(lay["transaction"].partials).drop("batch_id"))
+    # Gold reads the per-batch partial aggregates, not every stored transaction.
+    stored = spark.read.parquet(lay["transaction"].partials)
+    days = f"{lay['transaction'].root}/daily"
+    daily.refresh_groups(spark, stored, acc, live, days)
+    partials = gold.merge_partials(stored)
     summary = level({
         "active_customers": live,
         "customer_summary": gold.customer_summary(live, acc, as_of),
-        "daily_transaction_summary": gold.daily_from_partials(partials, acc, live, as_of),
+        "daily_transaction_summary": gold.daily_from_groups(daily.read_groups(spark, days), as_of),
     })["customer_summary"]
     level({"customer_behavior": gold.behavior_from_stats(summary, gold.stats_from_partials(partials, acc, live), as_of)})
     return table_counts(spark, {n: _path(out_dir, n) for n in PUBLISHED})

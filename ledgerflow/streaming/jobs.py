@@ -34,6 +34,7 @@ from pyspark.errors import AnalysisException
 from ledgerflow.operators.quality import enforce, violation_counts
 from ledgerflow.plans import bronze, gold, silver
 from ledgerflow.sources.feeds import stream_feed
+from ledgerflow.streaming.daily import month_number
 from ledgerflow.streaming.keyed_state import KeyedState
 
 BUCKETS = 16  # key buckets of a new target
@@ -86,6 +87,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def _write_partials(inserted: DataFrame, layout: StreamLayout, batch_id: int) -> None:
+    """Store a batch's partial aggregates by month, so that reports can restate single months."""
+    partials = gold.transaction_partials(inserted).withColumn("month", month_number())
+    (partials.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("month").parquet(f"{layout.partials}/batch_id={batch_id}"))
+
+
 def _record_metrics(batch: DataFrame, normalise, rules, dataset: str, layout: StreamLayout, batch_id: int) -> None:
     """Count the batch's rule violations, stop on a fail rule, else store the counts."""
     counts = violation_counts(normalise(batch), rules, dataset)
@@ -166,7 +174,7 @@ def transaction_silver_batch(spark: SparkSession, layout: StreamLayout, as_of: d
         _write_batch(clean, layout.log, batch_id)
         inserted = silver.transaction_silver(clean, as_of)
         _write_batch(inserted, layout.table, batch_id)
-        _write_batch(gold.transaction_partials(inserted), layout.partials, batch_id)
+        _write_partials(inserted, layout, batch_id)
         batch.unpersist()
     return apply
 
@@ -199,8 +207,9 @@ def adopt_accounts(spark: SparkSession, clean: DataFrame, layout: StreamLayout,
 def adopt_transactions(clean: DataFrame, as_of: dt.datetime, layout: StreamLayout) -> None:
     """The same for the append-only transaction table and its partial aggregates."""
     inserted = silver.transaction_silver(clean, as_of)
-    for df, path in ((clean, layout.log), (inserted, layout.table), (gold.transaction_partials(inserted), layout.partials)):
-        _write_batch(df, path, ADOPTED)
+    _write_batch(clean, layout.log, ADOPTED)
+    _write_batch(inserted, layout.table, ADOPTED)
+    _write_partials(inserted, layout, ADOPTED)
 
 
 def run_customer_history(spark: SparkSession, source: str, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
