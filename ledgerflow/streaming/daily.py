@@ -19,6 +19,7 @@ from ledgerflow.plans import gold
 from ledgerflow.plans.silver import account_owners
 
 UNDATED = 0  # the month of transactions without a date
+NO_BATCH = -2  # below every batch number
 
 
 def month_number(day: str = "transaction_date") -> Column:
@@ -54,9 +55,7 @@ def refresh_groups(spark: SparkSession, partials: DataFrame, accounts: DataFrame
     account_owners(accounts, active).select("account_id", "account_type").write.mode("overwrite").parquet(
         f"{root}/owners/slot={run % 2}")
     owners = spark.read.parquet(f"{root}/owners/slot={run % 2}")
-    upto = partials.agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return []
+    upto = partials.agg(F.coalesce(F.max("batch_id"), F.lit(NO_BATCH))).first()[0]
 
     touched = partials
     if last:
@@ -68,17 +67,21 @@ def refresh_groups(spark: SparkSession, partials: DataFrame, accounts: DataFrame
     months = {r["month"] for r in touched.select("month").distinct().collect()}
     if "started" in runs and runs["started"]["run"] == run:  # it failed, and may have written these
         months |= set(runs["started"]["months"])
+    if not last:
+        months.add(UNDATED)  # so that something is stored even without transactions
     months = sorted(months)
     _note(spark, root, "started", run, upto, months)
     if months:
-        # Groups without a live owner are kept too, so that every month has rows to replace old ones.
-        owned = partials.filter(F.col("month").isin(months)).join(owners.withColumn("live", F.lit(True)), "account_id", "left")
-        (gold.daily_groups(owned, ["month", "live"]).hint("rebalance", "month").write.mode("overwrite")
+        owned = partials.filter(F.col("month").isin(months)).join(owners, "account_id")
+        # A month that has lost all groups still needs a row to replace the old ones.
+        marks = spark.createDataFrame([(m, False) for m in months], "month int, live boolean")
+        groups = gold.daily_groups(owned, ["month"]).withColumn("live", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+        (groups.hint("rebalance", "month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/groups"))
     _note(spark, root, "ended", run, upto, months)
     return months
 
 
 def read_groups(spark: SparkSession, root: str) -> DataFrame:
-    """The stored groups of transactions whose account has a live owner."""
+    """The stored groups."""
     return spark.read.parquet(f"{root}/groups").filter("live").drop("live", "month")

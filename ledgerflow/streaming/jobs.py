@@ -88,10 +88,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _write_partials(inserted: DataFrame, layout: StreamLayout, batch_id: int) -> None:
-    """Store a batch's partial aggregates by month, so that reports can restate single months."""
+    """Store a batch's partial aggregates in order of months, so that a report which restates single
+    months skips the rest."""
     partials = gold.transaction_partials(inserted).withColumn("month", month_number())
-    (partials.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("month").parquet(f"{layout.partials}/batch_id={batch_id}"))
+    _write_batch(partials.hint("rebalance", "month").sortWithinPartitions("month"), layout.partials, batch_id)
 
 
 def _record_metrics(batch: DataFrame, normalise, rules, dataset: str, layout: StreamLayout, batch_id: int) -> None:

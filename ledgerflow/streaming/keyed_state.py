@@ -88,7 +88,10 @@ class KeyedState:
 
     def start_from(self, rows: DataFrame) -> None:
         """Make ``rows`` the state of a table that no batch has written to."""
-        if self._stored("recent") is not None:
+        recent = self._stored("recent")
+        if recent is not None and recent.head(1):
             raise ValueError(f"{self.root} already has batches of its own")
         (rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{self.root}/base"))
+        # Without rows the base has no files; an empty batch keeps the columns.
+        self.replace(rows.limit(0), 0)

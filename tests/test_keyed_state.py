@@ -38,14 +38,14 @@ def test_equals_a_plain_dictionary_over_many_batches(spark, tmp_path):
 def test_a_batch_of_one_key_leaves_all_other_files_alone(spark, tmp_path):
     state = KeyedState(spark, str(tmp_path), "k", buckets=4, ring=2)
     state.start_from(spark.range(100).select(F.col("id").alias("k"), F.lit(0).cast("long").alias("v")))
-    before = files(tmp_path)
+    before = files(tmp_path / "base")
     apply(spark, state, [(7, 1)], 0)
-    after = files(tmp_path)
-    assert before.items() <= after.items()
+    after = files(tmp_path / "base")
+    assert before and before == after
     written = spark.read.parquet(f"{tmp_path}/recent/slot=0")
     assert sorted((r.k, r.v) for r in written.collect()) == [(7, 0), (7, 1)]
     apply(spark, state, [(7, 2)], 1)  # the ring is full: its rows go to the base
-    changed = {p for p in before if files(tmp_path).get(p) != before[p]}
+    changed = {p for p in before if files(tmp_path / "base").get(p) != before[p]}
     assert {os.path.basename(os.path.dirname(p)) for p in changed} == {
         f"bucket={r.bucket}" for r in written.select("bucket").distinct().collect()}
     assert state.read().count() == 102
@@ -57,5 +57,9 @@ def test_odd_states(spark, tmp_path):
         state.read()
     apply(spark, state, [], 0)  # a batch without changes
     assert state.read().count() == 0
+    state.start_from(spark.createDataFrame([], SCHEMA))
+    assert state.read().count() == 0
+    apply(spark, state, [(1, 2)], 0)
+    assert [tuple(r) for r in state.read().collect()] == [(1, 2)]
     with pytest.raises(ValueError, match="batches of its own"):
         state.start_from(spark.createDataFrame([], SCHEMA))
