@@ -61,8 +61,10 @@ def account_current(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 
 def account_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Every account's version history with validity intervals."""
-    return BankingJob(spark, data_dir, as_of).account_history
+    """Every account's version history with validity intervals, stored as a table."""
+    target = run_dir(spark, "account-history")
+    write_table(BankingJob(spark, data_dir, as_of).account_history, target)
+    return spark.read.parquet(target)
 
 
 def transaction_silver(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
