@@ -613,3 +613,47 @@ both_sides AS (
 SELECT d AS transaction_date, status, CAST(sum(rn) AS BIGINT) AS reported_count, CAST(coalesce(sum(r), 0) AS DECIMAL(25,2)) AS reported_amount,
        CAST(sum(cn) AS BIGINT) AS corrected_count, CAST(coalesce(sum(c), 0) AS DECIMAL(25,2)) AS corrected_amount
 FROM both_sides GROUP BY d, status""")
+
+
+_CAPTURE = [CUSTOMER_NORM_CTE, CUSTOMER_CLEAN_CTE, CUSTOMER_VERSIONS_CTE, CUSTOMER_HISTORY_CTE, ACCOUNT_NORM_CTE,
+            ACCOUNT_CLEAN_CTE, ACCOUNT_CURRENT_CTE, TRANSACTION_NORM_CTE, TRANSACTION_CLEAN_CTE, TRANSACTION_SILVER_CTE]
+
+
+def _differing(feed: str, table: str, key: str, instants: str) -> str:
+    """Keys whose rows in ``table`` and ``new_<table>`` differ."""
+    return f"""
+SELECT '{feed}' AS feed, {key} AS key_id, CASE WHEN sum(b) = 0 THEN 'added' WHEN sum(a) = 0 THEN 'removed' ELSE 'changed' END AS change,
+       CAST(sum(b) AS BIGINT) AS rows_before, CAST(sum(a) AS BIGINT) AS rows_after
+FROM (SELECT {key}, {instants}, sum(b) AS b, sum(a) AS a
+      FROM (SELECT {key}, {instants}, 1 AS b, 0 AS a FROM {table} UNION ALL SELECT {key}, {instants}, 0, 1 FROM new_{table})
+      WHERE {key} IS NOT NULL GROUP BY ALL)
+GROUP BY {key} HAVING bool_or(a <> b)"""
+
+
+def changed_by(new_capture: str) -> str:
+    """Keys whose silver rows change when the tables are built by the CTEs in ``new_capture`` instead."""
+    for name in ("customer_norm", "customer_clean", "customer_one", "customer_versions", "customer_history", "account_norm",
+                 "account_clean", "account_current", "transaction_norm", "transaction_clean", "transaction_silver"):
+        new_capture = new_capture.replace(name, f"new_{name}")
+    return over_silver(", " + new_capture + " UNION ALL ".join([
+        _differing("customers", "customer_history", "customer_id", "op_ts, source_ts, valid_to"),
+        _differing("accounts", "account_current", "account_id", "op_ts, source_ts"),
+        _differing("transactions", "transaction_silver", "transaction_id", "op_ts, source_ts")]))
+
+
+_REPAIRED = "(SELECT * REPLACE (upper(trim(op_type, ' ')) AS op_type) FROM {}_feed)"
+_repaired_capture = ",\n".join(_CAPTURE)
+for _name in ("customer", "account", "transaction"):
+    _repaired_capture = _repaired_capture.replace(f"{_name}_feed", _REPAIRED.format(_name))
+REJECTED_CHANGE_REPLAY_SQL = changed_by(
+    _repaired_capture.replace("LIKE '%@%', false)", "LIKE '%@%', false) OR (op_type = 'D' AND customer_id IS NOT NULL)")
+    .replace("(balance >= 0, false)", "(balance >= 0, false) OR (op_type = 'D' AND account_id IS NOT NULL)"))
+
+CUSTOMER_ERASURE_SQL = f"""
+WITH erased AS (
+  SELECT customer_id AS gone FROM (
+    SELECT customer_id, op_type, row_number() OVER (PARTITION BY customer_id ORDER BY op_ts DESC, source_ts DESC, {OP_RANK} DESC) AS rn
+    FROM customer_feed WHERE customer_id IS NOT NULL AND op_type IN ('I', 'U', 'D')) WHERE rn = 1 AND op_type = 'D')
+SELECT customer_id, {", ".join(f"CASE WHEN gone IS NULL THEN {c} END AS {c}" for c in ("first_name", "last_name", "email", "phone", "address", "date_of_birth"))},
+       created_date, updated_date, op_type, op_ts, source_ts, CASE WHEN gone IS NULL THEN _rescued_data END AS _rescued_data
+FROM customer_feed LEFT JOIN erased ON customer_id = gone"""

@@ -22,7 +22,7 @@ from ledgerflow.operators.quality import enforce
 from ledgerflow.pipeline import BankingJob
 from ledgerflow.plans import gold, silver
 from ledgerflow.sources import landing
-from ledgerflow.storage import register_table, shared_dir, write_table
+from ledgerflow.storage import Scratch, register_table, write_table
 from ledgerflow.streaming import daily
 from ledgerflow.streaming import jobs as streams
 
@@ -74,7 +74,7 @@ def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return df.select(*silver.TRANSACTION_SILVER_COLUMNS) if name in PARTITIONS else df
 
 
-def _schema(spark: SparkSession, register: bool | str) -> str:
+def catalog_schema(spark: SparkSession, register: bool | str) -> str:
     """The catalog schema to publish in, made if it is missing; '' to leave the catalog alone."""
     if register is True:
         return spark.catalog.currentDatabase()
@@ -83,7 +83,8 @@ def _schema(spark: SparkSession, register: bool | str) -> str:
     return register or ""
 
 
-def _publish(spark: SparkSession, df: DataFrame, out_dir: str, name: str, schema: str) -> DataFrame:
+def publish_table(spark: SparkSession, df: DataFrame, out_dir: str, name: str, schema: str) -> DataFrame:
+    """Write one of the ten tables and, with ``schema``, record it in the catalog."""
     path = _path(out_dir, name)
     parts = PARTITIONS.get(name)
     if parts:
@@ -94,7 +95,7 @@ def _publish(spark: SparkSession, df: DataFrame, out_dir: str, name: str, schema
     return read_published(spark, out_dir, name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
@@ -111,23 +112,28 @@ def batch_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.da
     are also recorded in the catalog with comment and quality layer: in the schema it names, or in
     the current one.  With ``before``, only changes captured before that instant count.
     """
-    skip, schema = skip or set(), _schema(spark, register)
+    skip, schema = skip or set(), catalog_schema(spark, register)
     as_of = as_instant(as_of, DEFAULT_AS_OF)
     job = BankingJob(spark, data_dir, as_of, before=before)
-    # Change capture runs once: its versions are checkpointed (unpublished) in the shared
-    # checkpoint folder, the birth-date rules are counted on them together with the bronze
+    # Change capture runs once: its versions are kept (unpublished) in the shared folder for
+    # the time of the run, the birth-date rules are counted on them together with the bronze
     # rules, and only then is anything written.
-    shared_dir(spark)
-    versions = silver.customer_versions(job.customer_clean).checkpoint(eager=True)
+    with Scratch(spark, "batch-refresh-versions") as scratch:
+        versions = scratch.store("versions", silver.customer_versions(job.customer_clean))
+        return _publish_all(job, versions, out_dir, skip, schema)
+
+
+def _publish_all(job: BankingJob, versions: DataFrame, out_dir: str, skip: set[str], schema: str) -> DataFrame:
+    spark, as_of = job.spark, job.as_of
     metrics = job.bronze_rule_counts.unionByName(silver.version_rule_counts(versions, as_of))
     rows = metrics.collect()
     enforce(rows)
     write_table(spark.createDataFrame(rows, metrics.schema).coalesce(1), _path(out_dir, "_expectations"))
 
     def publish(name: str, df: DataFrame) -> DataFrame:
-        if name in skip and _exists(spark, _path(out_dir, name)):
+        if name in skip and table_exists(spark, _path(out_dir, name)):
             return read_published(spark, out_dir, name)
-        return _publish(spark, df, out_dir, name, schema)
+        return publish_table(spark, df, out_dir, name, schema)
 
     def level(tables: dict[str, object]) -> dict[str, DataFrame]:
         """Write one dependency level; its tables are independent, so their Spark jobs are
@@ -159,17 +165,25 @@ def batch_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.da
 
 
 RAW_FEEDS = {"customers": "customer_feed", "accounts": "account_feed", "transactions": "transaction_feed"}
+WITHDRAWN = "_withdrawn_files"  # names of landed files that the tables must do without
+
+
+def not_withdrawn(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """The landed lines without files that were withdrawn from the tables in ``out_dir``."""
+    path = _path(out_dir, WITHDRAWN)
+    return lines.join(spark.read.parquet(path), "file_name", "left_anti") if table_exists(spark, path) else lines
 
 
 def landed_refresh(spark: SparkSession, lines: DataFrame, out_dir: str, as_of: dt.datetime | None = None,
                    register: bool | str = False) -> DataFrame:
     """The whole job from landed JSON lines (feed, file_name, line): store the three raw tables with
     rescued data and file lineage under ``out_dir/raw``, then refresh all ten tables from them.
+    Files withdrawn from these tables before are left out.
 
     Timestamps may be ISO texts or strings of epoch seconds.  A fail rule stops the run after the
     raw tables: no clean, silver or gold table is published.  Returns the row counts of the ten.
     """
-    as_of = as_instant(as_of, DEFAULT_AS_OF)
+    as_of, lines = as_instant(as_of, DEFAULT_AS_OF), not_withdrawn(spark, lines, out_dir)
     raw = _path(out_dir, "raw")
     with ThreadPoolExecutor(max_workers=len(RAW_FEEDS)) as pool:
         rows = {table: landing.raw_rows(lines, feed, as_of, epoch=True) for feed, table in RAW_FEEDS.items()}
@@ -178,7 +192,7 @@ def landed_refresh(spark: SparkSession, lines: DataFrame, out_dir: str, as_of: d
     return batch_refresh(spark, raw, out_dir, as_of, register)
 
 
-def _generation(spark: SparkSession, out_dir: str) -> int:
+def generation(spark: SparkSession, out_dir: str) -> int:
     try:
         return spark.read.parquet(_path(out_dir, "_generation")).agg(F.max("generation")).first()[0] or 0
     except AnalysisException:
@@ -191,7 +205,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.dat
     stored rows.  Stream checkpoints start over: the refresh opens a new checkpoint
     generation, so the next incremental run re-reads the feeds from the start."""
     counts = batch_refresh(spark, data_dir, out_dir, as_of, register, skip=PROTECTED)
-    gen = _generation(spark, out_dir) + 1
+    gen = generation(spark, out_dir) + 1
     write_table(spark.createDataFrame([(gen,)], "generation int"), _path(out_dir, "_generation"))
     return counts
 
@@ -248,7 +262,7 @@ def incremental_refresh(spark: SparkSession, sources: dict[str, str], out_dir: s
     After a batch refresh and :func:`hand_over`, ``since`` is the instant from which changes were
     left to the streams.  Returns the row counts of the ten tables.
     """
-    as_of, schema = as_instant(as_of, DEFAULT_AS_OF), _schema(spark, register)
+    as_of, schema = as_instant(as_of, DEFAULT_AS_OF), catalog_schema(spark, register)
     lay = stream_layouts(spark, out_dir)
     files = {"max_files_per_trigger": max_files_per_trigger, "since": since}
     # The three feed streams are independent queries with their own checkpoints; run
@@ -266,7 +280,7 @@ def incremental_refresh(spark: SparkSession, sources: dict[str, str], out_dir: s
 
     def level(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            futures = {n: pool.submit(_publish, spark, df, out_dir, n, schema) for n, df in tables.items()}
+            futures = {n: pool.submit(publish_table, spark, df, out_dir, n, schema) for n, df in tables.items()}
             return {n: f.result() for n, f in futures.items()}
 
     silver_tables = level({
@@ -293,6 +307,6 @@ def incremental_refresh(spark: SparkSession, sources: dict[str, str], out_dir: s
 
 
 def stream_layouts(spark: SparkSession, out_dir: str) -> dict[str, streams.StreamLayout]:
-    gen = _generation(spark, out_dir)
+    gen = generation(spark, out_dir)
     base = f"{out_dir.rstrip('/')}/streams/generation={gen}"
     return {k: streams.StreamLayout(f"{base}/{k}") for k in ("customer", "account", "transaction")}

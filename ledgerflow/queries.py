@@ -13,16 +13,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.timeutil import DEFAULT_AT, DEFAULT_SINCE, as_instant, utc_date
+from ledgerflow.functions.timeutil import DEFAULT_AT, DEFAULT_SINCE, as_instant, instant_lit, utc_date
 from ledgerflow.pipeline import BankingJob
 from ledgerflow.operators.graph import connected_components, shared_links
-from ledgerflow.plans import activity, audit, changes, landing_audit, models, refresh, reports, silver, snapshots
+from ledgerflow.plans import activity, audit, changes, landing_audit, models, refresh, repairs, reports, silver, snapshots
 from ledgerflow.sources import landing
 from ledgerflow.sources.feeds import read_table, stream_path
 from ledgerflow.storage import append_to, compact, run_dir, shared_dir, write_partitioned_by_month, write_table
 from ledgerflow.streaming import evolving, ingest
 from ledgerflow.streaming import jobs as streams
 
+#: When the files of the faulty export landed, by default: the second quarter of 2024.
+FAULTY_FROM, FAULTY_TO = [dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc) for month in (4, 7)]
+
 
 # bronze, silver and gold datasets
 def customer_clean(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -261,13 +264,37 @@ def customer_field_changes(spark: SparkSession, data_dir: str, as_of=None) -> Da
     return changes.customer_field_changes(silver.customer_versions(BankingJob(spark, data_dir, as_of).customer_clean))
 
 
+def _quarantined_feeds(job: BankingJob) -> dict[str, DataFrame]:
+    return {"customers": job.customer_feed, "accounts": job.account_feed, "transactions": job.transaction_feed}
+
+
 def rejected_changes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every change that cleaning rejects, with the reason; the whole rows are stored for repair."""
-    job = BankingJob(spark, data_dir, as_of)
-    feeds = {"customers": job.customer_feed, "accounts": job.account_feed, "transactions": job.transaction_feed}
+    feeds = _quarantined_feeds(BankingJob(spark, data_dir, as_of))
     return changes.rejected_changes(feeds, changes.quarantine(spark, feeds, run_dir(spark, "rejected-changes")))
 
 
+def rejected_change_replay(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Publish the ten tables, then repair the rejected changes and let in those that pass: the keys
+    whose history, current state or transactions differ from before."""
+    out = run_dir(spark, "rejected-change-replay")
+    refresh.batch_refresh(spark, data_dir, out, as_of)
+    changes.quarantine(spark, _quarantined_feeds(BankingJob(spark, data_dir, as_of)), f"{out}/{repairs.QUARANTINE}")
+    return repairs.replay_rejected(spark, out, as_of)
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The customer feed without the personal details of deleted customers, which are erased from
+    all ten tables, the quarantine and an append-only table of live customers too."""
+    out, job = run_dir(spark, "customer-erasure"), BankingJob(spark, data_dir, as_of)
+    write_table(job.customer_feed, f"{out}/raw/customer_feed")
+    refresh.batch_refresh(spark, data_dir, out, as_of)
+    changes.quarantine(spark, {"customers": job.customer_feed}, f"{out}/{repairs.QUARANTINE}")
+    append_to(refresh.read_published(spark, out, "active_customers"), f"{out}/customers_by_run")
+    repairs.erase_customers(spark, repairs.deleted_customers(job.customer_feed), out, {"customers_by_run": []})
+    return spark.read.parquet(f"{out}/raw/customer_feed")
+
+
 def transaction_fraud_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every transaction with its account's activity up to that moment."""
     return activity.transaction_fraud_features(BankingJob(spark, data_dir, as_of).transaction_silver)
@@ -339,6 +366,16 @@ def landed_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return refresh.read_published(spark, out, "customer_behavior").drop("first_name", "last_name", "email")
 
 
+def landed_file_withdrawal(spark: SparkSession, data_dir: str, as_of=None, start: dt.datetime | None = None,
+                           end: dt.datetime | None = None) -> DataFrame:
+    """Build all tables from landed files, then take back the files that landed from ``start`` to
+    before ``end``: the keys whose history, current state or transactions differ from before."""
+    out, lines = run_dir(spark, "file-withdrawal"), _landing(spark, data_dir)
+    refresh.landed_refresh(spark, lines, out, as_of)
+    faulty = lines.filter((F.col("file_time") >= instant_lit(as_instant(start, FAULTY_FROM))) & (F.col("file_time") < instant_lit(as_instant(end, FAULTY_TO))))
+    return repairs.withdraw_files(spark, faulty, out, as_of)
+
+
 def customer_validate_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Narrow unvalidated view of raw customer changes (registered as a temp view)."""
     raw = landing.raw_rows(_landing(spark, data_dir), "customers", as_instant(as_of))

@@ -12,7 +12,9 @@ import math
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +77,36 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     w.parquet(path)
 
 
+class Scratch:
+    """Tables that a run needs only for itself, in the shared folder.  Clearing replaces their
+    rows by none, so that no copy of personal details outlives the run."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root, self.names = spark, run_dir(spark, name), []
+
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        self.names.append(name)
+        write_table(df, f"{self.root}/{name}")
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def clear(self) -> None:
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(self._empty, [f"{self.root}/{name}" for name in self.names]))
+
+    def _empty(self, path: str) -> None:
+        try:
+            schema = self.spark.read.parquet(path).schema
+        except AnalysisException:  # its write failed and left nothing
+            return
+        write_table(self.spark.createDataFrame([], schema).limit(0), path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.clear()
+
+
 def append_to(df: DataFrame, path: str) -> None:
     """Append flow: add ``df``'s rows to the target, never replacing earlier runs."""
     write_table(df, path, mode="append")
