@@ -615,8 +615,8 @@ SELECT d AS transaction_date, status, CAST(sum(rn) AS BIGINT) AS reported_count,
 FROM both_sides GROUP BY d, status""")
 
 
-_CAPTURE = [CUSTOMER_NORM_CTE, CUSTOMER_CLEAN_CTE, CUSTOMER_VERSIONS_CTE, CUSTOMER_HISTORY_CTE, ACCOUNT_NORM_CTE,
-            ACCOUNT_CLEAN_CTE, ACCOUNT_CURRENT_CTE, TRANSACTION_NORM_CTE, TRANSACTION_CLEAN_CTE, TRANSACTION_SILVER_CTE]
+CAPTURE_CTES = ",\n".join([CUSTOMER_NORM_CTE, CUSTOMER_CLEAN_CTE, CUSTOMER_VERSIONS_CTE, CUSTOMER_HISTORY_CTE, ACCOUNT_NORM_CTE,
+            ACCOUNT_CLEAN_CTE, ACCOUNT_CURRENT_CTE, TRANSACTION_NORM_CTE, TRANSACTION_CLEAN_CTE, TRANSACTION_SILVER_CTE])
 
 
 def _differing(feed: str, table: str, key: str, instants: str) -> str:
@@ -642,7 +642,7 @@ def changed_by(new_capture: str) -> str:
 
 
 _REPAIRED = "(SELECT * REPLACE (upper(trim(op_type, ' ')) AS op_type) FROM {}_feed)"
-_repaired_capture = ",\n".join(_CAPTURE)
+_repaired_capture = CAPTURE_CTES
 for _name in ("customer", "account", "transaction"):
     _repaired_capture = _repaired_capture.replace(f"{_name}_feed", _REPAIRED.format(_name))
 REJECTED_CHANGE_REPLAY_SQL = changed_by(
