@@ -14,6 +14,7 @@ LINES = [("accounts", '{"account_id": 10, "op_type": "I"}'), ("customers", '{"cu
 # query, column, its values in order
 RESULTS = [
     ("account_current_stream", "account_id", [10, 11, 12, 13, 14, 15]),
+    ("account_raw_ingest", "account_id", [10]),
 ]
 OPTIONS = {"large_transaction_alerts_stream": {"threshold": 75}}
 
