@@ -15,6 +15,7 @@ LINES = [("accounts", '{"account_id": 10, "op_type": "I"}'), ("customers", '{"cu
 RESULTS = [
     ("account_current_stream", "account_id", [10, 11, 12, 13, 14, 15]),
     ("account_raw_ingest", "account_id", [10]),
+    ("banking_incremental_refresh", "table_name", sorted(PUBLISHED)),
 ]
 OPTIONS = {"large_transaction_alerts_stream": {"threshold": 75}}
 
