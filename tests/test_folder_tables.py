@@ -17,6 +17,7 @@ RESULTS = [
     ("account_raw_ingest", "account_id", [10]),
     ("banking_incremental_refresh", "table_name", sorted(PUBLISHED)),
     ("customer_history_stream", "customer_id", [1, 1, 1, 2, 4, 6, 7, 7]),
+    ("catalog_refresh", "table_name", sorted(PUBLISHED)),
 ]
 OPTIONS = {"large_transaction_alerts_stream": {"threshold": 75}}
 
