@@ -19,6 +19,7 @@ RESULTS = [
     ("customer_history_stream", "customer_id", [1, 1, 1, 2, 4, 6, 7, 7]),
     ("catalog_refresh", "table_name", sorted(PUBLISHED)),
     ("daily_summary_stream", "transaction_count", [1, 1, 1, 2]),
+    ("customer_raw_ingest", "customer_id", [1]),
 ]
 OPTIONS = {"large_transaction_alerts_stream": {"threshold": 75}}
 
