@@ -20,6 +20,7 @@ RESULTS = [
     ("catalog_refresh", "table_name", sorted(PUBLISHED)),
     ("daily_summary_stream", "transaction_count", [1, 1, 1, 2]),
     ("customer_raw_ingest", "customer_id", [1]),
+    ("expectation_metrics_stream", "checked_rows", [9] * 4 + [11] * 3 + [14] * 3),
 ]
 OPTIONS = {"large_transaction_alerts_stream": {"threshold": 75}}
 
