@@ -21,6 +21,7 @@ RESULTS = [
     ("daily_summary_stream", "transaction_count", [1, 1, 1, 2]),
     ("customer_raw_ingest", "customer_id", [1]),
     ("expectation_metrics_stream", "checked_rows", [9] * 4 + [11] * 3 + [14] * 3),
+    ("large_transaction_alerts_stream", "transaction_id", [100, 106]),
 ]
 OPTIONS = {"large_transaction_alerts_stream": {"threshold": 75}}
 
