@@ -22,6 +22,7 @@ RESULTS = [
     ("customer_raw_ingest", "customer_id", [1]),
     ("expectation_metrics_stream", "checked_rows", [9] * 4 + [11] * 3 + [14] * 3),
     ("large_transaction_alerts_stream", "transaction_id", [100, 106]),
+    ("hourly_transaction_windows", "txn_count", [1] * 7),
 ]
 OPTIONS = {"large_transaction_alerts_stream": {"threshold": 75}}
 
