@@ -23,6 +23,7 @@ RESULTS = [
     ("expectation_metrics_stream", "checked_rows", [9] * 4 + [11] * 3 + [14] * 3),
     ("large_transaction_alerts_stream", "transaction_id", [100, 106]),
     ("hourly_transaction_windows", "txn_count", [1] * 7),
+    ("transaction_raw_ingest", "transaction_id", [100]),
 ]
 OPTIONS = {"large_transaction_alerts_stream": {"threshold": 75}}
 
