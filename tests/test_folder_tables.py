@@ -24,6 +24,7 @@ RESULTS = [
     ("large_transaction_alerts_stream", "transaction_id", [100, 106]),
     ("hourly_transaction_windows", "txn_count", [1] * 7),
     ("transaction_raw_ingest", "transaction_id", [100]),
+    ("transaction_silver_stream", "transaction_id", [100, 101, 102, 104, 105, 106, 107]),
 ]
 OPTIONS = {"large_transaction_alerts_stream": {"threshold": 75}}
 
