@@ -13,6 +13,7 @@ stretches that one task meets travel once.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -122,6 +123,38 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
         shared, "row long, key long").groupBy("row").agg(F.collect_set("key").alias("keys"))
 
 
+def settle(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """(row, first, end): string starts that have no earlier copy, from stretches in order of their
+    keys.  Equal stretches that came from several tasks count once, at their first place.  A file that
+    is left with one entry is done, as no string stands twice in one stretch; the others are sorted."""
+    held: dict[tuple[int, bytes], tuple] = {}
+    size, last = 0, None
+
+    def out() -> pa.RecordBatch:
+        entries = Counter(key for key, _ in held)
+        rows = [(row, start, start + len(x) - length + 1) for (key, x), (_, row, start) in held.items() if entries[key] == 1]
+        several = [(x, place) for (key, x), place in held.items() if entries[key] > 1]
+        if several:
+            names = {x: i for i, x in enumerate(sorted({_order(place[:2]) for _, place in several}))}
+            document = np.array([names[_order(place[:2])] for _, place in several], np.int64)
+            start = np.array([place[2] for _, place in several], np.int64)
+            rows += [(several[i][1][1], several[i][1][2] + a, several[i][1][2] + b)
+                     for i, a, b in firsts([x for x, _ in several], document, start, length)]
+        columns = list(zip(*rows)) or [[], [], []]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "first", "end"])
+
+    for b in batches:
+        for key, doc, row, start, stretch in zip(*(c.to_pylist() for c in b.columns)):
+            if size >= SHARD_BYTES and key != last:
+                yield out()
+                held.clear()
+                size = 0
+            if _keep_first(held, (key, stretch), (doc, row, start)):
+                size += len(stretch)
+            last = key
+    yield out()
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 100, keep_text: bool = False) -> DataFrame:
     """Each row of ``docs`` (doc_id, text) without the bytes of repeated strings of ``length`` bytes.
 
@@ -155,45 +188,18 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, keep_text: bool
                 keys, first, end = files(np.frombuffer(data, np.uint8), length)
                 own = np.isin(keys.view(np.int64), wanted.values.to_numpy())
                 for key, x, y in zip(keys[own].view(np.int64).tolist(), first[own].tolist(), end[own].tolist()):
-                    name, place = (key, data[x : y + length - 1]), (doc, row, x)
-                    other = met.get(name)
-                    if other is None:
+                    if _keep_first(met, (key, data[x : y + length - 1]), (doc, row, x)):
                         held += y - x + length
-                    if other is None or _order(place) < _order(other):
-                        met[name] = place
                 if held >= HELD_BYTES:
                     yield out()
                     met.clear()
                     held = 0
         yield out()
 
-    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        size, last = 0, None
-
-        def out() -> pa.RecordBatch:
-            rows: list[tuple] = []
-            if held:
-                names = {x: i for i, x in enumerate(sorted({_order(x[1:3]) for x in held}))}
-                document = np.array([names[_order(x[1:3])] for x in held], np.int64)
-                rows = [(held[i][2], held[i][3] + a, held[i][3] + b) for i, a, b in firsts(
-                    [x[4] for x in held], document, np.array([x[3] for x in held], np.int64), length)]
-            columns = list(zip(*rows)) or [[], [], []]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "first", "end"])
-
-        for b in batches:
-            for x in zip(*(c.to_pylist() for c in b.columns)):
-                if size >= SHARD_BYTES and x[0] != last:
-                    yield out()
-                    held, size = [], 0
-                held.append(x)
-                size, last = size + len(x[4]), x[0]
-        yield out()
-
     gathered = d.join(repeated, "row").select("row", "doc_id", "text", "keys").mapInArrow(
         gather, "key long, doc_id long, row long, start long, stretch binary")
     stays = gathered.repartition("key").sortWithinPartitions("key").mapInArrow(
-        settle, "row long, first long, end long").groupBy("row").agg(
+        lambda batches: settle(batches, length), "row long, first long, end long").groupBy("row").agg(
         F.collect_list("first").alias("first"), F.collect_list("end").alias("end"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,6 +235,14 @@ def _order(place: tuple) -> tuple:
     return (place[0] is None, place[0] or 0, *place[1:])
 
 
+def _keep_first(met: dict[tuple[int, bytes], tuple], name: tuple[int, bytes], place: tuple) -> bool:
+    """Note the first place of a stretch; whether the stretch is new."""
+    other = met.get(name)
+    if other is None or _order(place) < _order(other):
+        met[name] = place
+    return other is None
+
+
 def _covered(first: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` places lie in one of the ranges."""
     change = np.bincount(first, minlength=size + 1) - np.bincount(end, minlength=size + 1)

@@ -8,10 +8,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerflow.llm import substring_dedup
 from ledgerflow.llm.chat_format import rotate_perspectives
 from ledgerflow.llm.decontaminate import benchmark_leaks, without_leaks
 from ledgerflow.llm.line_dedup import remove_repeated_lines
@@ -156,6 +158,19 @@ def test_suffix_arrays_equal_sorting():
         assert suffix_array(s, 1000).tolist() == sorted(range(len(s)), key=lambda i: s[i:].tobytes())
 
 
+def test_equal_stretches_are_sorted_once(monkeypatch):
+    """Copies of a stretch that come from several tasks stay at their first place only."""
+    seen, firsts = [], substring_dedup.firsts
+    monkeypatch.setattr(substring_dedup, "firsts", lambda stretch, *places: seen.extend(stretch) or firsts(stretch, *places))
+    stretch, near, other = bytes(range(32, 92)), bytes(range(34, 94)), bytes(range(60, 120))
+    rows = pa.RecordBatch.from_pydict({
+        "key": [1, 1, 1, 1, 2, 2], "doc_id": [7, 3, None, 5, 6, 2], "row": [70, 30, 90, 50, 60, 20],
+        "start": [0, 4, 0, 9, 0, 1], "stretch": [stretch, stretch, stretch, near, other, other]})
+    got = [tuple(r.values()) for b in substring_dedup.settle([rows], 55) for r in b.to_pylist()]
+    assert seen == [stretch, near]
+    assert sorted(got) == [(20, 1, 7), (30, 4, 10), (50, 13, 15)]  # near shares its first four strings
+
+
 def test_repeated_strings_equal_brute_force(docs, texts):
     got = {r.doc_id: r for r in remove_repeated_strings(docs, length=50, keep_text=True).collect()}
     seen = set()
