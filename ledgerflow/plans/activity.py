@@ -20,15 +20,15 @@ def transaction_fraud_features(transactions: DataFrame) -> DataFrame:
     """
     rows = transactions.filter(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull()).select(
         "transaction_id", "account_id", "transaction_date", "amount", F.abs("amount").alias("size"), merchant_key().alias("shop"))
-    first = rows.filter(F.col("shop").isNotNull()).groupBy("account_id", "shop").agg(F.min("transaction_date").alias("first_seen"))
-    known = rows.join(first, ["account_id", "shop"], "left").withColumn(
-        "new_merchant", F.coalesce(F.col("transaction_date") == F.col("first_seen"), F.lit(False))).drop("shop", "first_seen")
-    past = trailing_sums(known, "account_id", "transaction_date", "size", SPANS)
+    past = trailing_sums(rows, "account_id", "transaction_date", "size", SPANS)
+    # With the time as a key too, a busy account's rows at one merchant are spread over all tasks.
+    first = rows.filter(F.col("shop").isNotNull()).groupBy("account_id", "shop").agg(F.min("transaction_date").alias("transaction_date"))
+    past = past.join(first.withColumn("first", F.lit(True)), ["account_id", "shop", "transaction_date"], "left")
     since = (F.unix_micros("transaction_date") - F.unix_micros("previous")) / F.lit(1e6)
     return past.select(
         "transaction_id", "account_id", "transaction_date", "amount", "count_1h", "count_24h", "count_30d",
         F.col("sum_24h").cast("decimal(25,2)").alias("amount_24h"), F.col("sum_30d").cast("decimal(25,2)").alias("amount_30d"),
-        since.alias("seconds_since_previous"), "new_merchant")
+        since.alias("seconds_since_previous"), F.coalesce("first", F.lit(False)).alias("new_merchant"))
 
 
 def corrected_transactions(feed: DataFrame, clean_transactions: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from ledgerflow.operators.trailing import trailing_sums
+from ledgerflow.operators.trailing import busy_keys, trailing_sums
 
 START = dt.datetime(2025, 1, 1, 23, 30, tzinfo=dt.timezone.utc)
 
@@ -26,3 +26,14 @@ def test_equals_all_pairs(spark):
         assert (got[i].previous is None) == (not earlier)
         if earlier:
             assert got[i].previous.timestamp() == (START + dt.timedelta(seconds=max(earlier))).timestamp()
+
+
+def test_only_busy_keys_are_cut_into_slices(spark):
+    # Key 1 has a row every 10 minutes, the others have one row each.
+    rows = [(1, START + dt.timedelta(minutes=10 * i), i) for i in range(40)] + [(k, START, 1) for k in range(2, 30)]
+    df = spark.createDataFrame(rows, "k long, at timestamp, v long").repartition(5)
+    assert [r["_busy"] for r in busy_keys(df, "k", 20).collect()] == [1]
+    cut, whole = [sorted(trailing_sums(df, "k", "at", "v", {"h": 3600}, busy_rows=n).collect()) for n in (20, 1000)]
+    assert cut == whole
+    assert [r.count_h for r in cut if r.k == 1] == [min(i, 6) for i in range(40)]
+    assert [r.sum_h for r in cut if r.k == 1] == [sum(range(max(i - 6, 0), i)) for i in range(40)]
