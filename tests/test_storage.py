@@ -1,9 +1,11 @@
 """Stored tables: compaction keeps rows and bounds files, month partitions prune, append
 flows accumulate, refreshes keep protected tables."""
 
+import glob
 import math
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerflow import storage
@@ -107,3 +109,11 @@ def test_batch_refresh_tables_equal_their_queries(spark, data_root, tmp_path):
     for name in refresh.PUBLISHED:
         assert_same_rows(rows_of_spark(refresh.read_published(spark, out, name)), rows_of_spark(getattr(job, name)))
     assert os.path.isdir(f"{out}/transaction_silver/year=2025")
+
+
+def test_tables_are_stored_compactly(spark, scratch):
+    df = spark.range(10).selectExpr("id", "2024 AS year", "1 AS month")
+    storage.write_table(df, f"{scratch}/plain")
+    storage.write_partitioned_by_month(df, f"{scratch}/months")
+    files = glob.glob(f"{scratch}/**/*.parquet", recursive=True)
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
